@@ -8,6 +8,7 @@ partitions, and coalesces small ones.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,14 +44,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be a shared file system that survives executor
     loss; the library never picks a machine-local folder itself.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return root.rstrip("/")
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared checkpoint folder.
+
+    The folder comes from the session (``spark.checkpoint.dir``).  Only a
+    local-mode session without one gets a private folder of its own, since a
+    machine-local folder is never valid on a cluster.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        root = tempfile.mkdtemp(prefix="stockroom-checkpoint-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
