@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.operators import posting
+from stockroom.operators import posting, request_log
 from stockroom.sources.tables import Tables
 
 
@@ -131,3 +131,11 @@ def adjust_stock(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return posting.adjust_stock(t.adjustment_requests, t.products, t.locations,
                                 t.stock_balances, t.stock_ledger).outcomes
+
+
+def process_operation_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The whole operations request log, served in arrival order."""
+    t = Tables(spark, root)
+    return request_log.process_operation_requests(
+        t.operation_requests, t.operations, t.operation_lines, t.stock_balances,
+        t.stock_ledger).outcomes

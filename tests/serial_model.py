@@ -148,3 +148,95 @@ def serial_adjustments(root: str) -> dict[int, tuple]:
             outcome = "accepted"
         out[r["seq"]] = (outcome, p, loc, d, current)
     return out
+
+
+def _valid_create(r: dict) -> bool:
+    if r["operation_type"] not in ("receipt", "delivery", "internal", "adjustment"):
+        return False
+    if r["status"] is not None and r["status"] not in ("draft", "waiting", "ready"):
+        return False
+    for loc in (r["from_location_id"], r["to_location_id"]):
+        if loc is not None and parse_id(loc) is None:
+            return False
+    lines = r["lines"] or []
+    if not lines:
+        return False
+    return all(parse_id(e["product_id"]) is not None and parse_qty(e["quantity"]) is not None
+               for e in lines)
+
+
+def serial_request_log(root: str) -> dict[int, tuple]:
+    """seq -> (action, operation_id, outcome, lines_posted), serving requests one by one."""
+    ops = {o["id"]: dict(o) for o in load(root, "operations")}
+    lines = unique_lines(root)
+    bal = stored_balances(root)
+    next_op = max(ops) if ops else 0
+    tried: set[int] = set()
+    out = {}
+    for r in sorted(load(root, "operation_requests"), key=lambda r: r["seq"]):
+        action, op_id = r["action"], r["operation_id"]
+        if action == "create":
+            if _valid_create(r):
+                next_op += 1
+                ops[next_op] = {
+                    "operation_type": r["operation_type"], "status": r["status"] or "draft",
+                    "from_location_id": parse_id(r["from_location_id"]),
+                    "to_location_id": parse_id(r["to_location_id"])}
+                lines[next_op] = [{"product_id": parse_id(e["product_id"]),
+                                   "quantity": parse_qty(e["quantity"])} for e in r["lines"]]
+                out[r["seq"]] = (action, next_op, "created", None)
+            else:
+                out[r["seq"]] = (action, None, "invalid_payload", None)
+        elif action == "status":
+            if r["status"] not in ("draft", "waiting", "ready", "done", "canceled"):
+                outcome = "invalid_status"
+            elif op_id not in ops:
+                outcome = "not_found"
+            else:
+                ops[op_id]["status"] = r["status"]
+                outcome = "applied"
+            out[r["seq"]] = (action, op_id, outcome, None)
+        elif action == "validate":
+            if op_id is not None and op_id in tried:
+                out[r["seq"]] = (action, op_id, "repeated", None)
+                continue
+            if op_id is not None:
+                tried.add(op_id)
+            op = ops.get(op_id)
+            if op is None:
+                out[r["seq"]] = (action, op_id, "not_found", 0)
+                continue
+            if op["status"] == "done":
+                out[r["seq"]] = (action, op_id, "already_done", 0)
+                continue
+            if op["status"] == "canceled":
+                out[r["seq"]] = (action, op_id, "canceled", 0)
+                continue
+            if not lines.get(op_id):
+                out[r["seq"]] = (action, op_id, "no_lines", 0)
+                continue
+            if not needs(op):
+                out[r["seq"]] = (action, op_id, "missing_location", 0)
+                continue
+            t, src, dst = op["operation_type"], op["from_location_id"], op["to_location_id"]
+            posted, failed = 0, False
+            for ln in lines[op_id]:
+                p, q = ln["product_id"], ln["quantity"]
+                if t in ("delivery", "internal") and bal[(p, src)] < q:
+                    failed = True
+                elif t == "adjustment" and q < 0 and bal[(p, dst)] < -q:
+                    failed = True
+                if failed:
+                    break
+                if t in ("delivery", "internal"):
+                    bal[(p, src)] -= q
+                if t in ("receipt", "internal", "adjustment"):
+                    bal[(p, dst)] += q
+                posted += 1
+            if not failed:
+                op["status"] = "done"
+            out[r["seq"]] = (action, op_id, "insufficient_stock" if failed else "validated",
+                             posted)
+        else:
+            out[r["seq"]] = (action, op_id, "unknown_action", None)
+    return out

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from serial_model import serial_adjustments, serial_validations
+from serial_model import serial_adjustments, serial_request_log, serial_validations
 from stockroom.plans import posting_jobs as pj
 
 
@@ -27,3 +27,14 @@ def test_adjust_stock_equals_serial_replay(spark, data_dir, folder):
     got = {r.seq: (r.outcome, r.product_id, r.location_id, r.delta, r.current_quantity)
            for r in pj.adjust_stock(spark, root).collect()}
     assert got == serial_adjustments(root)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_request_log_equals_serial_replay(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    got = {r.seq: (r.action, r.operation_id, r.outcome, r.lines_posted)
+           for r in pj.process_operation_requests(spark, root).collect()}
+    expected = serial_request_log(root)
+    diff = {k: (got.get(k), expected.get(k)) for k in set(got) | set(expected)
+            if got.get(k) != expected.get(k)}
+    assert not diff, list(diff.items())[:5]
