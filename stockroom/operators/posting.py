@@ -181,12 +181,17 @@ def settle(events: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 def post_validations(requests: DataFrame, ops: DataFrame, lines: DataFrame,
                      balances: DataFrame, ledger: DataFrame,
-                     types: tuple[str, ...] = ("receipt", "delivery", "internal",
-                                               "adjustment")) -> Posting:
-    """Post the first validation request per operation of the given types, in seq order."""
+                     types: tuple[str, ...] | None = None) -> Posting:
+    """Post the first validation request per operation, in seq order.
+
+    With ``types`` only operations of those types are posted and reported;
+    without, every request is reported, unknown operations as 'not_found'.
+    """
     first = _first_requests(requests)
-    screened = screen_operations(first, ops, lines).where(
-        F.col("operation_type").isin(*types))
+    screened = screen_operations(first, ops, lines)
+    if types:
+        screened = screened.where(F.col("operation_type").isin(*types))
+    types = types or ("receipt", "delivery", "internal", "adjustment")
     by_location = "internal" not in types
     events = _events(screened, lines, balances, by_location)
     if set(types) <= {"receipt"}:

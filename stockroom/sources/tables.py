@@ -25,6 +25,11 @@ def scan_table(spark: SparkSession, root: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def scan_paths(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """Read one table stored as several Parquet files or folders."""
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
+
+
 class Tables:
     """Lazy bundle of the tables under one folder, one DataFrame per table.
 
@@ -32,11 +37,15 @@ class Tables:
     so Catalyst prunes columns and pushes filters for every query.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None,
+                 paths: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root
+        self.paths = paths or {}
 
     def scan(self, name: str) -> DataFrame:
+        if name in self.paths:
+            return scan_paths(self.spark, name, self.paths[name])
         return scan_table(self.spark, self.root, name)
 
     @cached_property
