@@ -90,3 +90,37 @@ def import_accounts(users: DataFrame, max_rounds: int = 1000) -> DataFrame:
         done = state.where(F.col("outcome").isNotNull())
         state = done.unionByName(decided.select(*done.columns)).checkpoint()
     raise RuntimeError(f"account import did not settle within {max_rounds} rounds")
+
+
+def match_reset_attempts(users: DataFrame, tokens: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Match reset attempts to the newest unused, unexpired token of the same user and code.
+
+    ``tokens``: id, user_id, otp_code, expires_at, used, created_at.
+    ``attempts``: attempt_id, email, otp, ts.  The email resolves like a
+    sign-in identifier (trimmed, lower-cased; lowest user id wins).  Only
+    tokens created at or before the attempt count.  Without a match the
+    reason is 'unknown_user', 'no_token' (no token with that code yet),
+    'expired' (an unused one exists but has expired) or 'used'.
+    """
+    accounts = users.groupBy(F.col("email").alias("_email")).agg(F.min("id").alias("user_id"))
+    keyed = attempts.select("attempt_id", "ts", F.col("otp").alias("otp_code"),
+                            F.lower(trim_ws(F.col("email"))).alias("_email"))
+    resolved = keyed.join(accounts, "_email", "left")
+    cand = resolved.join(
+        tokens.select(F.col("id").alias("token_id"), "user_id", "otp_code", "expires_at",
+                      "used", F.col("created_at").alias("token_created_at")),
+        ["user_id", "otp_code"], "left")
+    known = F.col("token_created_at") <= F.col("ts")
+    usable = known & ~F.col("used") & (F.col("expires_at") > F.col("ts"))
+    per_attempt = cand.groupBy("attempt_id", "user_id").agg(
+        F.max_by("token_id", F.when(usable, F.struct("token_created_at", "token_id")))
+        .alias("token_id"),
+        F.count(F.when(known, F.col("token_id"))).alias("_candidates"),
+        F.max(known & ~F.col("used")).alias("_any_unused"))
+    reason = (F.when(F.col("user_id").isNull(), "unknown_user")
+              .when(F.col("token_id").isNotNull(), "matched")
+              .when(F.col("_candidates") == 0, "no_token")
+              .when(F.col("_any_unused"), "expired")
+              .otherwise("used"))
+    return (attempts.select("attempt_id").join(per_attempt, "attempt_id", "left")
+            .select("attempt_id", "user_id", "token_id", reason.alias("outcome")))
