@@ -161,3 +161,19 @@ def is_pending_counted() -> Column:
     """Operations that can contribute to a pending count."""
     return (F.col("status").isin(*PENDING)
             & F.col("operation_type").isin("receipt", "delivery", "internal"))
+
+
+def scope_balances(balances: DataFrame, locations: DataFrame, warehouse_id: int | None = None,
+                   location_id: int | None = None) -> DataFrame:
+    """Balance rows in a warehouse and/or location scope.
+
+    A balance whose location is unknown only drops out when a filter is set.
+    """
+    if location_id:
+        balances = balances.where(F.col("location_id") == location_id)
+    if warehouse_id:
+        in_wh = locations.where(F.col("warehouse_id") == warehouse_id).select(
+            F.col("id").alias("location_id"))
+        balances = balances.join(in_wh, "location_id", "left_semi")
+    return balances
+
