@@ -42,8 +42,9 @@ def ledger_legs(ledger: DataFrame) -> DataFrame:
             .when(mt == "delivery", F.array(src))
             .when(mt == "internal", F.array(out, dst))
             .otherwise(F.array().cast(f"array<{_LEG}>")))
-    exploded = ledger.select("id", "product_id", F.explode(legs).alias("leg"))
-    return (exploded.select("id", "product_id", "leg.location_id", "leg.quantity")
+    exploded = ledger.select("id", "product_id", "created_at", F.explode(legs).alias("leg"))
+    return (exploded.select("id", "product_id", "leg.location_id", "leg.quantity",
+                            "created_at")
             .where(F.col("location_id").isNotNull()))
 
 
@@ -136,6 +137,26 @@ def apply_stock_deltas(balances: DataFrame, deltas: DataFrame) -> DataFrame:
             .agg(F.sum("quantity").alias("quantity")))
 
 
+def updated_balances(balances: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The whole new stock_balances table after adding timed deltas.
+
+    ``deltas`` has product_id, location_id, quantity and created_at.  Changed
+    rows move their updated_at to the latest delta; new rows take the first
+    delta's time as created_at.  Rows that reach zero stay.
+    """
+    moves = (deltas.where(F.col("location_id").isNotNull())
+             .groupBy("product_id", "location_id")
+             .agg(F.sum("quantity").alias("_dq"), F.min("created_at").alias("_first"),
+                  F.max("created_at").alias("_last")))
+    joined = balances.join(moves, ["product_id", "location_id"], "full")
+    return joined.select(
+        "product_id", "location_id",
+        (F.coalesce("quantity", F.lit(0)) + F.coalesce("_dq", F.lit(0)))
+        .cast("decimal(14,2)").alias("quantity"),
+        F.coalesce("created_at", "_first").alias("created_at"),
+        F.greatest("updated_at", "_last").alias("updated_at"))
+
+
 def parsed_adjustments(requests: DataFrame) -> DataFrame:
     """Adjustment requests with parsed ids and delta; rows that do not parse are dropped."""
     parsed = requests.select(

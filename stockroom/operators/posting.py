@@ -26,7 +26,7 @@ from stockroom.functions.numbers import parse_id, parse_quantity
 from stockroom.functions.text import char_len, trim_ws
 from stockroom.operators.folds import cents, from_cents, run_fold
 from stockroom.operators.keys import number_rows
-from stockroom.operators.ledger import apply_stock_deltas, ledger_legs
+from stockroom.operators.ledger import ledger_legs, updated_balances
 from stockroom.operators.stock import PENDING, zero_qty
 from stockroom.session import ensure_checkpoint_dir
 
@@ -219,7 +219,7 @@ def post_validations(requests: DataFrame, ops: DataFrame, lines: DataFrame,
         outcomes.select("operation_id", "seq", "ts", "user_id", "operation_type",
                         "from_location_id", "to_location_id"), "operation_id")
     new_ledger = ledger_rows(posted, ledger)
-    new_balances = apply_stock_deltas(balances, ledger_legs(new_ledger))
+    new_balances = updated_balances(balances, ledger_legs(new_ledger))
     new_ops = mark_validated(ops, outcomes)
     return Posting(outcomes.select("seq", "operation_id", "outcome", "lines_posted"),
                    posted, new_ledger, new_balances, new_ops)
@@ -322,8 +322,9 @@ def adjust_stock(requests: DataFrame, products: DataFrame, locations: DataFrame,
     new_ledger = number_rows(rows.crossJoin(base), [F.col("seq")], "id", F.col("_base")) \
         .select("id", "operation_id", "product_id", "move_type", "from_location_id",
                 "to_location_id", "quantity", "notes", "created_by", "created_at")
-    deltas = accepted.select("product_id", "location_id", F.col("delta").alias("quantity"))
+    deltas = accepted.select("product_id", "location_id", F.col("delta").alias("quantity"),
+                             F.col("ts").alias("created_at"))
     return Adjustments(
         outcomes.select("seq", "outcome", "product_id", "location_id", "delta",
                         "current_quantity"),
-        new_ledger, apply_stock_deltas(balances, deltas))
+        new_ledger, updated_balances(balances, deltas))

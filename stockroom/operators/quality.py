@@ -183,3 +183,37 @@ def audit_summary(unique: DataFrame, orphans: DataFrame, constraints: DataFrame)
         .select(F.lit("constraint").alias("check"), "table", "rule", "count")
     return u.unionByName(o).unionByName(c).withColumnRenamed("count", "violations") \
         .select("check", "table", "rule", F.col("violations").cast("bigint"))
+
+
+def tag_violations(table: str, df: DataFrame, tables: dict[str, DataFrame] | None = None
+                   ) -> DataFrame:
+    """The table's rows with ``rules``: every constraint, orphan and duplicate-key rule broken.
+
+    ``tables`` supplies parents for the orphan rules (skipped without them).
+    """
+    parts = [F.array(*(F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
+                       for name, cond in _constraint_rules(table)))] \
+        if _constraint_rules(table) else []
+    tagged = df
+    for i, (child, column, parent) in enumerate(FOREIGN_KEYS):
+        if child != table or not tables or parent not in tables:
+            continue
+        ids = tables[parent].where(F.col("id").isNotNull()) \
+            .select(F.col("id").alias(f"_p{i}")).distinct()
+        tagged = tagged.join(ids, tagged[column] == ids[f"_p{i}"], "left")
+        parts.append(F.array(F.when(F.col(column).isNotNull() & F.col(f"_p{i}").isNull(),
+                                    F.lit(f"orphan_{column}"))))
+    key_sets = UNIQUE_KEYS.get(table, []) + ([["id"]] if table in ID_TABLES else [])
+    for j, keys in enumerate(key_sets):
+        dup = (key_violations(df, table, keys)
+               .select(F.lit(True).alias(f"_d{j}"),
+                       *(F.split("key_value", r"\|").getItem(n).alias(f"_k{j}_{k}")
+                         for n, k in enumerate(keys))))
+        cond = None
+        for k in keys:
+            c = tagged[k].cast("string") == dup[f"_k{j}_{k}"]
+            cond = c if cond is None else cond & c
+        tagged = tagged.join(dup, cond, "left")
+        parts.append(F.array(F.when(F.col(f"_d{j}"), F.lit("duplicate_" + "_".join(keys)))))
+    rules = F.array_compact(F.concat(*parts)) if parts else F.array().cast("array<string>")
+    return tagged.select(*(tagged[c] for c in df.columns), rules.alias("rules"))

@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.operators.ledger import apply_stock_deltas, ledger_legs
+from stockroom.operators.ledger import ledger_legs, updated_balances
 from stockroom.operators.merges import create_operations
 from stockroom.operators.posting import _events, ledger_rows, needed_locations_present, settle
 from stockroom.operators.stock import STATUSES
@@ -137,5 +137,5 @@ def process_operation_requests(requests: DataFrame, ops: DataFrame, lines: DataF
         tried_out.select("operation_id", "seq", "ts", "user_id", "operation_type",
                          "from_location_id", "to_location_id"), "operation_id")
     new_ledger = ledger_rows(posted, ledger)
-    new_balances = apply_stock_deltas(balances, ledger_legs(new_ledger))
+    new_balances = updated_balances(balances, ledger_legs(new_ledger))
     return LogResult(outcomes, ops_out, all_lines, new_ledger, new_balances)

@@ -29,9 +29,9 @@ def run_request_log(spark: SparkSession, root: str, base: str) -> int | None:
     """
     store = SnapshotStore(spark, base)
     store.start_from(root, STATE_TABLES)
-    version, applied_seq = store.latest()
+    version, _ = store.latest()
     requests = spark.read.parquet(f"{root}/operation_requests.parquet") \
-        .where(F.col("seq") > applied_seq)
+        .where(F.col("seq") > store.applied("operation_requests"))
     last_seq = requests.agg(F.max("seq")).first()[0]
     if last_seq is None:
         return None
@@ -46,7 +46,7 @@ def run_request_log(spark: SparkSession, root: str, base: str) -> int | None:
     paths["stock_ledger"] = paths["stock_ledger"] + [
         store.write_table(new, "stock_ledger", result.ledger)]
     result.outcomes.write.mode("overwrite").parquet(f"{base}/outcomes/version={new}")
-    store.commit(new, last_seq, paths)
+    store.commit(new, last_seq, paths, "operation_requests")
     return new
 
 

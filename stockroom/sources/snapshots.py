@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from stockroom.sources.schemas import SCHEMAS
 from stockroom.sources.tables import Tables, table_path
 
 
@@ -38,6 +39,14 @@ class SnapshotStore:
             .first()["c"]
         return None if row is None else (row["version"], row["applied_seq"])
 
+    def applied(self, log: str) -> int:
+        """Largest seq of request log ``log`` applied by any committed version (-1: none)."""
+        commits = self._commits()
+        if commits is None or "log" not in commits.columns:
+            return -1
+        value = commits.where(F.col("log") == log).agg(F.max("applied_seq")).first()[0]
+        return -1 if value is None else value
+
     def paths(self, version: int) -> dict[str, list[str]]:
         rows = self._commits().where(F.col("version") == version) \
             .select("table", "path").collect()
@@ -49,15 +58,20 @@ class SnapshotStore:
     def tables(self, version: int) -> Tables:
         return Tables(self.spark, paths=self.paths(version))
 
-    def commit(self, version: int, applied_seq: int, paths: dict[str, list[str]]) -> None:
-        rows = [(version, applied_seq, name, p) for name, ps in paths.items() for p in ps]
-        (self.spark.createDataFrame(rows, "version long, applied_seq long, table string, "
-                                          "path string")
+    def commit(self, version: int, applied_seq: int, paths: dict[str, list[str]],
+               log: str = "") -> None:
+        rows = [(version, log, applied_seq, name, p) for name, ps in paths.items() for p in ps]
+        (self.spark.createDataFrame(rows, "version long, log string, applied_seq long, "
+                                          "table string, path string")
          .drop("version").coalesce(1).write.mode("overwrite")
          .parquet(f"{self.base}/_commits/version={version}"))
 
     def write_table(self, version: int, name: str, df: DataFrame) -> str:
+        """Write one table of a version, cast to its declared schema when it has one."""
         path = f"{self.base}/v={version}/{name}.parquet"
+        if name in SCHEMAS:
+            df = df.select(*(F.col(f.name).cast(f.dataType).alias(f.name)
+                             for f in SCHEMAS[name].fields))
         df.write.mode("overwrite").parquet(path)
         return path
 
