@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.text import char_len, trim_ws
 from stockroom.operators.fields import EMAIL_PATTERN, LOGIN_PATTERN, ROLES
-from stockroom.session import ensure_checkpoint_dir
+from stockroom.session import materialize
 
 
 def resolve_accounts(users: DataFrame, identifiers: DataFrame) -> DataFrame:
@@ -63,9 +63,7 @@ def import_accounts(users: DataFrame, max_rounds: int = 1000) -> DataFrame:
     both its login id and its email is accepted.  Each round settles at least
     the earliest undecided row; state is checkpointed between rounds.
     """
-    spark = users.sparkSession
-    ensure_checkpoint_dir(spark)
-    state = normalized_accounts(users).checkpoint()
+    state = materialize(normalized_accounts(users))
     for _ in range(max_rounds):
         accepted = state.where(F.col("outcome") == "accepted")
         open_rows = state.where(F.col("outcome").isNull())
@@ -88,7 +86,7 @@ def import_accounts(users: DataFrame, max_rounds: int = 1000) -> DataFrame:
                               F.lit("accepted"))))
                    .drop("_fl", "_fe"))
         done = state.where(F.col("outcome").isNotNull())
-        state = done.unionByName(decided.select(*done.columns)).checkpoint()
+        state = materialize(done.unionByName(decided.select(*done.columns)))
     raise RuntimeError(f"account import did not settle within {max_rounds} rounds")
 
 

@@ -28,7 +28,7 @@ from stockroom.operators.folds import cents, from_cents, run_fold
 from stockroom.operators.keys import number_rows
 from stockroom.operators.ledger import ledger_legs, updated_balances
 from stockroom.operators.stock import PENDING, zero_qty
-from stockroom.session import ensure_checkpoint_dir
+from stockroom.session import materialize
 
 NOTES = {
     "receipt": "Receipt validated",
@@ -162,14 +162,13 @@ def settle(events: DataFrame, max_rounds: int = 200) -> DataFrame:
     wrong decision in (seq, line) order is corrected in every round, so the
     rounds end at the serial result.  Results are checkpointed each round.
     """
-    ensure_checkpoint_dir(events.sparkSession)
-    events = events.checkpoint()
+    events = materialize(events)
     spark = events.sparkSession
     cut = spark.createDataFrame([], "op long, cutoff long")
     for _ in range(max_rounds):
-        result = run_fold(events.join(cut, "op", "left")).checkpoint()
-        new_cut = (result.where("failed").groupBy("op")
-                   .agg(F.min("line").alias("cutoff"))).checkpoint()
+        result = materialize(run_fold(events.join(cut, "op", "left")))
+        new_cut = materialize(result.where("failed").groupBy("op")
+                              .agg(F.min("line").alias("cutoff")))
         changed = (new_cut.alias("n").join(cut.alias("o"), "op", "full")
                    .where(~F.col("n.cutoff").eqNullSafe(F.col("o.cutoff")))
                    .limit(1).count())

@@ -14,7 +14,8 @@ from stockroom.operators import posting, request_log
 from stockroom.sources.tables import Tables
 
 
-def _validations(spark: SparkSession, root: str, types: tuple[str, ...]) -> posting.Posting:
+def _validations(spark: SparkSession, root: str,
+                 types: tuple[str, ...] | None) -> posting.Posting:
     t = Tables(spark, root)
     return posting.post_validations(t.operation_requests, t.operations, t.operation_lines,
                                     t.stock_balances, t.stock_ledger, types)
@@ -139,3 +140,8 @@ def process_operation_requests(spark: SparkSession, root: str) -> DataFrame:
     return request_log.process_operation_requests(
         t.operation_requests, t.operations, t.operation_lines, t.stock_balances,
         t.stock_ledger).outcomes
+
+
+def validate_operations(spark: SparkSession, root: str) -> DataFrame:
+    """First validation per operation of every type, posted together in arrival order."""
+    return _validations(spark, root, None).outcomes

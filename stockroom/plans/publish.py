@@ -17,6 +17,7 @@ from stockroom.operators import ledger as led
 from stockroom.operators import merges, posting, quality
 from stockroom.operators.keys import number_rows
 from stockroom.operators.operations import nest_operation_lines
+from stockroom.sources.documents import export_json
 from stockroom.sources.snapshots import SnapshotStore
 from stockroom.sources.tables import Tables, scan_table
 
@@ -181,7 +182,7 @@ def export_operation_documents(spark: SparkSession, root: str, out: str) -> None
     """Write every operation with its nested lines as JSON lines, nulls kept."""
     t = Tables(spark, root)
     docs = nest_operation_lines(t.operations, t.operation_lines).drop("created_by")
-    docs.write.mode("overwrite").option("ignoreNullFields", False).json(out)
+    export_json(docs, out)
 
 
 def ingest_ledger_feed(spark: SparkSession, root: str, target: str, quarantine: str) -> None:

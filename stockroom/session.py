@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -70,3 +71,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="stockroom-checkpoint-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder, computing it only once.
+
+    A reliable checkpoint writes the data with a second job; persisting first
+    lets that job read the cached partitions instead of recomputing the plan.
+    The checkpoint cuts the lineage, so a lost executor never forces the
+    earlier rounds of an iterative job to rerun.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

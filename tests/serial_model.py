@@ -46,7 +46,7 @@ def needs(op: dict) -> bool:
     return True
 
 
-def serial_validations(root: str, types: tuple[str, ...]) -> dict[int, tuple]:
+def serial_validations(root: str, types: tuple[str, ...] | None) -> dict[int, tuple]:
     """seq -> (operation_id, outcome, lines_posted) for the first request per operation."""
     ops = {o["id"]: o for o in load(root, "operations")}
     lines = unique_lines(root)
@@ -60,7 +60,10 @@ def serial_validations(root: str, types: tuple[str, ...]) -> dict[int, tuple]:
     out = {}
     for op_id, seq in sorted(first.items(), key=lambda kv: kv[1]):
         op = ops.get(op_id)
-        if op is None or op["operation_type"] not in types:
+        if op is None and types is None:
+            out[seq] = (op_id, "not_found", 0)
+            continue
+        if op is None or (types is not None and op["operation_type"] not in types):
             continue
         if op["status"] == "done":
             out[seq] = (op_id, "already_done", 0)

@@ -13,6 +13,7 @@ from stockroom.plans import posting_jobs as pj
     (pj.post_deliveries, ("delivery",)),
     (pj.post_transfers, ("internal",)),
     (pj.post_adjustments, ("adjustment",)),
+    (pj.validate_operations, None),
 ])
 def test_validations_equal_serial_replay(spark, data_dir, folder, job, types):
     root = os.path.join(data_dir, folder)
