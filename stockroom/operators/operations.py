@@ -2,9 +2,10 @@
 
 An operation is a header (``operations``) with ordered lines
 (``operation_lines``).  Line rows can be replayed copies sharing an id; they
-count once.  Per-operation work hash-partitions the lines by operation id
-once, then de-duplicates and aggregates inside those partitions, so each
-report costs a single shuffle of the lines.
+count once.  Copies are removed by line id (a shuffle that stays even when
+one operation holds a large share of all lines), and per-operation totals
+then use partial aggregation, so a very large operation is combined
+map-side before its rows meet in one task.
 """
 
 from __future__ import annotations
@@ -19,12 +20,8 @@ from stockroom.operators.stock import STATUSES, zero_qty
 
 
 def lines_by_operation(lines: DataFrame) -> DataFrame:
-    """Lines hash-partitioned by operation id with replayed copies removed.
-
-    Copies share their operation id, so the de-duplication runs inside the
-    partitions without a second shuffle.
-    """
-    return lines.repartition("operation_id").dropDuplicates(["operation_id", "id"])
+    """Lines with replayed copies removed (copies share their line id)."""
+    return lines.dropDuplicates(["id"])
 
 
 def operation_totals(ops: DataFrame, lines: DataFrame) -> DataFrame:
