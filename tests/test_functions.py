@@ -18,7 +18,7 @@ def _eval(spark, values, expr):
 
 
 def test_trim_strips_every_kind_of_white_space(spark):
-    values = [" a ", "\ta b\n", "  x\u3000", "\ufeffy ", "a\n", "  ", None,
+    values = [" a ", "\ta b\n", "\u00a0\u2003x\u3000", "\ufeffy\u2028", "a\n", "  ", None,
               "in  ner"]
     assert _eval(spark, values, trim_ws) == ["a", "a b", "x", "y", "a", "", None, "in  ner"]
 
@@ -30,7 +30,7 @@ def test_lengths_count_code_points(spark):
 @pytest.mark.parametrize("text,expected", [
     ("1", 1), (" 42 ", 42), ("007", 7), ("0", None), ("-3", None), ("3.5", None),
     ("", None), ("abc", None), ("+4", None), ("99999999999999999999", None), (None, None),
-    (" 12\u3000", 12),
+    ("\u00a012\u3000", 12),
 ])
 def test_parse_id(spark, text, expected):
     assert _eval(spark, [text], parse_id) == [expected]
