@@ -62,8 +62,11 @@ def location_sites(locations: DataFrame, warehouses: DataFrame) -> DataFrame:
 
 
 def product_availability(products: DataFrame, locations: DataFrame, warehouses: DataFrame,
-                         balances: DataFrame) -> DataFrame:
-    """Every product at every location, zero-filled, with site names.
+                         balances: DataFrame, product_ids: DataFrame | None = None) -> DataFrame:
+    """Every requested product at every location, zero-filled, with site names.
+
+    ``product_ids`` (column ``product_id``) narrows the products; an id with
+    no product row still gets every location, all zeros.
 
     Balances are first folded into one small map per product (bounded by the
     number of locations), joined to products, and only then expanded against
@@ -74,7 +77,8 @@ def product_availability(products: DataFrame, locations: DataFrame, warehouses:
              .agg(F.sum("quantity").cast("decimal(14,2)").alias("q")))
     per_product = pairs.groupBy("product_id").agg(
         F.map_from_entries(F.collect_list(F.struct("location_id", "q"))).alias("_stock"))
-    chosen = products.select(F.col("id").alias("product_id"))
+    chosen = (product_ids.select("product_id").distinct() if product_ids is not None
+              else products.select(F.col("id").alias("product_id")))
     with_stock = chosen.join(per_product, "product_id", "left")
     sites = location_sites(locations, warehouses).select(
         F.col("id").alias("location_id"), F.col("name").alias("location_name"),

@@ -151,3 +151,15 @@ def with_issues(df: DataFrame, key: str, issues: Column) -> DataFrame:
     """Key, ``valid`` and the ``issues`` list."""
     return df.select(key, issues.alias("issues")).select(
         key, (F.size("issues") == 0).alias("valid"), "issues")
+
+
+def validate_records(df: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected) rows of a request log or account table; rejected rows carry issues.
+
+    ``entity`` is 'catalog_request', 'operation_request' or 'account'.
+    """
+    rules = {"catalog_request": catalog_request_issues, "operation_request":
+             operation_request_issues, "account": account_issues}[entity]
+    checked = df.withColumn("issues", rules())
+    return (checked.where(F.size("issues") == 0).drop("issues"),
+            checked.where(F.size("issues") > 0))

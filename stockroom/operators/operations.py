@@ -137,8 +137,25 @@ def search_operations(ops: DataFrame, locations: DataFrame, search: str) -> Data
     return sites.where(hit).select(*ops.columns)
 
 
-def list_operations(ops: DataFrame, lines: DataFrame, locations: DataFrame) -> DataFrame:
-    """Operation headers with contact, location names, line count and signed total."""
+def list_operations(ops: DataFrame, lines: DataFrame, locations: DataFrame,
+                    products: DataFrame | None = None, document_type: str | None = None,
+                    status: str | None = None, warehouse_id: int | None = None,
+                    location_id: int | None = None, category_id: int | None = None,
+                    search: str | None = None) -> DataFrame:
+    """Operation headers with contact, location names, line count and signed total.
+
+    Optional filters are AND-ed; totals always cover every line of an
+    operation, also under a category filter.
+    """
+    ops = filter_operations(ops, document_type, status)
+    if warehouse_id:
+        ops = operations_in_warehouse(ops, locations, warehouse_id)
+    if location_id:
+        ops = operations_at_location(ops, location_id)
+    if category_id and products is not None:
+        ops = operations_with_category(ops, lines, products, category_id)
+    if search:
+        ops = search_operations(ops, locations, search)
     totals = operation_totals(ops, lines)
     sites = _endpoint_sites(ops, locations)
     joined = sites.join(totals, sites["id"] == totals["operation_id"], "left")

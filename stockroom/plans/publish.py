@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockroom.operators import ledger as led
 from stockroom.operators import merges, posting, quality
+from stockroom.operators.fields import validate_records
 from stockroom.operators.keys import number_rows
 from stockroom.operators.operations import nest_operation_lines
 from stockroom.sources.documents import export_json
@@ -207,9 +208,13 @@ def ingest_ledger_feed(spark: SparkSession, root: str, target: str, quarantine:
         .write.mode("append").parquet(quarantine)
 
 
-def split_checked(checked: DataFrame, rows: DataFrame, key: str, out: str) -> None:
-    """Write valid rows and rejected rows (with their issues) to separate outputs."""
-    joined = rows.join(checked.select(key, "issues"), key)
-    joined.where(F.size("issues") == 0).drop("issues").write.mode("overwrite") \
-        .parquet(f"{out}/valid")
-    joined.where(F.size("issues") > 0).write.mode("overwrite").parquet(f"{out}/rejected")
+def split_requests(spark: SparkSession, root: str, name: str, out: str) -> None:
+    """Write valid rows and rejected rows (with their issues) of a log to separate outputs.
+
+    ``name`` is 'catalog_requests', 'operation_requests' or 'users'.
+    """
+    entity = {"catalog_requests": "catalog_request", "operation_requests": "operation_request",
+              "users": "account"}[name]
+    valid, rejected = validate_records(scan_table(spark, root, name), entity)
+    valid.write.mode("overwrite").parquet(f"{out}/valid")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")

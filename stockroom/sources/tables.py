@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockroom.sources.schemas import SCHEMAS
 
@@ -95,3 +96,18 @@ class Tables:
     @cached_property
     def operation_requests(self) -> DataFrame:
         return self.scan("operation_requests")
+
+
+def append_rows(df: DataFrame, root: str, name: str) -> None:
+    """Append rows to a table folder; the ledger is partitioned by month.
+
+    The rows are cast to the table's declared schema first, so an append can
+    never change the stored types.
+    """
+    schema = SCHEMAS[name]
+    rows = df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
+    writer = rows.write.mode("append")
+    if name == "stock_ledger":
+        rows = rows.withColumn("month", F.to_date(F.date_trunc("month", F.col("created_at"))))
+        writer = rows.write.mode("append").partitionBy("month")
+    writer.parquet(table_path(root, name))

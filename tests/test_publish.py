@@ -79,3 +79,23 @@ def test_audit_splits_rows(spark, data_dir, tmp_path):
         total = spark.read.parquet(os.path.join(root, f"{name}.parquet")).count()
         assert q.count() + c.count() == total
     assert publish.run_data_quality_audit(spark, root, out) == version + 1
+
+
+def test_request_split(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "odd")
+    out = str(tmp_path / "split")
+    publish.split_requests(spark, root, "operation_requests", out)
+    valid = spark.read.parquet(f"{out}/valid")
+    rejected = spark.read.parquet(f"{out}/rejected")
+    total = pq.read_table(os.path.join(root, "operation_requests.parquet")).num_rows
+    assert valid.count() + rejected.count() == total
+    assert rejected.where(F.size("issues") == 0).count() == 0
+
+
+def test_append_rows_partitions_the_ledger(spark, data_dir, tmp_path):
+    from stockroom.sources.tables import append_rows, scan_table
+    root = os.path.join(data_dir, "sf0.001")
+    ledger = scan_table(spark, root, "stock_ledger")
+    append_rows(ledger, str(tmp_path), "stock_ledger")
+    back = spark.read.parquet(str(tmp_path / "stock_ledger.parquet"))
+    assert "month" in back.columns and back.count() == ledger.count()
