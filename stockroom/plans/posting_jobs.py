@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.operators import posting, request_log
+from stockroom.plans.sql_text import clen, pid, qty
 from stockroom.sources.tables import Tables
 
 
@@ -145,3 +146,42 @@ def process_operation_requests(spark: SparkSession, root: str) -> DataFrame:
 def validate_operations(spark: SparkSession, root: str) -> DataFrame:
     """First validation per operation of every type, posted together in arrival order."""
     return _validations(spark, root, None).outcomes
+
+
+_ADJUSTMENT_REQUESTS = f"""
+SELECT seq, {pid('product_id')} AS product_id, {pid('location_id')} AS location_id,
+       {qty('delta')} AS delta,
+       CASE WHEN {pid('location_id')} IS NULL OR {qty('delta')} IS NULL
+                 OR {clen('notes')} > 200 THEN 'invalid_payload'
+            WHEN {qty('delta')} = 0 THEN 'zero_delta'
+            WHEN {pid('product_id')} IS NULL
+              OR {pid('product_id')} NOT IN (SELECT id FROM products) THEN 'product_not_found'
+            WHEN {pid('location_id')} NOT IN (SELECT id FROM locations)
+              THEN 'location_not_found' END AS static_outcome
+FROM adjustment_requests
+"""
+
+ADJUST_STOCK_SQL = f"""
+WITH RECURSIVE r AS ({_ADJUSTMENT_REQUESTS}),
+o AS (SELECT *, row_number() OVER (PARTITION BY product_id, location_id ORDER BY seq) AS k
+      FROM r WHERE static_outcome IS NULL),
+start AS (SELECT DISTINCT o.product_id, o.location_id,
+                 coalesce((SELECT sum(b.quantity) FROM stock_balances b
+                           WHERE b.product_id = o.product_id
+                             AND b.location_id = o.location_id), 0) AS bal
+          FROM o),
+walk(product_id, location_id, k, seq, bal, outcome, cur) AS (
+  SELECT product_id, location_id, 0, NULL::BIGINT, CAST(bal AS DECIMAL(24,2)),
+         NULL::VARCHAR, NULL::DECIMAL(24,2) FROM start
+  UNION ALL
+  SELECT o.product_id, o.location_id, o.k, o.seq,
+         CASE WHEN o.delta < 0 AND w.bal < -o.delta THEN w.bal ELSE w.bal + o.delta END,
+         CASE WHEN o.delta < 0 AND w.bal < -o.delta THEN 'below_zero' ELSE 'accepted' END,
+         CASE WHEN o.delta < 0 AND w.bal < -o.delta THEN NULL ELSE w.bal + o.delta END
+  FROM walk w JOIN o ON o.product_id = w.product_id AND o.location_id = w.location_id
+                    AND o.k = w.k + 1
+)
+SELECT r.seq, coalesce(r.static_outcome, w.outcome) AS outcome, r.product_id, r.location_id,
+       r.delta, w.cur AS current_quantity
+FROM r LEFT JOIN walk w ON w.seq = r.seq
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.plans.ledger_reports import BALANCES_FROM_LEDGER_SQL
+from stockroom.plans.posting_jobs import ADJUST_STOCK_SQL
 from stockroom.session import scratch_path
 from stockroom.sources.tables import Tables
 from stockroom.streaming import adjustments, balances
@@ -37,3 +38,6 @@ def stream_adjust_stock(spark: SparkSession, root: str) -> DataFrame:
         t.stock_balances, t.stock_ledger, glob="adjustment_requests.parquet")
     query.awaitTermination()
     return adjustments.adjustment_results(spark, f"{run}/out")
+
+
+STREAM_ADJUST_STOCK_SQL = ADJUST_STOCK_SQL
