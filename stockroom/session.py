@@ -3,7 +3,7 @@
 The settings below matter at scale: adaptive execution re-plans joins from
 runtime sizes (a broadcast only happens when the measured side is under the
 threshold, otherwise a sort-merge join runs), splits skewed shuffle
-partitions, and coalesces small ones.
+partitions, and coalesces small ones; streaming state is kept in RocksDB.
 """
 
 from __future__ import annotations
@@ -23,6 +23,11 @@ DEFAULT_CONF = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (seen ledger ids, per-pair balances) never expires, so it
+    # lives in RocksDB on local disk with changelogs in the checkpoint folder.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
