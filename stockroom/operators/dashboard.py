@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockroom.operators import operations as op_ops
 from stockroom.operators.stock import (
     low_stock_products,
-    pending_counts,
+    with_pending_counts,
     scope_balances,
     stock_kpis,
     stock_status,
@@ -36,6 +36,5 @@ def dashboard_scope(products: DataFrame, balances: DataFrame, locations: DataFra
         picked = op_ops.operations_at_location(picked, location_id)
     if category_id:
         picked = op_ops.operations_with_category(picked, lines, products, category_id)
-    kpis = stock_kpis(status_rows).crossJoin(pending_counts(picked))
-    kpis = kpis.select(*(F.col(c).cast("bigint").alias(c) for c in kpis.columns))
+    kpis = with_pending_counts(stock_kpis(status_rows), picked)
     return kpis, op_ops.recent_operations(picked), low_stock_products(chosen, scoped)

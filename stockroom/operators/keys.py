@@ -22,7 +22,8 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
                 offset: Column | int = 0) -> DataFrame:
     """Add ``name`` = offset + 1, 2, ... following ``order`` (which must be total).
 
-    ``offset`` may be a column of a one-row frame already joined to ``df``.
+    ``offset`` may be a constant or a scalar column (for example a scalar
+    subquery such as ``largest_id``).
     """
     tagged = (df.orderBy(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
@@ -38,16 +39,15 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
         .drop("_mid", "_part", "_idx", "_before")
 
 
-def max_id(df: DataFrame, column: str = "id", alias: str = "_max_id") -> DataFrame:
-    """One-row frame with the largest non-NULL id, 0 when there is none."""
-    return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint").alias(alias))
+def largest_id(df: DataFrame, column: str = "id") -> Column:
+    """The largest non-NULL id of ``df`` (0 when there is none) as a scalar subquery."""
+    return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint")).scalar()
 
 
 def assign_ids(df: DataFrame, after: DataFrame, order: list[Column | str],
                name: str = "new_id") -> DataFrame:
     """Consecutive ids after the largest id of ``after``, following ``order``."""
-    with_base = df.crossJoin(max_id(after))
-    return number_rows(with_base, order, name, F.col("_max_id")).drop("_max_id")
+    return number_rows(df, order, name, largest_id(after))
 
 
 def repair_missing_ids(df: DataFrame, order: list[Column | str]) -> DataFrame:

@@ -18,7 +18,7 @@ from stockroom.functions.numbers import parse_id, parse_quantity
 from stockroom.functions.text import char_len, empty_to_null, trim_ws
 from stockroom.functions.times import parse_scheduled
 from stockroom.operators.fields import catalog_request_issues, operation_request_issues
-from stockroom.operators.keys import assign_ids, max_id, number_rows
+from stockroom.operators.keys import assign_ids, largest_id, number_rows
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -140,30 +140,30 @@ def ensure_defaults(warehouses: DataFrame, locations: DataFrame,
                     now: Column | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Make sure 'Main Warehouse' and its 'Stock' location exist.
 
-    Returns (report, warehouses, locations).  Only one-row aggregates are
-    combined, so nothing here grows with the tables beyond two scans.
+    Returns (report, warehouses, locations).  The lookups are scalar
+    subqueries (a minimum and a maximum id), so nothing here grows with the
+    tables beyond their scans.
     """
     now = now if now is not None else F.current_timestamp().cast("timestamp_ntz")
-    main = warehouses.where(F.col("name") == "Main Warehouse").agg(F.min("id").alias("_wid"))
-    wmax = max_id(warehouses, alias="_wmax")
-    wh = main.crossJoin(wmax).select(
-        F.lit("warehouse").alias("kind"),
-        F.coalesce("_wid", F.col("_wmax") + 1).alias("id"),
-        F.lit("Main Warehouse").alias("name"), F.col("_wid").isNull().alias("created"))
-    stock = (locations.where(F.col("name") == "Stock")
-             .join(wh.select(F.col("id").alias("warehouse_id")), "warehouse_id")
-             .agg(F.min("id").alias("_lid")))
-    lmax = max_id(locations, alias="_lmax")
-    loc = stock.crossJoin(lmax).select(
-        F.lit("location").alias("kind"), F.coalesce("_lid", F.col("_lmax") + 1).alias("id"),
-        F.lit("Stock").alias("name"), F.col("_lid").isNull().alias("created"))
+    spark = warehouses.sparkSession
+    main_id = warehouses.where(F.col("name") == "Main Warehouse").agg(F.min("id")).scalar()
+    wh_id = F.coalesce(main_id, largest_id(warehouses) + 1)
+    wh = spark.range(1).select(
+        F.lit("warehouse").alias("kind"), wh_id.alias("id"),
+        F.lit("Main Warehouse").alias("name"), main_id.isNull().alias("created"))
+    stock_id = (locations.where((F.col("name") == "Stock") & (F.col("warehouse_id") == wh_id))
+                .agg(F.min("id")).scalar())
+    loc = spark.range(1).select(
+        F.lit("location").alias("kind"),
+        F.coalesce(stock_id, largest_id(locations) + 1).alias("id"),
+        F.lit("Stock").alias("name"), stock_id.isNull().alias("created"))
     report = wh.unionByName(loc)
     new_wh = wh.where("created").select(
         "id", "name", F.lit(None).cast("string").alias("short_code"),
         F.lit(None).cast("string").alias("address"), now.alias("created_at"))
-    new_loc = loc.where("created").crossJoin(wh.select(F.col("id").alias("warehouse_id"))) \
-        .select("id", "warehouse_id", "name", F.lit(None).cast("string").alias("short_code"),
-                now.alias("created_at"))
+    new_loc = loc.where("created").select(
+        "id", wh_id.alias("warehouse_id"), "name",
+        F.lit(None).cast("string").alias("short_code"), now.alias("created_at"))
     return (report, warehouses.unionByName(new_wh.select(*warehouses.columns)),
             locations.unionByName(new_loc.select(*locations.columns)))
 
@@ -311,8 +311,7 @@ def _headers_and_lines(accepted: DataFrame, ops: DataFrame, lines: DataFrame,
     exploded = accepted.select("seq", "operation_id",
                                F.posexplode("lines").alias("_pos", "_line"))
     new_lines = number_rows(
-        exploded.crossJoin(max_id(lines, alias="_base")),
-        [F.col("seq"), F.col("_pos")], "id", F.col("_base")).select(
+        exploded, [F.col("seq"), F.col("_pos")], "id", largest_id(lines)).select(
         "id", "operation_id", parse_id(F.col("_line.product_id")).alias("product_id"),
         parse_quantity(F.col("_line.quantity")).alias("quantity"))
     return headers, new_lines
@@ -387,6 +386,5 @@ def backfill_ledger(ledger: DataFrame, ops: DataFrame, entries: DataFrame) -> Ba
     outcomes = tagged.select("source_id", "operation_id",
                              F.when(F.col("_added"), "added").otherwise("exists")
                              .alias("outcome"))
-    new_rows = number_rows(added.crossJoin(max_id(ledger, alias="_base")),
-                           [F.col("source_id")], "id", F.col("_base"))
+    new_rows = number_rows(added, [F.col("source_id")], "id", largest_id(ledger))
     return Backfill(outcomes, new_rows.select(*ledger.columns))

@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from stockroom.functions.numbers import parse_id, parse_quantity
 from stockroom.functions.text import char_len, trim_ws
 from stockroom.operators.folds import cents, from_cents, run_fold
-from stockroom.operators.keys import number_rows
+from stockroom.operators.keys import largest_id, number_rows
 from stockroom.operators.ledger import ledger_legs, updated_balances
 from stockroom.operators.stock import PENDING, zero_qty
 from stockroom.session import materialize
@@ -236,9 +236,7 @@ def ledger_rows(posted: DataFrame, ledger: DataFrame) -> DataFrame:
         F.element_at(F.create_map(*[F.lit(x) for kv in NOTES.items() for x in kv]), t)
         .alias("notes"),
         F.col("user_id").alias("created_by"), F.col("ts").alias("created_at"))
-    base = ledger.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    numbered = number_rows(rows.crossJoin(base), [F.col("seq"), F.col("line_id")], "id",
-                           F.col("_base"))
+    numbered = number_rows(rows, [F.col("seq"), F.col("line_id")], "id", largest_id(ledger))
     return numbered.select("id", "operation_id", "product_id", "move_type", "from_location_id",
                            "to_location_id", "quantity", "notes", "created_by", "created_at")
 
@@ -317,8 +315,7 @@ def adjust_stock(requests: DataFrame, products: DataFrame, locations: DataFrame,
         F.col("location_id").alias("to_location_id"), F.col("delta").alias("quantity"),
         F.coalesce(F.nullif(F.col("notes"), F.lit("")), F.lit(MANUAL_NOTE)).alias("notes"),
         F.col("user_id").alias("created_by"), F.col("ts").alias("created_at"))
-    base = ledger.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    new_ledger = number_rows(rows.crossJoin(base), [F.col("seq")], "id", F.col("_base")) \
+    new_ledger = number_rows(rows, [F.col("seq")], "id", largest_id(ledger)) \
         .select("id", "operation_id", "product_id", "move_type", "from_location_id",
                 "to_location_id", "quantity", "notes", "created_by", "created_at")
     deltas = accepted.select("product_id", "location_id", F.col("delta").alias("quantity"),

@@ -131,17 +131,28 @@ def scoped_stock_kpis(products: DataFrame, scoped_balances: DataFrame,
         F.count_if(flags["out_of_stock"]).alias("out_with_rows"),
         F.count(F.lit(1)).alias("products_with_rows"),
     )
-    product_count = products.agg(F.count(F.lit(1)).alias("product_count"))
-    joined = (scopes.join(per_scope, scope, "left").crossJoin(product_count))
+    product_count = products.agg(F.count(F.lit(1))).scalar()
+    joined = scopes.join(per_scope, scope, "left")
     return joined.select(
         scope,
         F.coalesce("in_stock_n", F.lit(0)).cast("bigint").alias("total_products_in_stock"),
         F.coalesce("low_n", F.lit(0)).cast("bigint").alias("low_stock_items"),
-        (F.col("product_count") - F.coalesce("products_with_rows", F.lit(0))
+        (product_count - F.coalesce("products_with_rows", F.lit(0))
          + F.coalesce("out_with_rows", F.lit(0))).cast("bigint").alias("out_of_stock_items"),
     )
 
 
+def with_pending_counts(kpis: DataFrame, ops: DataFrame) -> DataFrame:
+    """Append the three pending counts of ``ops`` to a one-row KPI frame.
+
+    The counts are scalar subqueries over one aggregate (Spark merges them).
+    """
+    pending = pending_counts(ops)
+    return kpis.select(*(F.col(c).cast("bigint").alias(c) for c in kpis.columns),
+                       *(pending.select(F.col(c)).scalar().cast("bigint").alias(c)
+                         for c in pending.columns))
+
+
 def pending_counts(ops: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Pending receipts, deliveries and transfers (adjustments are not counted)."""
     pending = F.col("status").isin(*PENDING)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockroom.operators import ledger as led
 from stockroom.operators import merges, posting, quality
 from stockroom.operators.fields import validate_records
-from stockroom.operators.keys import number_rows
+from stockroom.operators.keys import largest_id, number_rows
 from stockroom.operators.operations import nest_operation_lines
 from stockroom.sources.documents import export_json
 from stockroom.sources.snapshots import SnapshotStore
@@ -128,10 +128,8 @@ def run_catalog_load(spark: SparkSession, root: str, base: str) -> int | None:
         "seq", "product_id", "move_type", "to_location_id", "quantity", "notes",
         "created_by", "created_at", F.lit(None).cast("bigint").alias("operation_id"),
         F.lit(None).cast("bigint").alias("from_location_id"))
-    base_id = led.unique_entries(t.stock_ledger).agg(
-        F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    opening_rows = number_rows(opening.crossJoin(base_id), [F.col("seq")], "id",
-                               F.col("_base")).select(*t.stock_ledger.columns)
+    opening_rows = number_rows(opening, [F.col("seq")], "id",
+                               largest_id(t.stock_ledger)).select(*t.stock_ledger.columns)
     balances = led.updated_balances(
         t.stock_balances, opening.select("product_id", F.col("to_location_id")
                                          .alias("location_id"), "quantity", "created_at"))

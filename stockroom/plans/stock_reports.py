@@ -104,8 +104,7 @@ class Dashboard(NamedTuple):
 def dashboard_results(spark: SparkSession, root: str) -> Dashboard:
     t = Tables(spark, root)
     status = stock.stock_status(t.products, t.stock_balances)
-    kpis = stock.stock_kpis(status).crossJoin(stock.pending_counts(t.operations))
-    kpis = kpis.select(*(F.col(c).cast("bigint").alias(c) for c in kpis.columns))
+    kpis = stock.with_pending_counts(stock.stock_kpis(status), t.operations)
     return Dashboard(
         kpis=kpis,
         recent=ops_ops.recent_operations(t.operations),

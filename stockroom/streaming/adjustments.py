@@ -16,10 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockroom.operators.folds import cents, from_cents
-from stockroom.operators.keys import max_id, number_rows
+from stockroom.operators.keys import largest_id, number_rows
 from stockroom.operators.posting import MANUAL_NOTE, parse_adjustment_requests
 from stockroom.sources.streams import read_batches, read_stream
 
@@ -86,18 +87,18 @@ def _batch_sink(out_dir: str, ledger: DataFrame):
         spark = df.sparkSession
         df = df.persist()
         df.write.mode("overwrite").parquet(f"{out_dir}/outcomes/batch_id={batch_id}")
-        base = max_id(ledger, alias="_base")
+        base = largest_id(ledger)
         if batch_id > 0:
             try:
                 earlier = read_batches(spark, f"{out_dir}/counters").where(
                     F.col("batch_id") < batch_id)
                 if earlier.limit(1).count() > 0:
-                    base = earlier.agg(F.max_by("last_id", "batch_id").alias("_base"))
-            except Exception as missing:  # no counter folder yet
+                    base = earlier.agg(F.max_by("last_id", "batch_id")).scalar()
+            except AnalysisException as missing:
                 if "PATH_NOT_FOUND" not in str(missing):
                     raise
         accepted = df.where(F.col("outcome") == "accepted")
-        rows = number_rows(accepted.crossJoin(base), [F.col("seq")], "id", F.col("_base"))
+        rows = number_rows(accepted, [F.col("seq")], "id", base)
         rows = rows.select(
             "id", F.lit(None).cast("bigint").alias("operation_id"), "product_id",
             F.lit("adjustment").alias("move_type"),
@@ -107,8 +108,7 @@ def _batch_sink(out_dir: str, ledger: DataFrame):
             F.col("user_id").alias("created_by"), F.col("ts").alias("created_at"))
         ledger_path = f"{out_dir}/ledger/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(ledger_path)
-        (spark.read.parquet(ledger_path).agg(F.max("id").alias("_m")).crossJoin(base)
-         .select(F.coalesce("_m", "_base").alias("last_id"))
+        (spark.read.parquet(ledger_path).agg(F.coalesce(F.max("id"), base).alias("last_id"))
          .write.mode("overwrite").parquet(f"{out_dir}/counters/batch_id={batch_id}"))
         df.unpersist()
 
