@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FOLD_OUTPUT = ("op long, line long, failed boolean, applied boolean, "
+FOLD_OUTPUT = ("g1 long, g2 long, op long, line long, failed boolean, applied boolean, "
                "src_after long, dst_after long")
 
 _NONE = int(np.iinfo(np.int64).max)
@@ -84,6 +84,7 @@ def _fold_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     state[d_key] = state.get(d_key, int(dst0[i])) + qi
                     dst_after[i] = state[d_key]
         yield pd.DataFrame({
+            "g1": g1, "g2": g2,
             "op": pdf["op"].to_numpy(), "line": line, "failed": failed, "applied": applied,
             "src_after": pd.array(src_after, dtype="Int64"),
             "dst_after": pd.array(dst_after, dtype="Int64"),

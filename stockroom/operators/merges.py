@@ -19,6 +19,7 @@ from stockroom.functions.text import char_len, empty_to_null, trim_ws
 from stockroom.functions.times import parse_scheduled
 from stockroom.operators.fields import catalog_request_issues, operation_request_issues
 from stockroom.operators.keys import assign_ids, largest_id, number_rows
+from stockroom.session import materialize
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -317,12 +318,19 @@ def _headers_and_lines(accepted: DataFrame, ops: DataFrame, lines: DataFrame,
     return headers, new_lines
 
 
-def create_operations(ops: DataFrame, lines: DataFrame, requests: DataFrame) -> OperationLoad:
-    """Create operations from valid create requests, with new ids in seq order."""
+def create_operations(ops: DataFrame, lines: DataFrame, requests: DataFrame,
+                      stage: bool = False) -> OperationLoad:
+    """Create operations from valid create requests, with new ids in seq order.
+
+    With ``stage`` the numbered requests are written once to the checkpoint
+    folder, for callers that read headers, lines and outcomes many times.
+    """
     creates = requests.where(F.col("action") == "create").withColumn(
         "_issues", operation_request_issues()).drop("operation_id")
     valid = creates.where(F.size("_issues") == 0)
     created = assign_ids(valid, ops, [F.col("seq")], "operation_id")
+    if stage:
+        created = materialize(created.drop("_issues"), "created-operations")
     tagged = creates.join(created.select("seq", "operation_id"), "seq", "left")
     outcomes = tagged.select(
         "seq",

@@ -157,24 +157,31 @@ def _events(screened: DataFrame, lines: DataFrame, balances: DataFrame,
 def settle(events: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Run the fold until every operation's cut-off (first failing line) is stable.
 
-    Round r folds all events with the cut-offs found in round r - 1; a line
+    Round r folds the events with the cut-offs found in round r - 1; a line
     after its operation's cut-off is tested but not applied.  The earliest
     wrong decision in (seq, line) order is corrected in every round, so the
-    rounds end at the serial result.  Results are checkpointed each round.
+    rounds end at the serial result.
+
+    A group's fold depends only on the cut-offs of the operations in it, so
+    after the first round only groups holding an operation whose cut-off
+    changed are folded again; the other groups keep their results.  Results
+    are checkpointed each round.
     """
     events = materialize(events)
     spark = events.sparkSession
     cut = spark.createDataFrame([], "op long, cutoff long")
+    result = materialize(run_fold(events.join(cut, "op", "left")))
     for _ in range(max_rounds):
-        result = materialize(run_fold(events.join(cut, "op", "left")))
-        new_cut = materialize(result.where("failed").groupBy("op")
-                              .agg(F.min("line").alias("cutoff")))
+        new_cut = result.where("failed").groupBy("op").agg(F.min("line").alias("cutoff"))
         changed = (new_cut.alias("n").join(cut.alias("o"), "op", "full")
-                   .where(~F.col("n.cutoff").eqNullSafe(F.col("o.cutoff")))
-                   .limit(1).count())
+                   .where(~F.col("n.cutoff").eqNullSafe(F.col("o.cutoff"))).select("op"))
         cut = new_cut
-        if changed == 0:
+        if changed.limit(1).count() == 0:
             return result.join(cut, "op", "left")
+        groups = events.join(changed, "op", "left_semi").select("g1", "g2").distinct()
+        again = run_fold(events.join(groups, ["g1", "g2"], "left_semi").join(cut, "op", "left"))
+        kept = result.join(groups, ["g1", "g2"], "left_anti")
+        result = materialize(kept.unionByName(again))
     raise RuntimeError(f"posting did not settle within {max_rounds} rounds")
 
 

@@ -25,6 +25,7 @@ from stockroom.operators.ledger import ledger_legs, updated_balances
 from stockroom.operators.merges import create_operations
 from stockroom.operators.posting import _events, ledger_rows, needed_locations_present, settle
 from stockroom.operators.stock import STATUSES
+from stockroom.session import materialize
 
 
 class LogResult(NamedTuple):
@@ -37,12 +38,13 @@ class LogResult(NamedTuple):
 
 def process_operation_requests(requests: DataFrame, ops: DataFrame, lines: DataFrame,
                                balances: DataFrame, ledger: DataFrame) -> LogResult:
-    created = create_operations(ops, lines, requests)
+    created = create_operations(ops, lines, requests, stage=True)
     born = created.outcomes.where(F.col("operation_id").isNotNull()).select(
         "operation_id", F.col("seq").alias("_born"))
     new_ops = created.headers
     all_ops = ops.unionByName(new_ops)
-    all_lines = lines.dropDuplicates(["id"]).unionByName(created.lines)
+    all_lines = materialize(lines.dropDuplicates(["id"]).unionByName(created.lines),
+                            "request-log-lines")
     exists = (all_ops.select(F.col("id").alias("operation_id"), "status", "operation_type",
                              "from_location_id", "to_location_id")
               .join(born, "operation_id", "left"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -78,17 +77,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared checkpoint folder, computing it only once.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder and read it back.
 
-    A reliable checkpoint writes the data with a second job; persisting first
-    lets that job read the cached partitions instead of recomputing the plan.
-    The checkpoint cuts the lineage, so a lost executor never forces the
-    earlier rounds of an iterative job to rerun.
+    This cuts the lineage like ``checkpoint()``, so a lost executor never
+    forces earlier rounds of an iterative job to rerun, but costs a single
+    job: the plan is computed once and written, with no second pass.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
