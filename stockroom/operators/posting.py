@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from stockroom.functions.numbers import parse_id, parse_quantity
 from stockroom.functions.text import char_len, trim_ws
+from stockroom.operators.chains import guarded_chains
 from stockroom.operators.folds import cents, from_cents, run_fold
 from stockroom.operators.keys import largest_id, number_rows
 from stockroom.operators.ledger import ledger_legs, updated_balances
@@ -291,23 +292,22 @@ class Adjustments(NamedTuple):
 
 
 def adjust_stock(requests: DataFrame, products: DataFrame, locations: DataFrame,
-                 balances: DataFrame, ledger: DataFrame) -> Adjustments:
+                 balances: DataFrame, ledger: DataFrame,
+                 chunk_rows: int = 1 << 20) -> Adjustments:
     """Apply manual adjustments in seq order; only 'below_zero' depends on order.
 
-    The guard runs as one ordered fold per (product, location).
+    The guard runs per (product, location) chain; chains longer than
+    ``chunk_rows`` are split into chunks (``stockroom.operators.chains``).
     """
     parsed = parse_adjustment_requests(requests, products, locations)
     open_rows = parsed.where(F.col("outcome").isNull())
     stored = (balances.groupBy("product_id", "location_id")
               .agg(cents(F.sum("quantity")).alias("dst0")))
-    ev = open_rows.join(stored, ["product_id", "location_id"], "left").select(
-        F.col("product_id").alias("g1"), F.col("location_id").alias("g2"),
-        F.col("seq").alias("ord1"), F.col("seq").alias("ord2"), F.col("seq").alias("op"),
-        F.col("seq").alias("line"), F.lit(None).cast("bigint").alias("cutoff"),
-        F.lit("adj").alias("kind"), F.col("product_id").alias("product"),
-        F.lit(None).cast("bigint").alias("src"), F.col("location_id").alias("dst"),
-        cents("delta").alias("q"), F.lit(None).cast("bigint").alias("src0"), "dst0")
-    folded = run_fold(ev).select(F.col("op").alias("_seq"), "applied", "dst_after")
+    chain = open_rows.join(stored, ["product_id", "location_id"], "left").select(
+        F.col("product_id").alias("g1"), F.col("location_id").alias("g2"), "seq",
+        cents("delta").alias("q"), F.coalesce("dst0", F.lit(0)).cast("bigint").alias("opening"))
+    folded = guarded_chains(chain, chunk_rows).select(
+        F.col("seq").alias("_seq"), "applied", F.col("after").alias("dst_after"))
     joined = parsed.join(folded, parsed["seq"] == folded["_seq"], "left")
     outcome = F.coalesce(F.col("outcome"),
                          F.when(F.col("applied"), "accepted").otherwise("below_zero"))

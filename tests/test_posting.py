@@ -5,7 +5,9 @@ import os
 import pytest
 
 from serial_model import serial_adjustments, serial_request_log, serial_validations
+from stockroom.operators.posting import adjust_stock
 from stockroom.plans import posting_jobs as pj
+from stockroom.sources.tables import Tables
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -39,3 +41,15 @@ def test_request_log_equals_serial_replay(spark, data_dir, folder):
     diff = {k: (got.get(k), expected.get(k)) for k in set(got) | set(expected)
             if got.get(k) != expected.get(k)}
     assert not diff, list(diff.items())[:5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("chunk_rows", [1, 3, 50])
+def test_split_chains_equal_serial_replay(spark, data_dir, folder, chunk_rows):
+    root = os.path.join(data_dir, folder)
+    t = Tables(spark, root)
+    result = adjust_stock(t.adjustment_requests, t.products, t.locations, t.stock_balances,
+                          t.stock_ledger, chunk_rows=chunk_rows)
+    got = {r.seq: (r.outcome, r.product_id, r.location_id, r.delta, r.current_quantity)
+           for r in result.outcomes.collect()}
+    assert got == serial_adjustments(root)
