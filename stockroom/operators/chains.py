@@ -1,23 +1,28 @@
-"""Guarded balance chains split into chunks, so one hot key does not become one task.
-
-A chain is the ordered list of signed deltas of one (product, location)
-pair: a negative delta is rejected when the balance before it is smaller than
-its size, and a rejected delta leaves the balance unchanged.  That rule is not
-associative, so the chain cannot be summed in parallel directly.  But each
-chunk of a chain has a threshold: the smallest opening balance at which none
-of its deltas is rejected (the largest "size minus earlier deltas" over its
-negative deltas).  From an opening at or above the threshold the chunk is
-closed-form: every delta applies and the balance after each is the opening
+"""Ordered stock folds with long chains split into chunks, so one hot key is not one task.
+
+A chain is the ordered list of events of one (product, location) pair.  An
+event may need stock (a delivery needs its quantity, a negative adjustment
+its size) and fails when the balance before it is smaller; it is applied
+when it does not fail and is not after its operation's cut-off, and then
+moves the balance by its delta.  That rule is not associative, so a chain
+cannot be summed in parallel directly.  But each chunk of a chain has a
+threshold: the smallest opening balance at which no event of the chunk fails
+(the largest "need minus the deltas applied before it").  From an opening at
+or above the threshold the chunk is closed-form: nothing fails, exactly the
+events up to their cut-offs apply, and the balance after each is the opening
 plus the running sum.  Only chunks opened below their threshold are folded
 one event at a time.
 
-Keys with at most ``chunk_rows`` events are folded whole, as before.  Hot keys
-are cut into ``seq`` ranges of ``chunk_rows`` (so a chunk never holds more
-rows than that); their per-chunk sums and thresholds are computed in
-parallel, and a walk over the small per-key chunk summaries resolves every
-closed-form chunk, stopping at the first chunk that needs folding.  Each
-round folds those chunks (one per hot key, all keys in parallel) and resumes
-the walk from their closing balances.
+Keys with at most ``chunk_rows`` events are folded whole.  Hot keys are cut
+into ``seq`` ranges of ``chunk_rows``; their per-chunk sums and thresholds
+are computed in parallel (bounded windows), and a walk over the small per-key
+chunk summaries resolves every closed-form chunk, stopping at the first chunk
+that needs folding.  Each round folds those chunks (one per hot key, all keys
+in parallel) and resumes the walk from their closing balances.
+
+Events use the columns of ``stockroom.operators.folds`` and must touch only
+their own group's location (receipts, deliveries, adjustments; not
+transfers).
 """
 
 from __future__ import annotations
@@ -33,22 +38,7 @@ from stockroom.operators.folds import run_fold
 from stockroom.session import materialize
 
 _WALK = "g1 long, g2 long, chunk long, opening long, closed_form boolean"
-
-
-def _fold_events(chain: DataFrame, opening: str) -> DataFrame:
-    """Chain rows as ordered-fold events (each row its own one-line operation)."""
-    return chain.select(
-        "g1", "g2", F.col("seq").alias("ord1"), F.col("seq").alias("ord2"),
-        F.col("seq").alias("op"), F.col("seq").alias("line"),
-        F.lit(None).cast("bigint").alias("cutoff"), F.lit("adj").alias("kind"),
-        F.col("g1").alias("product"), F.lit(None).cast("bigint").alias("src"),
-        F.col("g2").alias("dst"), "q", F.lit(None).cast("bigint").alias("src0"),
-        F.col(opening).alias("dst0"))
-
-
-def _fold(chain: DataFrame, opening: str) -> DataFrame:
-    return run_fold(_fold_events(chain, opening)).select(
-        F.col("op").alias("seq"), "applied", F.col("dst_after").alias("after"))
+_FAR = 9223372036854775807  # no cut-off: every line may apply
 
 
 def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,57 +58,75 @@ def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                        columns=["g1", "g2", "chunk", "opening", "closed_form"])
 
 
-def guarded_chains(chain: DataFrame, chunk_rows: int = 1 << 20,
-                   max_rounds: int = 100000) -> DataFrame:
-    """Apply guarded deltas per key in ``seq`` order; exact serial result.
+def _with_terms(events: DataFrame) -> DataFrame:
+    """Add the opening, delta, need and applicability of each event at its own key."""
+    k, q = F.col("kind"), F.col("q")
+    return events.select(
+        "*",
+        F.coalesce(F.when(k == "out", F.col("src0")).otherwise(F.col("dst0")), F.lit(0))
+        .cast("bigint").alias("_open"),
+        F.when(k == "out", -q).otherwise(q).alias("_d"),
+        F.when(k == "out", q).when((k == "adj") & (q < 0), -q).alias("_need"),
+        (F.col("line") <= F.coalesce("cutoff", F.lit(_FAR))).alias("_ok"))
+
+
+def chunked_fold(events: DataFrame, chunk_rows: int = 1 << 20,
+                 max_rounds: int = 100000) -> DataFrame:
+    """The ordered fold of ``events`` (with cut-offs), splitting chains over ``chunk_rows``.
 
-    ``chain``: g1, g2 (the key), seq (unique order), q (delta in hundredths)
-    and opening (the key's balance before its first delta, in hundredths).
-    Returns seq, applied and the balance after each applied delta.
+    Returns the fold's output columns; equal to folding every chain whole.
     """
-    sizes = chain.groupBy("g1", "g2").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = events.groupBy("g1", "g2").agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > chunk_rows).select("g1", "g2")
-    plain = _fold(chain.join(hot, ["g1", "g2"], "left_anti"), "opening")
+    plain = run_fold(events.join(hot, ["g1", "g2"], "left_anti"))
 
-    in_chunk = Window.partitionBy("g1", "g2", "chunk").orderBy("seq")
+    earlier = (Window.partitionBy("g1", "g2", "chunk").orderBy("ord1", "ord2")
+               .rowsBetween(Window.unboundedPreceding, -1))
     hot_rows = materialize(
-        chain.join(hot, ["g1", "g2"], "left_semi")
-        .withColumn("chunk", F.floor(F.col("seq") / chunk_rows).cast("bigint"))
-        .withColumn("before", F.sum("q").over(in_chunk) - F.col("q")), "chain-chunks")
+        _with_terms(events.join(hot, ["g1", "g2"], "left_semi"))
+        .withColumn("chunk", F.floor(F.col("ord1") / chunk_rows).cast("bigint"))
+        .withColumn("_before", F.coalesce(
+            F.sum(F.when(F.col("_ok"), F.col("_d")).otherwise(0)).over(earlier), F.lit(0))),
+        "chain-chunks")
     summary = materialize(hot_rows.groupBy("g1", "g2", "chunk").agg(
-        F.sum("q").alias("total"),
-        F.max(F.when(F.col("q") < 0, -F.col("q") - F.col("before"))).alias("threshold"),
-        F.first("opening").alias("_opening")), "chain-summary")
+        F.sum(F.when(F.col("_ok"), F.col("_d")).otherwise(0)).alias("total"),
+        F.max(F.col("_need") - F.col("_before")).alias("threshold"),
+        F.first("_open").alias("_key_open")), "chain-summary")
     frontier = summary.groupBy("g1", "g2").agg(
-        F.min("chunk").alias("from_chunk"), F.min_by("_opening", "chunk").alias("start"))
+        F.min("chunk").alias("from_chunk"), F.min_by("_key_open", "chunk").alias("start"))
 
     walked, folded = [], []
     for _ in range(max_rounds):
         todo = summary.join(frontier, ["g1", "g2"]).where(F.col("chunk") >= F.col("from_chunk"))
         step = materialize(todo.groupBy("g1", "g2").applyInPandas(_walk, _WALK), "chain-walk")
-        walked.append(step.where("closed_form"))
-        slow = step.where(~F.col("closed_form"))
+        walked.append(step.where("closed_form").drop("closed_form"))
+        slow = step.where(~F.col("closed_form")).select("g1", "g2", "chunk", "opening")
         if slow.limit(1).count() == 0:
             break
-        rows = hot_rows.drop("opening", "before").join(
-            slow.select("g1", "g2", "chunk", "opening"), ["g1", "g2", "chunk"])
-        done = materialize(_fold(rows, "opening"), "chain-fold")
+        rows = hot_rows.join(slow, ["g1", "g2", "chunk"])
+        # The chunk is folded from its resolved opening balance.
+        chunk_events = rows.select(*[F.col("opening").alias(c) if c in ("src0", "dst0")
+                                     else F.col(c) for c in events.columns])
+        done = materialize(run_fold(chunk_events), "chain-fold")
         folded.append(done)
-        closing = (rows.join(done, "seq").groupBy("g1", "g2", "chunk")
+        closing = (rows.select("g1", "g2", "chunk", "op", "line", "opening", "_d")
+                   .join(done.select("op", "line", "applied"), ["op", "line"])
+                   .groupBy("g1", "g2", "chunk")
                    .agg(F.first("opening").alias("_o"),
-                        F.sum(F.when(F.col("applied"), F.col("q")).otherwise(0)).alias("_d")))
+                        F.sum(F.when(F.col("applied"), F.col("_d")).otherwise(0)).alias("_s")))
         frontier = closing.select("g1", "g2", (F.col("chunk") + 1).alias("from_chunk"),
-                                  (F.col("_o") + F.col("_d")).alias("start"))
+                                  (F.col("_o") + F.col("_s")).alias("start"))
     else:
-        raise RuntimeError(f"chains did not settle within {max_rounds} rounds")
+        raise RuntimeError(f"chunked fold did not settle within {max_rounds} rounds")
 
-    parts = [plain]
+    result = plain
     for resolved in walked:
-        parts.append(hot_rows.drop("opening").join(resolved, ["g1", "g2", "chunk"]).select(
-            "seq", F.lit(True).alias("applied"),
-            (F.col("opening") + F.col("before") + F.col("q")).alias("after")))
-    parts.extend(folded)
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+        rows = hot_rows.join(resolved, ["g1", "g2", "chunk"])
+        after = F.col("opening") + F.col("_before") + F.col("_d")
+        result = result.unionByName(rows.select(
+            "g1", "g2", "op", "line", F.lit(False).alias("failed"), F.col("_ok").alias("applied"),
+            F.when(F.col("_ok") & (F.col("kind") == "out"), after).alias("src_after"),
+            F.when(F.col("_ok") & (F.col("kind") != "out"), after).alias("dst_after")))
+    for done in folded:
+        result = result.unionByName(done)
     return result

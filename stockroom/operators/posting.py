@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 
 from stockroom.functions.numbers import parse_id, parse_quantity
 from stockroom.functions.text import char_len, trim_ws
-from stockroom.operators.chains import guarded_chains
+from stockroom.operators.chains import chunked_fold
 from stockroom.operators.folds import cents, from_cents, run_fold
 from stockroom.operators.keys import largest_id, number_rows
 from stockroom.operators.ledger import ledger_legs, updated_balances
@@ -155,7 +155,8 @@ def _events(screened: DataFrame, lines: DataFrame, balances: DataFrame,
                      F.col("product_id").alias("product"), "src", "dst", "q", "src0", "dst0")
 
 
-def settle(events: DataFrame, max_rounds: int = 200) -> DataFrame:
+def settle(events: DataFrame, max_rounds: int = 200,
+           chunk_rows: int | None = None) -> DataFrame:
     """Run the fold until every operation's cut-off (first failing line) is stable.
 
     Round r folds the events with the cut-offs found in round r - 1; a line
@@ -166,12 +167,14 @@ def settle(events: DataFrame, max_rounds: int = 200) -> DataFrame:
     A group's fold depends only on the cut-offs of the operations in it, so
     after the first round only groups holding an operation whose cut-off
     changed are folded again; the other groups keep their results.  Results
-    are checkpointed each round.
+    are checkpointed each round.  With ``chunk_rows`` (events that each touch
+    one location), long chains are split as in ``stockroom.operators.chains``.
     """
+    fold = (lambda e: chunked_fold(e, chunk_rows)) if chunk_rows else run_fold
     events = materialize(events)
     spark = events.sparkSession
     cut = spark.createDataFrame([], "op long, cutoff long")
-    result = materialize(run_fold(events.join(cut, "op", "left")))
+    result = materialize(fold(events.join(cut, "op", "left")))
     for _ in range(max_rounds):
         new_cut = result.where("failed").groupBy("op").agg(F.min("line").alias("cutoff"))
         changed = (new_cut.alias("n").join(cut.alias("o"), "op", "full")
@@ -180,7 +183,7 @@ def settle(events: DataFrame, max_rounds: int = 200) -> DataFrame:
         if changed.limit(1).count() == 0:
             return result.join(cut, "op", "left")
         groups = events.join(changed, "op", "left_semi").select("g1", "g2").distinct()
-        again = run_fold(events.join(groups, ["g1", "g2"], "left_semi").join(cut, "op", "left"))
+        again = fold(events.join(groups, ["g1", "g2"], "left_semi").join(cut, "op", "left"))
         kept = result.join(groups, ["g1", "g2"], "left_anti")
         result = materialize(kept.unionByName(again))
     raise RuntimeError(f"posting did not settle within {max_rounds} rounds")
@@ -188,7 +191,8 @@ def settle(events: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 def post_validations(requests: DataFrame, ops: DataFrame, lines: DataFrame,
                      balances: DataFrame, ledger: DataFrame,
-                     types: tuple[str, ...] | None = None) -> Posting:
+                     types: tuple[str, ...] | None = None,
+                     chunk_rows: int = 1 << 20) -> Posting:
     """Post the first validation request per operation, in seq order.
 
     With ``types`` only operations of those types are posted and reported;
@@ -206,7 +210,7 @@ def post_validations(requests: DataFrame, ops: DataFrame, lines: DataFrame,
                                 F.lit(True).alias("applied"),
                                 F.lit(None).cast("bigint").alias("cutoff"))
     else:
-        settled = settle(events)
+        settled = settle(events, chunk_rows=chunk_rows if by_location else None)
     per_op = settled.groupBy("op").agg(
         F.count_if("applied").cast("int").alias("lines_posted"),
         F.max("failed").alias("_failed"))
@@ -303,11 +307,15 @@ def adjust_stock(requests: DataFrame, products: DataFrame, locations: DataFrame,
     open_rows = parsed.where(F.col("outcome").isNull())
     stored = (balances.groupBy("product_id", "location_id")
               .agg(cents(F.sum("quantity")).alias("dst0")))
-    chain = open_rows.join(stored, ["product_id", "location_id"], "left").select(
-        F.col("product_id").alias("g1"), F.col("location_id").alias("g2"), "seq",
-        cents("delta").alias("q"), F.coalesce("dst0", F.lit(0)).cast("bigint").alias("opening"))
-    folded = guarded_chains(chain, chunk_rows).select(
-        F.col("seq").alias("_seq"), "applied", F.col("after").alias("dst_after"))
+    ev = open_rows.join(stored, ["product_id", "location_id"], "left").select(
+        F.col("product_id").alias("g1"), F.col("location_id").alias("g2"),
+        F.col("seq").alias("ord1"), F.col("seq").alias("ord2"), F.col("seq").alias("op"),
+        F.col("seq").alias("line"), F.lit(None).cast("bigint").alias("cutoff"),
+        F.lit("adj").alias("kind"), F.col("product_id").alias("product"),
+        F.lit(None).cast("bigint").alias("src"), F.col("location_id").alias("dst"),
+        cents("delta").alias("q"), F.lit(None).cast("bigint").alias("src0"), "dst0")
+    folded = chunked_fold(ev, chunk_rows).select(F.col("op").alias("_seq"), "applied",
+                                                 "dst_after")
     joined = parsed.join(folded, parsed["seq"] == folded["_seq"], "left")
     outcome = F.coalesce(F.col("outcome"),
                          F.when(F.col("applied"), "accepted").otherwise("below_zero"))

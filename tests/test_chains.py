@@ -1,45 +1,64 @@
-"""Chunked guarded chains equal a plain loop, for one hot key and many small ones."""
+"""Chunked stock folds equal a plain loop, for one hot key and many small ones."""
 
 import random
 
 import pytest
 
-from stockroom.operators.chains import guarded_chains
+from stockroom.operators.chains import chunked_fold
 
+SCHEMA = ("g1 long, g2 long, ord1 long, ord2 long, op long, line long, cutoff long, "
+          "kind string, product long, src long, dst long, q long, src0 long, dst0 long")
 
-def _loop(rows):
+
+def _loop(events):
     balances, out = {}, {}
-    for g1, g2, seq, q, opening in sorted(rows, key=lambda r: r[2]):
+    for g1, g2, seq, kind, q, opening, cutoff in sorted(events, key=lambda e: e[2]):
         b = balances.get((g1, g2), opening)
-        if q < 0 and b < -q:
-            out[seq] = (False, None)
-        else:
-            b += q
-            out[seq] = (True, b)
+        need = q if kind == "out" else (-q if kind == "adj" and q < 0 else None)
+        failed = need is not None and b < need
+        applied = not failed and (cutoff is None or seq <= cutoff)
+        if applied:
+            b += -q if kind == "out" else q
         balances[(g1, g2)] = b
+        out[seq] = (failed, applied, b if applied else None)
     return out
 
 
-def _rows():
-    # Made-up deltas: one hot pair with healthy stock and a stretch near zero,
-    # plus small pairs with negative openings.
+def _events():
+    # Made-up stock events: one hot pair with healthy stock and a stretch near
+    # zero, some lines past their cut-off, plus small pairs with odd openings.
     rng = random.Random(7)
-    rows, seq = [], 0
+    events, seq = [], 0
     for i in range(2000):
         seq += rng.randint(1, 3)
         near_zero = 800 <= i < 1100
-        q = rng.randint(-500, 300) if near_zero else rng.randint(-40, 60)
-        rows.append((1, 1, seq, q * 100, 5000))
+        kind = rng.choice(("in", "out", "adj"))
+        q = rng.randint(1, 500 if near_zero else 60) * 100
+        if kind == "adj":
+            q = rng.choice((q, -q))
+        cutoff = seq - 1 if rng.random() < 0.05 else None
+        events.append((1, 1, seq, kind, q, 5000, cutoff))
     for key in range(2, 30):
         for _ in range(rng.randint(1, 6)):
             seq += 1
-            rows.append((key, 9, seq, rng.randint(-30, 30) * 100, -200 if key % 3 else 0))
+            events.append((key, 9, seq, rng.choice(("in", "out", "adj")),
+                           rng.randint(-30, 30) * 100, -200 if key % 3 else 0, None))
+    return events
+
+
+def _as_fold_rows(events):
+    rows = []
+    for g1, g2, seq, kind, q, opening, cutoff in events:
+        out = kind == "out"
+        rows.append((g1, g2, seq, seq, seq, seq, cutoff, kind, g1, g2 if out else None,
+                     None if out else g2, q, opening if out else None, None if out else opening))
     return rows
 
 
 @pytest.mark.parametrize("chunk_rows", [16, 100, 10000])
-def test_chunked_chains_equal_loop(spark, chunk_rows):
-    rows = _rows()
-    chain = spark.createDataFrame(rows, "g1 long, g2 long, seq long, q long, opening long")
-    got = {r.seq: (r.applied, r.after) for r in guarded_chains(chain, chunk_rows).collect()}
-    assert got == _loop(rows)
+def test_chunked_fold_equals_loop(spark, chunk_rows):
+    events = _events()
+    df = spark.createDataFrame(_as_fold_rows(events), SCHEMA)
+    got = {r.op: (r.failed, r.applied, r.src_after if r.src_after is not None else r.dst_after)
+           for r in chunked_fold(df, chunk_rows).collect()}
+    assert got == _loop(events)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from serial_model import serial_adjustments, serial_request_log, serial_validations
-from stockroom.operators.posting import adjust_stock
+from stockroom.operators.posting import adjust_stock, post_validations
 from stockroom.plans import posting_jobs as pj
 from stockroom.sources.tables import Tables
 
@@ -53,3 +53,14 @@ def test_split_chains_equal_serial_replay(spark, data_dir, folder, chunk_rows):
     got = {r.seq: (r.outcome, r.product_id, r.location_id, r.delta, r.current_quantity)
            for r in result.outcomes.collect()}
     assert got == serial_adjustments(root)
+
+
+@pytest.mark.parametrize("types", [("delivery",), ("adjustment",), ("receipt", "delivery")])
+@pytest.mark.parametrize("chunk_rows", [1, 4])
+def test_split_posting_chains_equal_serial_replay(spark, data_dir, types, chunk_rows):
+    root = os.path.join(data_dir, "sf0.001")
+    t = Tables(spark, root)
+    result = post_validations(t.operation_requests, t.operations, t.operation_lines,
+                              t.stock_balances, t.stock_ledger, types, chunk_rows=chunk_rows)
+    got = {r.seq: (r.operation_id, r.outcome, r.lines_posted) for r in result.outcomes.collect()}
+    assert got == serial_validations(root, types)
