@@ -20,9 +20,10 @@ chunk summaries resolves every closed-form chunk, stopping at the first chunk
 that needs folding.  Each round folds those chunks (one per hot key, all keys
 in parallel) and resumes the walk from their closing balances.
 
-Events use the columns of ``stockroom.operators.folds`` and must touch only
-their own group's location (receipts, deliveries, adjustments; not
-transfers).
+Events use the columns of ``stockroom.operators.folds``; events of a split
+chain touch only their own group's location (receipts, deliveries,
+adjustments).  Groups flagged ``whole`` (a product with transfers, which link
+its locations) are folded whole.
 """
 
 from __future__ import annotations
@@ -76,7 +77,9 @@ def chunked_fold(events: DataFrame, chunk_rows: int = 1 << 20,
 
     Returns the fold's output columns; equal to folding every chain whole.
     """
-    sizes = events.groupBy("g1", "g2").agg(F.count(F.lit(1)).alias("_n"))
+    # Groups flagged ``whole`` span several locations and are never split.
+    splittable = ~F.col("whole") if "whole" in events.columns else F.lit(True)
+    sizes = events.where(splittable).groupBy("g1", "g2").agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > chunk_rows).select("g1", "g2")
     plain = run_fold(events.join(hot, ["g1", "g2"], "left_anti"))
 

@@ -128,8 +128,14 @@ def _first_requests(requests: DataFrame) -> DataFrame:
 
 
 def _events(screened: DataFrame, lines: DataFrame, balances: DataFrame,
-            by_location: bool) -> DataFrame:
-    """Fold events for the lines of requests that pass screening."""
+            by_location: bool | None) -> DataFrame:
+    """Fold events for the lines of requests that pass screening.
+
+    Events are grouped by (product, location) when ``by_location`` is true
+    and by product when false.  With None it is decided per product: only a
+    product with a transfer among its events, which links its locations, is
+    grouped whole (``whole``), so other products keep small groups.
+    """
     ok = screened.where(F.col("outcome") == "passes")
     ln = lines.dropDuplicates(["id"]).select(F.col("id").alias("line"), "operation_id",
                                              "product_id", "quantity")
@@ -148,11 +154,19 @@ def _events(screened: DataFrame, lines: DataFrame, balances: DataFrame,
     ev = ev.join(s, ["product_id", "src"], "left").join(d, ["product_id", "dst"], "left")
     guard_loc = F.coalesce(F.when(F.col("kind").isin("out", "move"), F.col("src")),
                            F.col("dst"))
-    g2 = guard_loc if by_location else F.lit(0).cast("bigint")
+    if by_location is None:
+        moves = ev.groupBy("product_id").agg(
+            F.max((F.col("kind") == "move").cast("int")).alias("_moves"))
+        ev = ev.join(moves, "product_id")
+        whole = F.col("_moves") == 1
+    else:
+        whole = F.lit(not by_location)
+    g2 = F.when(whole, F.lit(0).cast("bigint")).otherwise(guard_loc)
     return ev.select(F.col("product_id").alias("g1"), g2.alias("g2"),
                      F.col("seq").alias("ord1"), F.col("line").alias("ord2"),
                      F.col("operation_id").alias("op"), "line", "kind",
-                     F.col("product_id").alias("product"), "src", "dst", "q", "src0", "dst0")
+                     F.col("product_id").alias("product"), "src", "dst", "q", "src0", "dst0",
+                     whole.alias("whole"))
 
 
 def settle(events: DataFrame, max_rounds: int = 200,
@@ -202,15 +216,14 @@ def post_validations(requests: DataFrame, ops: DataFrame, lines: DataFrame,
     screened = screen_operations(first, ops, lines)
     if types:
         screened = screened.where(F.col("operation_type").isin(*types))
-    types = types or ("receipt", "delivery", "internal", "adjustment")
-    by_location = "internal" not in types
+    by_location = None if types is None else "internal" not in types
     events = _events(screened, lines, balances, by_location)
-    if set(types) <= {"receipt"}:
+    if types is not None and set(types) <= {"receipt"}:
         settled = events.select("op", "line", F.lit(False).alias("failed"),
                                 F.lit(True).alias("applied"),
                                 F.lit(None).cast("bigint").alias("cutoff"))
     else:
-        settled = settle(events, chunk_rows=chunk_rows if by_location else None)
+        settled = settle(events, chunk_rows=chunk_rows if by_location is not False else None)
     per_op = settled.groupBy("op").agg(
         F.count_if("applied").cast("int").alias("lines_posted"),
         F.max("failed").alias("_failed"))

@@ -37,7 +37,8 @@ class LogResult(NamedTuple):
 
 
 def process_operation_requests(requests: DataFrame, ops: DataFrame, lines: DataFrame,
-                               balances: DataFrame, ledger: DataFrame) -> LogResult:
+                               balances: DataFrame, ledger: DataFrame,
+                               chunk_rows: int = 1 << 20) -> LogResult:
     created = create_operations(ops, lines, requests, stage=True)
     born = created.outcomes.where(F.col("operation_id").isNotNull()).select(
         "operation_id", F.col("seq").alias("_born"))
@@ -87,8 +88,8 @@ def process_operation_requests(requests: DataFrame, ops: DataFrame, lines: DataF
               .otherwise("passes"))
     screened = screened.select("seq", "ts", "user_id", "operation_id", "operation_type",
                                "from_location_id", "to_location_id", screen.alias("outcome"))
-    events = _events(screened, all_lines, balances, by_location=False)
-    settled = settle(events)
+    events = _events(screened, all_lines, balances, by_location=None)
+    settled = settle(events, chunk_rows=chunk_rows)
     per_op = settled.groupBy("op").agg(
         F.count_if("applied").cast("int").alias("lines_posted"),
         F.max("failed").alias("_failed"))

@@ -6,6 +6,7 @@ import pytest
 
 from serial_model import serial_adjustments, serial_request_log, serial_validations
 from stockroom.operators.posting import adjust_stock, post_validations
+from stockroom.operators.request_log import process_operation_requests
 from stockroom.plans import posting_jobs as pj
 from stockroom.sources.tables import Tables
 
@@ -64,3 +65,14 @@ def test_split_posting_chains_equal_serial_replay(spark, data_dir, types, chunk_
                               t.stock_balances, t.stock_ledger, types, chunk_rows=chunk_rows)
     got = {r.seq: (r.operation_id, r.outcome, r.lines_posted) for r in result.outcomes.collect()}
     assert got == serial_validations(root, types)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_split_request_log_equals_serial_replay(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    t = Tables(spark, root)
+    result = process_operation_requests(t.operation_requests, t.operations, t.operation_lines,
+                                        t.stock_balances, t.stock_ledger, chunk_rows=3)
+    got = {r.seq: (r.action, r.operation_id, r.outcome, r.lines_posted)
+           for r in result.outcomes.collect()}
+    assert got == serial_request_log(root)
