@@ -71,16 +71,29 @@ def _with_terms(events: DataFrame) -> DataFrame:
         (F.col("line") <= F.coalesce("cutoff", F.lit(_FAR))).alias("_ok"))
 
 
-def chunked_fold(events: DataFrame, chunk_rows: int = 1 << 20,
-                 max_rounds: int = 100000) -> DataFrame:
-    """The ordered fold of ``events`` (with cut-offs), splitting chains over ``chunk_rows``.
+def hot_groups(events: DataFrame, chunk_rows: int) -> DataFrame | None:
+    """Keys whose chains hold more than ``chunk_rows`` events, or None when there are none.
 
-    Returns the fold's output columns; equal to folding every chain whole.
+    Groups flagged ``whole`` span several locations and are never split.
     """
-    # Groups flagged ``whole`` span several locations and are never split.
     splittable = ~F.col("whole") if "whole" in events.columns else F.lit(True)
     sizes = events.where(splittable).groupBy("g1", "g2").agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > chunk_rows).select("g1", "g2")
+    hot = materialize(sizes.where(F.col("_n") > chunk_rows).select("g1", "g2"), "hot-groups")
+    return hot if hot.limit(1).count() > 0 else None
+
+
+def chunked_fold(events: DataFrame, chunk_rows: int = 1 << 20, hot: DataFrame | None = None,
+                 max_rounds: int = 100000) -> DataFrame:
+    """The ordered fold of ``events`` (with cut-offs), splitting chains over ``chunk_rows``.
+
+    ``hot`` may pass the result of ``hot_groups`` computed once for several
+    folds of the same groups.  Returns the fold's output columns; equal to
+    folding every chain whole.
+    """
+    if hot is None:
+        hot = hot_groups(events, chunk_rows)
+        if hot is None:
+            return run_fold(events)
     plain = run_fold(events.join(hot, ["g1", "g2"], "left_anti"))
 
     earlier = (Window.partitionBy("g1", "g2", "chunk").orderBy("ord1", "ord2")

@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 
 from stockroom.functions.numbers import parse_id, parse_quantity
 from stockroom.functions.text import char_len, trim_ws
-from stockroom.operators.chains import chunked_fold
+from stockroom.operators.chains import chunked_fold, hot_groups
 from stockroom.operators.folds import cents, from_cents, run_fold
 from stockroom.operators.keys import largest_id, number_rows
 from stockroom.operators.ledger import ledger_legs, updated_balances
@@ -184,8 +184,9 @@ def settle(events: DataFrame, max_rounds: int = 200,
     are checkpointed each round.  With ``chunk_rows`` (events that each touch
     one location), long chains are split as in ``stockroom.operators.chains``.
     """
-    fold = (lambda e: chunked_fold(e, chunk_rows)) if chunk_rows else run_fold
     events = materialize(events)
+    hot = hot_groups(events, chunk_rows) if chunk_rows else None
+    fold = (lambda e: chunked_fold(e, chunk_rows, hot)) if hot is not None else run_fold
     spark = events.sparkSession
     cut = spark.createDataFrame([], "op long, cutoff long")
     result = materialize(fold(events.join(cut, "op", "left")))
