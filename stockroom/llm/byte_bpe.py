@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 
-from stockroom.llm.text_arrays import hash_pieces
+from stockroom.llm.text_arrays import gather, hash_pieces
 
 OTHER, LETTER, NUMBER, WHITE = range(4)
 _NEVER = np.iinfo(np.int32).max
@@ -90,12 +90,6 @@ def cut_pieces(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return starts if places is None else places[starts]
 
 
-def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The runs ``values[start:start + length]``, one after another."""
-    before = np.cumsum(lengths) - lengths
-    return values[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
-
-
 class ByteBpe:
     """Vocabulary and merges of one tokenizer file.
 

@@ -10,12 +10,14 @@ losing a link:
 * prefix: a set posts only its rarest shared pairs, as many as are needed for two
   sets with ``MATCHES`` common pairs to meet.  Sets with fewer shared pairs can
   have no partner and drop out at once, and so do almost all clean texts.
-* skip: a posting list is first linked through its smallest and largest id.  A
-  list whose members are then connected holds nothing more to find and is
-  skipped.  Only in the others are the members of different components compared,
-  in blocks of bounded size.
-
-Candidates are confirmed on the full shingle sets.
+* skip: sets that meet in some list, directly or through others, form one
+  neighbourhood, in which each is compared once instead of once per list.  Sets
+  already connected by confirmed links are skipped, so a group of n copies takes
+  about n comparisons.
+
+A neighbourhood too large for one task is dealt into blocks, and every pair of
+blocks is compared in a task of bounded size.  Pairs with ``MATCHES`` equal
+coordinates are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,12 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.links import components
-from stockroom.llm.text_arrays import LOWER, flat_text, mix, spaced_words, text_slices, word_runs
+from stockroom.llm.text_arrays import LOWER, flat_text, gather, mix, spaced_words, text_slices, word_runs
 from stockroom.session import materialize
 
 COORDINATES = 64
 MATCHES = 38
-BLOCK = 2048
+BLOCK_ROWS = 2_048
+BLOCK_SHINGLES = 2_000_000
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -82,50 +85,66 @@ def _full_sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                                         np.dtype(np.int64))], names=["id", "shingles"])
 
 
-def _compare(ids: np.ndarray, owners: np.ndarray, sides: np.ndarray,
-             coords: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for place in range(len(ids) - 1):
-        apart = owners[place + 1:] != owners[place]
-        if sides[place]:
-            apart &= sides[place + 1:] != sides[place]
-        other = np.flatnonzero(apart) + place + 1
-        if len(other):
-            other = other[(coords[other] == coords[place]).sum(axis=1) >= MATCHES]
-            yield np.full(len(other), ids[place]), ids[other]
-
-
-def _block_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different components with enough equal coordinates, per run of rows with one ``pair``."""
-    rest: list[np.ndarray] | None = None
+def linked_rows(sides: np.ndarray, coords: np.ndarray, shingles: np.ndarray, bounds: np.ndarray,
+                percent: int) -> Iterator[tuple[int, int]]:
+    """Links that connect all similar rows of one group; row i has ``shingles[bounds[i]:bounds[i + 1]]``.
 
-    def found(columns: list[np.ndarray], edges: np.ndarray) -> pa.RecordBatch:
-        hits = [hit for first, last in zip(edges[:-1], edges[1:]) if last - first > 1
-                for hit in _compare(*(column[first:last] for column in columns[1:]))]
-        left, right = zip(*hits) if hits else ((), ())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([np.empty(0, np.int64), *side])) for side in (left, right)], names=["a", "b"])
+    Rows of one side other than 0 are compared elsewhere.
+    """
+    count = len(sides)
+    labels = np.arange(count)
+    sizes = np.diff(bounds)
+    found = None
+    for row in range(count - 1):
+        apart = labels[row + 1:] != labels[row]
+        if sides[row]:
+            apart &= sides[row + 1:] != sides[row]
+        other = np.flatnonzero(apart) + row + 1
+        other = other[(coords[other] == coords[row]).sum(axis=1) >= MATCHES]
+        if not len(other):
+            continue
+        if found is None:
+            # Rows by shingle, to count what a row has in common with every other at once.
+            _, found, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+            rows = np.repeat(np.arange(count), sizes)[np.argsort(found, kind="stable")]
+            begins = np.cumsum(holders) - holders
+        own = found[bounds[row]:bounds[row + 1]]
+        common = np.bincount(gather(rows, begins[own], holders[own]), minlength=count)[other]
+        similar = other[100 * common >= percent * (sizes[row] + sizes[other] - common)]
+        for label, first in zip(*np.unique(labels[similar], return_index=True)):
+            yield row, similar[first]
+            labels[labels == label] = labels[row]
+
+
+def _links(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) within each run of rows that have the same ``task``."""
+    rest: list[pa.RecordBatch] = []
+
+    def within(table: pa.Table) -> pa.RecordBatch:
+        rows = table.combine_chunks().to_batches()[0]
+        ids = rows["id"].to_numpy()
+        shingles, bounds = rows["shingles"], rows["shingles"].offsets.to_numpy()
+        pairs = list(linked_rows(rows["side"].to_numpy(), rows["coords"].flatten().to_numpy().reshape(-1, COORDINATES),
+                                 shingles.flatten().to_numpy(), bounds - bounds[0], percent))
+        left, right = zip(*pairs) if pairs else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(ids[list(left)]), pa.array(ids[list(right)])], names=["a", "b"])
 
     for batch in batches:
-        columns = [batch[name].to_numpy(zero_copy_only=False) for name in ("pair", "id", "component_id", "side")]
-        columns.append(batch["coords"].flatten().to_numpy().reshape(-1, COORDINATES))
-        if rest is not None:
-            columns = [np.concatenate(both) for both in zip(rest, columns)]
-        pair = columns[0]
-        edges = np.concatenate([[0], np.flatnonzero(pair[1:] != pair[:-1]) + 1]) if len(pair) else np.zeros(1, int)
-        yield found(columns, edges)
-        rest = [column[edges[-1]:] for column in columns]
-    if rest is not None:
-        yield found(rest, np.array([0, len(rest[0])]))
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("_of_a"))
-    other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("_of_b"))
-    common = F.size(F.array_intersect("_of_a", "_of_b"))
-    sizes = F.size("_of_a") + F.size("_of_b")
-    return (pairs.join(one, "a").join(other, "b").withColumn("_common", common)
-            .where(100 * F.col("_common") >= percent * (sizes - F.col("_common"))).select("a", "b"))
+        task = batch["task"].to_numpy()
+        if not len(task):
+            continue
+        cuts = [0, *(np.flatnonzero(task[1:] != task[:-1]) + 1), len(task)]
+        if rest and rest[0]["task"][0].as_py() != task[0]:
+            yield within(pa.Table.from_batches(rest))
+            rest = []
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            rest.append(batch.slice(first, last - first))
+            if last < len(task):
+                if len(rest) > 1 or last - first > 1:
+                    yield within(pa.Table.from_batches(rest))
+                rest = []
+    if rest:
+        yield within(pa.Table.from_batches(rest))
 
 
 def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -147,29 +166,33 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     single = materialize(filled.join(classes, (filled["doc_id"] == classes["id"])).select("id", "coords"), "classes")
 
     postings = single.select("id", F.posexplode("coords").alias("place", "value"))
-    lists = (postings.groupBy("place", "value")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"), F.max("id").alias("last")).where("n > 1"))
-    entry = F.struct("n", "place", "value", "first", "last")
-    prefixes = materialize(
-        postings.join(lists, ["place", "value"]).groupBy("id").agg(F.array_sort(F.collect_list(entry)).alias("shared"))
+    lists = (postings.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+             .where("n > 1"))
+    # A set posts its rarest shared pairs; the sets of one list are tied to the first of them.
+    shared = F.array_sort(F.collect_list(F.struct("n", "place", "value", "first")))
+    ties = materialize(
+        postings.join(lists, ["place", "value"]).groupBy("id").agg(shared.alias("shared"))
         .where(F.size("shared") >= MATCHES)
-        .select("id", F.inline(F.slice("shared", F.lit(1), F.size("shared") - (MATCHES - 1)))), "prefixes")
-    wanted = prefixes.select("id").distinct()
-    coords = materialize(single.join(wanted, "id"), "coords")
-    sets = materialize(texts.join(wanted, texts["doc_id"] == wanted["id"], "left_semi").mapInArrow(
-        lambda batches: _full_sets(batches, shingle_words), "id bigint, shingles array<bigint>"), "shingles")
-
-    ends = prefixes.select("id", F.explode(F.array("first", "last")).alias("end")).where("id <> end")
-    pairs = ends.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
-    equal = F.size(F.filter(F.zip_with("_of_a", "_of_b", lambda x, y: x == y), lambda same: same))
-    pairs = (pairs.join(coords.select(F.col("id").alias("a"), F.col("coords").alias("_of_a")), "a")
-             .join(coords.select(F.col("id").alias("b"), F.col("coords").alias("_of_b")), "b")
-             .where(equal >= MATCHES).select("a", "b"))
-    links = materialize(_confirmed(pairs, sets, percent), "near-links")
-
-    found = materialize(components(links), "components")
-    links = links.union(_confirmed(_open_pairs(prefixes, coords, found), sets, percent))
-    found = components(links)
+        .select("id", F.explode(F.array_distinct(F.transform(
+            F.slice("shared", F.lit(1), F.size("shared") - (MATCHES - 1)), lambda entry: entry["first"]))).alias("first")),
+        "ties")
+    near = materialize(components(ties.select(F.col("id").alias("a"), F.col("first").alias("b"))), "neighbourhoods")
+    near = near.withColumnRenamed("component_id", "near_id")
+    sets = materialize(
+        texts.join(near.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
+            lambda batches: _full_sets(batches, shingle_words), "id bigint, shingles array<bigint>")
+        .join(near, "id"), "shingles")
+
+    rows = sets.groupBy("near_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("shingles")).alias("held"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("held") / BLOCK_SHINGLES)).cast("int")
+    block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    dealt = (sets.join(rows.select("near_id", blocks.alias("blocks")), "near_id").join(single, "id")
+             .withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select(F.xxhash64("near_id", F.least("block", "other"), F.greatest("block", "other")).alias("task"), "id",
+                     F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1)
+                     .otherwise(2).alias("side"), "coords", "shingles"))
+    found = components(dealt.repartition("task").sortWithinPartitions("task").mapInArrow(
+        lambda batches: _links(batches, percent), "a bigint, b bigint"))
     members = classes.join(found, "id", "left").select(
         "set_key", F.coalesce("component_id", "id").alias("component_id"))
     return (signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
@@ -178,26 +201,6 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _open_pairs(prefixes: DataFrame, coords: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs still to confirm: members of one posting list that lie in different components."""
-    owned = prefixes.select("id", "place", "value").join(found, "id", "left") \
-        .withColumn("component_id", F.coalesce("component_id", "id"))
-    unfinished = (owned.groupBy("place", "value")
-                  .agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("least"),
-                       F.max("component_id").alias("most")).where("least < most").drop("least", "most"))
-    # A long list is dealt into blocks; each pair of blocks is one bounded group.
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = (owned.join(unfinished, ["place", "value"])
-             .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("id", "component_id", F.when(F.col("block") == F.col("other"), 0)
-                     .when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side"),
-                     F.xxhash64("place", "value", F.least("block", "other"), F.greatest("block", "other")).alias("pair")))
-    return (dealt.join(coords, "id").select("pair", "id", "component_id", "side", "coords")
-            .repartition("pair").sortWithinPartitions("pair")
-            .mapInArrow(_block_pairs, "a bigint, b bigint").distinct())
-
-
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that stay, one of each group of near copies, with all their columns."""
     kept = group_near_copies(docs, shingle_words, percent).where("kept").select(F.col("doc_id").alias("_kept_id"))
