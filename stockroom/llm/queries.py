@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockroom.llm.bpe_lexicon import encoded_digests
 from stockroom.llm.exact_dedup import group_copies
 from stockroom.llm.near_dedup import group_near_copies
+from stockroom.llm.ngram_scores import score_documents
 from stockroom.llm.packing import packed_pieces
+from stockroom.llm.quality_rules import judge
 from stockroom.llm.secret_scans import secrets_by_document
+from stockroom.llm.token_rollups import load_totals
 from stockroom.llm.toxicity import score_labelled
 
 
@@ -38,3 +42,23 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near copies by shingles of four words."""
     return group_near_copies(_documents(spark, sf_dir), shingle_words=4)
+
+
+def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stupid-backoff score of every document under the corpus's own bigram counts."""
+    return score_documents(_documents(spark, sf_dir))
+
+
+def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version."""
+    return load_totals(_documents(spark, sf_dir))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return judge(_documents(spark, sf_dir))
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, as digests."""
+    return encoded_digests(_documents(spark, sf_dir))
