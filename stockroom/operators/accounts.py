@@ -54,7 +54,7 @@ def normalized_accounts(users: DataFrame) -> DataFrame:
         F.when(valid, None).otherwise(F.lit("invalid")).alias("outcome"))
 
 
-def import_accounts(users: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def import_accounts(users: DataFrame) -> DataFrame:
     """Import accounts in id order, rejecting duplicates of earlier *accepted* rows.
 
     A rejected row reserves neither key, so acceptance is decided in rounds:
@@ -64,61 +64,54 @@ def import_accounts(users: DataFrame, max_rounds: int = 1000) -> DataFrame:
     the earliest undecided row; state is checkpointed between rounds.
     """
     state = materialize(normalized_accounts(users))
-    for _ in range(max_rounds):
+    while True:
         accepted = state.where(F.col("outcome") == "accepted")
         open_rows = state.where(F.col("outcome").isNull())
         if open_rows.limit(1).count() == 0:
             return state
         acc_login = accepted.groupBy("login_id").agg(F.min("id").alias("_al"))
         acc_email = accepted.groupBy("email").agg(F.min("id").alias("_ae"))
+        open_login = open_rows.groupBy("login_id").agg(F.min("id").alias("_ol"))
+        # A taken email is the reason only once no earlier row can still take the login id.
         judged = (open_rows.join(acc_login, "login_id", "left").join(acc_email, "email", "left")
+                  .join(open_login, "login_id", "left")
+                  .withColumn("_taken", F.coalesce(F.col("_ae") < F.col("id"), F.lit(False)))
                   .withColumn("outcome",
                               F.when(F.col("_al") < F.col("id"), "duplicate_login")
-                              .when(F.col("_ae") < F.col("id"), "duplicate_email"))
-                  .drop("_al", "_ae"))
+                              .when(F.col("_taken") & (F.coalesce("_ol", "id") == F.col("id")), "duplicate_email"))
+                  .drop("_al", "_ae", "_ol"))
         still = judged.where(F.col("outcome").isNull())
         first_login = still.groupBy("login_id").agg(F.min("id").alias("_fl"))
         first_email = still.groupBy("email").agg(F.min("id").alias("_fe"))
         decided = (judged.join(first_login, "login_id", "left").join(first_email, "email", "left")
                    .withColumn("outcome", F.coalesce(
                        "outcome",
-                       F.when((F.col("_fl") == F.col("id")) & (F.col("_fe") == F.col("id")),
+                       F.when((F.col("_fl") == F.col("id")) & (F.col("_fe") == F.col("id")) & ~F.col("_taken"),
                               F.lit("accepted"))))
                    .drop("_fl", "_fe"))
         done = state.where(F.col("outcome").isNotNull())
         state = materialize(done.unionByName(decided.select(*done.columns)))
-    raise RuntimeError(f"account import did not settle within {max_rounds} rounds")
 
 
 def match_reset_attempts(users: DataFrame, tokens: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Match reset attempts to the newest unused, unexpired token of the same user and code.
-
-    ``tokens``: id, user_id, otp_code, expires_at, used, created_at.
-    ``attempts``: attempt_id, email, otp, ts.  The email resolves like a
-    sign-in identifier (trimmed, lower-cased; lowest user id wins).  Only
-    tokens created at or before the attempt count.  Without a match the
-    reason is 'unknown_user', 'no_token' (no token with that code yet),
-    'expired' (an unused one exists but has expired) or 'used'.
+    """One row per attempt: seq, outcome, user_id, token_id.
+
+    Emails and codes are taken as typed, but for the email's case.  A malformed one
+    gives 'invalid_payload', an unknown account 'account_not_found' (the lowest id
+    counts where several share an email), and an account without an unused token of
+    that code that is valid at ``ts`` 'invalid_or_expired'.  Otherwise the newest
+    such token is 'matched'.
     """
+    valid = F.coalesce(F.col("email").rlike(r"^[^\s@]+@[^\s@.]+(\.[^\s@.]+)+$") & (F.char_length("otp") == 6),
+                       F.lit(False))
     accounts = users.groupBy(F.col("email").alias("_email")).agg(F.min("id").alias("user_id"))
-    keyed = attempts.select("attempt_id", "ts", F.col("otp").alias("otp_code"),
-                            F.lower(trim_ws(F.col("email"))).alias("_email"))
-    resolved = keyed.join(accounts, "_email", "left")
-    cand = resolved.join(
-        tokens.select(F.col("id").alias("token_id"), "user_id", "otp_code", "expires_at",
-                      "used", F.col("created_at").alias("token_created_at")),
-        ["user_id", "otp_code"], "left")
-    known = F.col("token_created_at") <= F.col("ts")
-    usable = known & ~F.col("used") & (F.col("expires_at") > F.col("ts"))
-    per_attempt = cand.groupBy("attempt_id", "user_id").agg(
-        F.max_by("token_id", F.when(usable, F.struct("token_created_at", "token_id")))
-        .alias("token_id"),
-        F.count(F.when(known, F.col("token_id"))).alias("_candidates"),
-        F.max(known & ~F.col("used")).alias("_any_unused"))
-    reason = (F.when(F.col("user_id").isNull(), "unknown_user")
-              .when(F.col("token_id").isNotNull(), "matched")
-              .when(F.col("_candidates") == 0, "no_token")
-              .when(F.col("_any_unused"), "expired")
-              .otherwise("used"))
-    return (attempts.select("attempt_id").join(per_attempt, "attempt_id", "left")
-            .select("attempt_id", "user_id", "token_id", reason.alias("outcome")))
+    tried = attempts.select("seq", "ts", "otp", valid.alias("_valid"), F.when(valid, F.lower("email")).alias("_email")) \
+        .join(accounts, "_email", "left")
+    usable = tokens.where(~F.col("used")).select("user_id", F.col("otp_code").alias("otp"), F.col("id").alias("_token"),
+                                                 F.col("created_at").alias("_from"), F.col("expires_at").alias("_until"))
+    newest = (tried.join(usable, ["user_id", "otp"])
+              .where((F.col("_from") <= F.col("ts")) & (F.col("ts") < F.col("_until")))
+              .groupBy("seq").agg(F.max_by("_token", F.struct("_from", -F.col("_token"))).alias("token_id")))
+    outcome = (F.when(~F.col("_valid"), "invalid_payload").when(F.col("user_id").isNull(), "account_not_found")
+               .when(F.col("token_id").isNull(), "invalid_or_expired").otherwise("matched"))
+    return tried.join(newest, "seq", "left").select("seq", outcome.alias("outcome"), "user_id", "token_id")

@@ -2,9 +2,11 @@
 
 Consecutive numbering over an ordered table is done the distributed way:
 range-partition and sort by the order, number rows inside each partition,
-then add the running count of all earlier partitions.  The offsets table has
-one row per partition, so broadcasting it is bounded; no step moves the data
-into a single partition.
+then add the running count of all earlier partitions.  The sorted rows are
+written once, because a second sort may draw other partition limits and then
+counts and positions would not fit each other.  The offsets table has one row
+per partition, so broadcasting it is bounded; no step moves the data into a
+single partition.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stockroom.session import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -25,8 +29,7 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
     ``offset`` may be a constant or a scalar column (for example a scalar
     subquery such as ``largest_id``).
     """
-    tagged = (df.orderBy(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
+    tagged = (materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "numbered")
               .withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -71,15 +71,13 @@ def balance_drift(balances: DataFrame, ledger: DataFrame) -> DataFrame:
 def latest_entries(ledger: DataFrame, n: int = 500) -> DataFrame:
     """The n newest distinct entries (created_at desc, id asc) with their position.
 
-    ``dense_rank`` gives copies of an entry the same rank, so the per-partition
-    window group limit can cut each partition to its n best keys before the
-    single ranking step: only a bounded set of rows is ever gathered.
+    The newest keys are found first, so that each partition hands over n keys at
+    most for any n; only these are numbered, and their rows are read by a join.
     """
-    w = Window.orderBy(F.desc("created_at"), F.col("id"))
-    ranked = ledger.withColumn("position", F.dense_rank().over(w))
-    return (ranked.where(F.col("position") <= n)
-            .dropDuplicates(["id"])
-            .withColumn("position", F.col("position").cast("int")))
+    order = [F.desc("created_at"), F.asc("id")]
+    newest = ledger.select("created_at", "id").distinct().orderBy(*order).limit(n)
+    newest = newest.select("id", F.row_number().over(Window.orderBy(*order)).alias("position"))
+    return ledger.join(newest, "id").dropDuplicates(["id"]).select(*ledger.columns, "position")
 
 
 def enrich_entries(entries: DataFrame, products: DataFrame, categories: DataFrame,

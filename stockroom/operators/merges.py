@@ -297,11 +297,11 @@ class OperationLoad(NamedTuple):
 
 
 def _headers_and_lines(accepted: DataFrame, ops: DataFrame, lines: DataFrame,
-                       default_status: bool) -> tuple[DataFrame, DataFrame]:
+                       keep_codes: bool) -> tuple[DataFrame, DataFrame]:
     status = F.coalesce("status", F.lit("draft"))
     headers = accepted.select(
         F.col("operation_id").alias("id"), "operation_type", status.alias("status"),
-        empty_to_null(F.col("reference_code")).alias("reference_code"),
+        (F.col("reference_code") if keep_codes else empty_to_null(F.col("reference_code"))).alias("reference_code"),
         empty_to_null(F.col("supplier_name")).alias("supplier_name"),
         empty_to_null(F.col("customer_name")).alias("customer_name"),
         parse_id(F.col("from_location_id")).alias("from_location_id"),
@@ -338,14 +338,15 @@ def create_operations(ops: DataFrame, lines: DataFrame, requests: DataFrame,
         .alias("outcome"),
         "operation_id",
         F.coalesce(F.size("lines"), F.lit(0)).cast("int").alias("line_count"))
-    headers, new_lines = _headers_and_lines(created, ops, lines, default_status=True)
+    headers, new_lines = _headers_and_lines(created, ops, lines, keep_codes=False)
     return OperationLoad(outcomes, headers, new_lines)
 
 
 def import_operations(ops: DataFrame, lines: DataFrame, requests: DataFrame) -> OperationLoad:
     """Idempotent load: skip a document and its lines when its reference code exists.
 
-    NULL codes match each other, so the comparison is null-safe throughout.
+    NULL codes match each other, so the comparison is null-safe throughout, and
+    codes are stored as given: a second import finds all of the first.
     """
     docs = requests.where(F.col("action") == "create").drop("operation_id")
     stored = ops.select("reference_code").distinct()
@@ -361,7 +362,7 @@ def import_operations(ops: DataFrame, lines: DataFrame, requests: DataFrame) ->
         "operation_id",
         F.when(F.col("operation_id").isNotNull(), F.coalesce(F.size("lines"), F.lit(0)))
         .otherwise(0).cast("int").alias("line_count"))
-    headers, new_lines = _headers_and_lines(imported, ops, lines, default_status=False)
+    headers, new_lines = _headers_and_lines(imported, ops, lines, keep_codes=True)
     return OperationLoad(outcomes, headers, new_lines)
 
 

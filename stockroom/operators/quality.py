@@ -70,12 +70,13 @@ MAX_LENGTHS = {
 
 
 def _row_fingerprints(df: DataFrame) -> tuple[Column, Column]:
-    cols = [F.col(c) for c in df.columns]
+    # Hashes skip NULLs, so each column's NULL flag is hashed as well.
+    cols = [value for c in df.columns for value in (F.col(c), F.col(c).isNull())]
     return F.xxhash64(*cols), F.hash(*cols)
 
 
-def key_violations(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """Key values held by two or more distinct rows of one table.
+def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The key columns and ``row_count`` of keys held by two or more distinct rows.
 
     Each key group is summarised by the range of two row hashes, so the
     shuffle carries a few numbers per row instead of whole rows; only groups
@@ -89,10 +90,14 @@ def key_violations(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
         F.max(h2).alias("b2"))
     candidates = groups.where((F.col("a1") != F.col("b1")) | (F.col("a2") != F.col("b2"))) \
         .select(*keys)
-    exact = (rows.join(candidates, keys, "left_semi").distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
-             .where(F.col("row_count") >= 2))
-    return exact.select(
+    return (rows.join(candidates, keys, "left_semi").distinct()
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+            .where(F.col("row_count") >= 2))
+
+
+def key_violations(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    """Repeated keys of one table as report rows."""
+    return repeated_keys(df, keys).select(
         F.lit(table).alias("table"), F.lit(",".join(keys)).alias("key_columns"),
         F.concat_ws("|", *(F.col(k).cast("string") for k in keys)).alias("key_value"),
         F.col("row_count").cast("bigint"))
@@ -205,13 +210,11 @@ def tag_violations(table: str, df: DataFrame, tables: dict[str, DataFrame] | Non
                                     F.lit(f"orphan_{column}"))))
     key_sets = UNIQUE_KEYS.get(table, []) + ([["id"]] if table in ID_TABLES else [])
     for j, keys in enumerate(key_sets):
-        dup = (key_violations(df, table, keys)
-               .select(F.lit(True).alias(f"_d{j}"),
-                       *(F.split("key_value", r"\|").getItem(n).alias(f"_k{j}_{k}")
-                         for n, k in enumerate(keys))))
+        dup = repeated_keys(df, keys).select(F.lit(True).alias(f"_d{j}"),
+                                             *(F.col(k).alias(f"_k{j}_{k}") for k in keys))
         cond = None
         for k in keys:
-            c = tagged[k].cast("string") == dup[f"_k{j}_{k}"]
+            c = tagged[k] == dup[f"_k{j}_{k}"]
             cond = c if cond is None else cond & c
         tagged = tagged.join(dup, cond, "left")
         parts.append(F.array(F.when(F.col(f"_d{j}"), F.lit("duplicate_" + "_".join(keys)))))

@@ -38,7 +38,13 @@ class LogResult(NamedTuple):
 
 def process_operation_requests(requests: DataFrame, ops: DataFrame, lines: DataFrame,
                                balances: DataFrame, ledger: DataFrame,
-                               chunk_rows: int = 1 << 20) -> LogResult:
+                               chunk_rows: int = 1 << 20,
+                               tried_before: DataFrame | None = None) -> LogResult:
+    """Serve ``requests`` in arrival order.
+
+    ``tried_before`` lists the ``operation_id`` of validations served by earlier
+    runs; further validations of these operations are repeats.
+    """
     created = create_operations(ops, lines, requests, stage=True)
     born = created.outcomes.where(F.col("operation_id").isNotNull()).select(
         "operation_id", F.col("seq").alias("_born"))
@@ -71,6 +77,8 @@ def process_operation_requests(requests: DataFrame, ops: DataFrame, lines: DataF
               .agg(F.min("seq").alias("_first")))
     tried = validations.join(firsts, "operation_id", "left").where(
         F.col("_first").isNull() | (F.col("_first") == F.col("seq"))).drop("_first")
+    if tried_before is not None:
+        tried = tried.join(tried_before, "operation_id", "left_anti")
     as_of = (tried.select("seq", "operation_id").join(applied, "operation_id")
              .where(F.col("_sseq") < F.col("seq")).groupBy("seq")
              .agg(F.max_by("_sstatus", "_sseq").alias("_status_now")))

@@ -85,3 +85,26 @@ walk(k, id, outcome, logins, emails) AS (
 SELECT n.id, w.outcome, n.login_id, n.email, n.role
 FROM walk w JOIN n ON n.id = w.id
 """
+
+
+def match_reset_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Every password-reset attempt with the token it matched, or why none did."""
+    return accounts.match_reset_attempts(*(spark.read.parquet(f"{root}/{name}.parquet")
+                                           for name in ("users", "password_reset_otps", "reset_attempts")))
+
+
+MATCH_RESET_ATTEMPTS_SQL = r"""
+WITH a AS (
+  SELECT r.seq, r.ts, r.otp,
+    coalesce(regexp_full_match(r.email, '[^\s@]+@[^\s@.]+(\.[^\s@.]+)+') AND length(r.otp) = 6, false) AS valid,
+    lower(r.email) AS email FROM reset_attempts r
+), u AS (SELECT a.*, CASE WHEN valid THEN (SELECT min(id) FROM users WHERE users.email = a.email) END AS user_id FROM a),
+m AS (
+  SELECT u.seq, p.id FROM u JOIN password_reset_otps p
+    ON p.user_id = u.user_id AND p.otp_code = u.otp AND NOT p.used AND p.created_at <= u.ts AND u.ts < p.expires_at
+  QUALIFY row_number() OVER (PARTITION BY u.seq ORDER BY p.created_at DESC, p.id) = 1
+)
+SELECT u.seq, CASE WHEN NOT valid THEN 'invalid_payload' WHEN user_id IS NULL THEN 'account_not_found'
+  WHEN m.id IS NULL THEN 'invalid_or_expired' ELSE 'matched' END AS outcome, user_id, m.id AS token_id
+FROM u LEFT JOIN m ON m.seq = u.seq
+"""

@@ -3,8 +3,8 @@
 Every job that changes inventory state applies one request log to the newest
 committed snapshot version and commits the next version with the new
 tables, the appended ledger part and its per-request report (rejected
-requests keep their reason).  Each log's progress is recorded in the commit,
-so a rerun after a stop applies only requests that no committed version has
+requests keep their reason).  Each job's own progress is recorded in the commit:
+jobs that serve different requests of one log do not hold each other back, and a rerun after a stop applies only requests that no committed version has
 applied: nothing twice, nothing lost.
 """
 
@@ -18,6 +18,7 @@ from stockroom.operators import merges, posting, quality
 from stockroom.operators.fields import validate_records
 from stockroom.operators.keys import largest_id, number_rows
 from stockroom.operators.operations import nest_operation_lines
+from stockroom.plans.versioned_jobs import tried_operations
 from stockroom.sources.documents import export_json
 from stockroom.sources.snapshots import SnapshotStore
 from stockroom.sources.tables import Tables, scan_table
@@ -33,15 +34,15 @@ def _open(spark: SparkSession, root: str, base: str) -> tuple[SnapshotStore, int
     return store, version, store.tables(version)
 
 
-def _pending(spark: SparkSession, root: str, store: SnapshotStore, log: str):
+def _pending(spark: SparkSession, root: str, store: SnapshotStore, log: str, job: str):
     requests = scan_table(spark, root, log)
-    done = store.applied(log)
+    done = store.applied(job)
     todo = requests.where(F.col("seq") > done)
     last = todo.agg(F.max("seq")).first()[0]
     return todo, last
 
 
-def _commit(store: SnapshotStore, version: int, log: str, last_seq: int,
+def _commit(store: SnapshotStore, version: int, job: str, last_seq: int,
             replace: dict[str, DataFrame] | None = None,
             append: dict[str, DataFrame] | None = None,
             reports: dict[str, DataFrame] | None = None) -> int:
@@ -53,19 +54,20 @@ def _commit(store: SnapshotStore, version: int, log: str, last_seq: int,
         paths[name] = paths.get(name, []) + [store.write_table(new, name, df)]
     for name, df in (reports or {}).items():
         paths[f"report_{name}"] = [store.write_table(new, f"report_{name}", df)]
-    store.commit(new, last_seq, paths, log)
+    store.commit(new, last_seq, paths, job)
     return new
 
 
 def run_adjustments(spark: SparkSession, root: str, base: str) -> int | None:
     """Apply new manual adjustment requests: ledger rows, balances, outcomes."""
+    job = "adjustments"
     store, version, t = _open(spark, root, base)
-    todo, last = _pending(spark, root, store, "adjustment_requests")
+    todo, last = _pending(spark, root, store, "adjustment_requests", job)
     if last is None:
         return None
     result = posting.adjust_stock(todo, t.products, t.locations, t.stock_balances,
                                   t.stock_ledger)
-    return _commit(store, version, "adjustment_requests", last,
+    return _commit(store, version, job, last,
                    replace={"stock_balances": result.balances},
                    append={"stock_ledger": result.ledger},
                    reports={"adjustments": result.outcomes})
@@ -74,13 +76,17 @@ def run_adjustments(spark: SparkSession, root: str, base: str) -> int | None:
 def run_validations(spark: SparkSession, root: str, base: str,
                     types: tuple[str, ...] | None = None) -> int | None:
     """Post new validation requests: ledger rows, balances, statuses, outcomes."""
+    job = "validations " + ",".join(sorted(types or ()))
     store, version, t = _open(spark, root, base)
-    todo, last = _pending(spark, root, store, "operation_requests")
+    todo, last = _pending(spark, root, store, "operation_requests", job)
     if last is None:
         return None
+    # Only the first validation of an operation is tried, also over several runs.
+    served = scan_table(spark, root, "operation_requests").where(F.col("seq") <= store.applied(job))
+    todo = todo.join(tried_operations(served), "operation_id", "left_anti")
     result = posting.post_validations(todo, t.operations, t.operation_lines,
                                       t.stock_balances, t.stock_ledger, types)
-    return _commit(store, version, "operation_requests", last,
+    return _commit(store, version, job, last,
                    replace={"stock_balances": result.balances, "operations": result.operations},
                    append={"stock_ledger": result.ledger},
                    reports={"validations": result.outcomes})
@@ -88,12 +94,13 @@ def run_validations(spark: SparkSession, root: str, base: str,
 
 def run_status_changes(spark: SparkSession, root: str, base: str) -> int | None:
     """Apply new status change requests to the operations table."""
+    job = "status changes"
     store, version, t = _open(spark, root, base)
-    todo, last = _pending(spark, root, store, "operation_requests")
+    todo, last = _pending(spark, root, store, "operation_requests", job)
     if last is None:
         return None
     result = merges.set_operation_status(t.operations, todo)
-    return _commit(store, version, "operation_requests", last,
+    return _commit(store, version, job, last,
                    replace={"operations": result.operations},
                    reports={"status_changes": result.outcomes})
 
@@ -101,21 +108,23 @@ def run_status_changes(spark: SparkSession, root: str, base: str) -> int | None:
 def run_operation_creates(spark: SparkSession, root: str, base: str,
                           import_mode: bool = False) -> int | None:
     """Append headers and lines of new create requests (import skips known codes)."""
+    job = "imports" if import_mode else "creates"
     store, version, t = _open(spark, root, base)
-    todo, last = _pending(spark, root, store, "operation_requests")
+    todo, last = _pending(spark, root, store, "operation_requests", job)
     if last is None:
         return None
     load = merges.import_operations if import_mode else merges.create_operations
     result = load(t.operations, t.operation_lines, todo)
-    return _commit(store, version, "operation_requests", last,
+    return _commit(store, version, job, last,
                    append={"operations": result.headers, "operation_lines": result.lines},
                    reports={"imports" if import_mode else "creates": result.outcomes})
 
 
 def run_catalog_load(spark: SparkSession, root: str, base: str) -> int | None:
     """Apply new catalogue requests of every entity as one version."""
+    job = "catalogue"
     store, version, t = _open(spark, root, base)
-    todo, last = _pending(spark, root, store, "catalog_requests")
+    todo, last = _pending(spark, root, store, "catalog_requests", job)
     if last is None:
         return None
     cats = merges.ensure_categories(t.categories, todo)
@@ -138,7 +147,7 @@ def run_catalog_load(spark: SparkSession, root: str, base: str) -> int | None:
                 .unionByName(locs.outcomes.select("seq", "outcome"))
                 .unionByName(created.outcomes.select("seq", "outcome"))
                 .unionByName(updated.outcomes.select("seq", "outcome")))
-    return _commit(store, version, "catalog_requests", last,
+    return _commit(store, version, job, last,
                    replace={"categories": cats.table, "warehouses": whs.table,
                             "locations": locs.table, "products": products,
                             "stock_balances": balances},

@@ -3,9 +3,9 @@
 The request log job applies every request not yet applied (by ``seq``) to
 the newest committed version and commits the next one; a rerun after a stop
 resumes from the newest complete version and never applies a request twice.
-The validation stream does the same per micro-batch: batch n reads version n
-and writes version n + 1, so a replayed batch rewrites exactly its own
-version.
+The validation stream does the same per micro-batch: each reads the newest
+version and commits the next together with its batch number, so a replayed
+batch that was committed is left out.
 """
 
 from __future__ import annotations
@@ -22,6 +22,11 @@ from stockroom.sources.streams import read_batches, read_stream
 STATE_TABLES = ["operations", "operation_lines", "stock_ledger", "stock_balances"]
 
 
+def tried_operations(served: DataFrame) -> DataFrame:
+    """Operations that the served part of a request log has tried to validate."""
+    return served.where(F.col("action") == "validate").select("operation_id").distinct()
+
+
 def run_request_log(spark: SparkSession, root: str, base: str) -> int | None:
     """Apply the not-yet-applied part of ``root``'s operations request log.
 
@@ -30,14 +35,16 @@ def run_request_log(spark: SparkSession, root: str, base: str) -> int | None:
     store = SnapshotStore(spark, base)
     store.start_from(root, STATE_TABLES)
     version, _ = store.latest()
-    requests = spark.read.parquet(f"{root}/operation_requests.parquet") \
-        .where(F.col("seq") > store.applied("operation_requests"))
+    log = spark.read.parquet(f"{root}/operation_requests.parquet")
+    served = F.col("seq") <= store.applied("operation_requests")
+    requests = log.where(~served)
     last_seq = requests.agg(F.max("seq")).first()[0]
     if last_seq is None:
         return None
     t = store.tables(version)
     result = request_log.process_operation_requests(
-        requests, t.operations, t.operation_lines, t.stock_balances, t.stock_ledger)
+        requests, t.operations, t.operation_lines, t.stock_balances, t.stock_ledger,
+        tried_before=tried_operations(log.where(served)))
     new = version + 1
     paths = store.paths(version)
     paths["operations"] = [store.write_table(new, "operations", result.operations)]
@@ -50,9 +57,11 @@ def run_request_log(spark: SparkSession, root: str, base: str) -> int | None:
     return new
 
 
-def _validation_batch(store: SnapshotStore, base: str):
+def _validation_batch(store: SnapshotStore, base: str, stream: str):
     def write(df: DataFrame, batch_id: int) -> None:
-        version = batch_id
+        if batch_id <= store.applied(stream):
+            return
+        version, _ = store.latest()
         t = store.tables(version)
         validations = df.where(F.col("action") == "validate")
         result = posting.post_validations(validations, t.operations, t.operation_lines,
@@ -62,15 +71,14 @@ def _validation_batch(store: SnapshotStore, base: str):
             "seq", "operation_id", F.lit("repeated").alias("outcome"),
             F.lit(None).cast("int").alias("lines_posted"))
         result.outcomes.unionByName(repeats).write.mode("overwrite").parquet(
-            f"{base}/outcomes/batch_id={batch_id}")
+            f"{base}/outcomes/batch_id={version}")
         new = version + 1
         paths = store.paths(version)
         paths["operations"] = [store.write_table(new, "operations", result.operations)]
         paths["stock_balances"] = [store.write_table(new, "stock_balances", result.balances)]
         paths["stock_ledger"] = paths["stock_ledger"] + [
             store.write_table(new, "stock_ledger", result.ledger)]
-        last_seq = df.agg(F.max("seq")).first()[0]
-        store.commit(new, -1 if last_seq is None else last_seq, paths)
+        store.commit(new, batch_id, paths, stream)
 
     return write
 
@@ -83,7 +91,7 @@ def start_validation_stream(spark: SparkSession, folder: str, root: str, base: s
     store = SnapshotStore(spark, base)
     store.start_from(root, STATE_TABLES)
     stream = read_stream(spark, folder, "operation_requests", glob, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(_validation_batch(store, base))
+    writer = (stream.writeStream.foreachBatch(_validation_batch(store, base, f"stream {checkpoint}"))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -1,8 +1,7 @@
-"""The small demo data set of the inventory application, written as Parquet tables.
+"""A garden shop with two sites, written as Parquet tables for tests worked out by hand.
 
-Two warehouses, four locations, four categories, five products with one
-balance row each, four operations with six lines and three ledger rows.
-Times increase with ids.
+Bean seeds are low in the loft only, hand forks are low in total, twine was never
+in stock, and the watering can has no reorder level.
 """
 
 from __future__ import annotations
@@ -12,44 +11,42 @@ from decimal import Decimal as D
 
 from stockroom.sources.schemas import SCHEMAS
 
-T0 = dt.datetime(2024, 1, 1, 8, 0, 0)
+OPENED = dt.datetime(2025, 3, 3, 7, 30)
 
 
 def at(minutes: int) -> dt.datetime:
-    return T0 + dt.timedelta(minutes=minutes)
+    return OPENED + dt.timedelta(minutes=minutes)
 
 
+def operation(number: int, kind: str, status: str, source=None, target=None):
+    """An operation header without contacts or dates."""
+    return (number, kind, status, f"note {number}", None, None, source, target, None, 7, None, at(50 + number))
+
+
+QUAY, SHELF, LOFT = 1, 2, 3
+BEANS, FORK, CAN, TWINE = 1, 2, 3, 4
+
 DEMO = {
-    "warehouses": [(1, "Main Warehouse", "WH", None, at(0)),
-                   (2, "Secondary Warehouse", "WH2", None, at(1))],
-    "locations": [(1, 1, "Stock", None, at(2)), (2, 1, "Receiving", None, at(3)),
-                  (3, 1, "Shipping", None, at(4)), (4, 2, "Reserve", None, at(5))],
-    "categories": [(1, "Electronics", at(6)), (2, "Raw Materials", at(7)),
-                   (3, "Packaging", at(8)), (4, "Spare Parts", at(9))],
+    "warehouses": [(1, "Quay Shed", "QS", "Pier 4", at(0)), (2, "Hill Barn", None, None, at(0))],
+    "locations": [(QUAY, 1, "By the door", None, at(1)), (SHELF, 1, "Top shelf", "TS", at(1)),
+                  (LOFT, 2, "Loft", None, at(1))],
+    "categories": [(1, "Seeds", at(2)), (2, "Garden tools", at(2))],
     "products": [
-        (1, "Barcode Scanner", "ELEC-SCAN-01", 1, "pcs", D("10"), D("3000"), at(10)),
-        (2, "Label Printer", "ELEC-PRN-01", 1, "pcs", D("8"), D("5400"), at(11)),
-        (3, "Carton Box Medium", "PACK-BOX-M", 3, "pcs", D("50"), D("85"), at(12)),
-        (4, "Packing Tape", "PACK-TAPE-01", 3, "roll", D("40"), D("120"), at(13)),
-        (5, "Hydraulic Seal Kit", "SPARE-HYD-01", 4, "kit", D("4"), D("12400"), at(14)),
-    ],
-    "stock_balances": [(1, 1, D("30"), at(20), at(20)), (2, 1, D("20"), at(20), at(20)),
-                       (3, 1, D("120"), at(20), at(20)), (4, 2, D("75"), at(20), at(20)),
-                       (5, 3, D("2"), at(20), at(20))],
-    "operations": [
-        (1, "receipt", "done", "REC-001", "Supplier A", None, None, 1, None, 1, at(31), at(30)),
-        (2, "delivery", "ready", "DEL-001", None, "Customer B", 1, None, None, 1, None, at(32)),
-        (3, "internal", "waiting", "INT-001", None, None, 1, 4, None, 1, None, at(33)),
-        (4, "adjustment", "done", "ADJ-001", None, None, None, 3, None, 1, at(35), at(34)),
-    ],
-    "operation_lines": [(1, 1, 1, D("30")), (2, 1, 2, D("20")), (3, 1, 3, D("120")),
-                        (4, 2, 1, D("5")), (5, 3, 3, D("25")), (6, 4, 5, D("2"))],
-    "stock_ledger": [
-        (1, 1, 1, "receipt", None, 1, D("30"), "Receipt validated", 1, at(31)),
-        (2, 1, 2, "receipt", None, 1, D("20"), "Receipt validated", 1, at(31)),
-        (3, 4, 5, "adjustment", None, 3, D("2"), "Stock adjustment validated", 1, at(35)),
+        (BEANS, "Runner beans", "SEED-RB", 1, "bag", D("6"), D("2.50"), at(3)),
+        (FORK, "Hand fork", "FORK-S", 2, "piece", D("3"), D("14"), at(4)),
+        (CAN, "Watering can 9 l", "CAN-9", 2, "piece", D("0"), D("22.90"), at(5)),
+        (TWINE, "Jute twine", "TWINE", None, "ball", D("5"), D("1.20"), at(6)),
     ],
-    "users": [(1, "admin_01", "Admin User", "admin@example.com", "inventory_manager", at(0))],
+    "stock_balances": [(BEANS, QUAY, D("9"), at(9), at(9)), (BEANS, LOFT, D("4"), at(9), at(9)),
+                       (FORK, SHELF, D("3"), at(9), at(9)), (CAN, QUAY, D("11"), at(9), at(9))],
+    "operations": [operation(1, "receipt", "ready", target=QUAY), operation(2, "delivery", "waiting", source=QUAY),
+                   operation(3, "internal", "draft", source=QUAY, target=LOFT),
+                   operation(4, "adjustment", "done", target=SHELF), operation(5, "delivery", "done", source=LOFT)],
+    "operation_lines": [(1, 1, BEANS, D("7")), (2, 2, CAN, D("2")), (3, 3, CAN, D("5")), (4, 4, FORK, D("3")),
+                        (5, 5, BEANS, D("1"))],
+    "stock_ledger": [(1, 4, FORK, "adjustment", None, SHELF, D("3"), None, 7, at(60)),
+                     (2, 5, BEANS, "delivery", LOFT, None, D("-1"), None, 7, at(61))],
+    "users": [(7, "gardener", "Robin Field", "robin@example.org", "warehouse_staff", at(0))],
     "catalog_requests": [],
     "adjustment_requests": [],
     "operation_requests": [],
@@ -67,15 +64,15 @@ def write_demo(spark, folder: str, **overrides) -> str:
 def request_row(seq: int, **fields):
     """An operation_requests row; unspecified fields are NULL."""
     names = [f.name for f in SCHEMAS["operation_requests"].fields]
-    values = {"seq": seq, "ts": at(100 + seq), "user_id": 1, **fields}
+    values = {"seq": seq, "ts": at(100 + seq), "user_id": 7, **fields}
     return tuple(values.get(n) for n in names)
 
 
 def adjustment_row(seq: int, product_id: str, location_id: str, delta: str, notes=None):
-    return (seq, at(100 + seq), 1, product_id, location_id, delta, notes)
+    return (seq, at(100 + seq), 7, product_id, location_id, delta, notes)
 
 
 def catalog_row(seq: int, **fields):
     names = [f.name for f in SCHEMAS["catalog_requests"].fields]
-    values = {"seq": seq, "ts": at(100 + seq), "user_id": 1, **fields}
+    values = {"seq": seq, "ts": at(100 + seq), "user_id": 7, **fields}
     return tuple(values.get(n) for n in names)

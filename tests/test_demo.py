@@ -1,10 +1,11 @@
-"""Golden cases on the demo data, with results worked out by hand."""
+"""Cases on the garden shop, with results worked out by hand."""
 
 from decimal import Decimal as D
 
 import pytest
 
-from demo import DEMO, adjustment_row, catalog_row, request_row, write_demo
+from demo import (BEANS, CAN, DEMO, FORK, LOFT, QUAY, TWINE, adjustment_row, at, catalog_row, operation, request_row,
+                  write_demo)
 from stockroom.operators.dashboard import dashboard_scope
 from stockroom.operators.ledger import balances_from_ledger, ledger_history
 from stockroom.operators.merges import create_products, set_operation_status
@@ -13,145 +14,112 @@ from stockroom.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
-def demo(spark, tmp_path_factory):
-    return Tables(spark, write_demo(spark, str(tmp_path_factory.mktemp("demo"))))
+def shop(spark, tmp_path_factory):
+    return Tables(spark, write_demo(spark, str(tmp_path_factory.mktemp("shop"))))
 
 
-def _dash(t, **filters):
-    kpis, recent, reorder = dashboard_scope(t.products, t.stock_balances, t.locations,
-                                            t.operations, t.operation_lines, **filters)
+def _dashboard(t, balances=None, operations=None, **filters):
+    """(in stock, low, out), (receipts, deliveries, transfers) and the reorder list."""
+    kpis, _, reorder = dashboard_scope(t.products, balances or t.stock_balances, t.locations,
+                                       operations or t.operations, t.operation_lines, **filters)
     k = kpis.first()
     return ((k.total_products_in_stock, k.low_stock_items, k.out_of_stock_items),
             (k.pending_receipts, k.pending_deliveries, k.internal_transfers_scheduled),
-            sorted(r.id for r in reorder.collect()))
+            {row.id for row in reorder.collect()})
 
 
 @pytest.mark.parametrize("filters,expected", [
-    ({}, ((5, 1, 0), (0, 1, 1), [5])),
-    ({"warehouse_id": 2}, ((0, 0, 5), (0, 0, 1), [1, 2, 3, 4, 5])),
-    ({"location_id": 1}, ((3, 0, 2), (0, 1, 1), [4, 5])),
-    ({"category_id": 3}, ((2, 0, 0), (0, 0, 1), [])),
-    ({"status": "done"}, ((5, 1, 0), (0, 0, 0), [5])),
+    ({}, ((3, 2, 1), (1, 1, 1), {BEANS, FORK, TWINE})),
+    ({"warehouse_id": 2}, ((1, 1, 3), (0, 0, 1), {BEANS, FORK, CAN, TWINE})),
+    ({"location_id": QUAY}, ((2, 0, 2), (1, 1, 1), {FORK, TWINE})),
+    ({"category_id": 2}, ((2, 1, 0), (0, 1, 1), {FORK})),
+    ({"status": "done"}, ((3, 2, 1), (0, 0, 0), {BEANS, FORK, TWINE})),
 ])
-def test_dashboards(demo, filters, expected):
-    assert _dash(demo, **filters) == expected
+def test_dashboards(shop, filters, expected):
+    assert _dashboard(shop, **filters) == expected
 
 
-def _post(spark, tmp_path, ops, lines, requests):
-    t = Tables(spark, write_demo(spark, str(tmp_path), operations=ops, operation_lines=lines,
-                                 operation_requests=requests))
-    return t, post_validations(t.operation_requests, t.operations, t.operation_lines,
-                               t.stock_balances, t.stock_ledger)
+def _post(spark, folder, *numbers, extra=None, lines=()):
+    """Validate the operations ``numbers``; ``extra`` and ``lines`` (product, quantity) add one as number 9."""
+    added = [(90 + place, 9, product, D(quantity)) for place, (product, quantity) in enumerate(lines)]
+    t = Tables(spark, write_demo(
+        spark, str(folder), operations=DEMO["operations"] + ([extra] if extra else []),
+        operation_lines=DEMO["operation_lines"] + added,
+        operation_requests=[request_row(seq, action="validate", operation_id=number)
+                            for seq, number in enumerate(numbers, 1)]))
+    result = post_validations(t.operation_requests, t.operations, t.operation_lines, t.stock_balances, t.stock_ledger)
+    return t, result, {(row.product_id, row.location_id): row.quantity for row in result.balances.collect()}
 
 
-def _balance(result, product, location):
-    rows = result.balances.where(f"product_id = {product} AND location_id = {location}")
-    return rows.first().quantity
-
-
-def test_after_validating_two_and_three(spark, tmp_path):
-    t, result = _post(spark, tmp_path, DEMO["operations"], DEMO["operation_lines"],
-                      [request_row(1, action="validate", operation_id=2),
-                       request_row(2, action="validate", operation_id=3)])
-    assert {r.operation_id: r.outcome for r in result.outcomes.collect()} == {
-        2: "validated", 3: "validated"}
-    kpis, _, reorder = dashboard_scope(t.products, result.balances, t.locations,
-                                       result.operations, t.operation_lines)
-    k = kpis.first()
-    assert (k.total_products_in_stock, k.low_stock_items, k.out_of_stock_items) == (5, 2, 0)
-    assert (k.pending_receipts, k.pending_deliveries, k.internal_transfers_scheduled) == (0, 0, 0)
-    assert sorted(r.id for r in reorder.collect()) == [3, 5]
+def test_posting_all_pending_operations(spark, tmp_path):
+    t, result, stock = _post(spark, tmp_path, 1, 2, 3)
+    assert {row.outcome for row in result.outcomes.collect()} == {"validated"}
+    assert (stock[BEANS, QUAY], stock[CAN, QUAY], stock[CAN, LOFT]) == (D("16"), D("4"), D("5"))
+    assert _dashboard(t, result.balances, result.operations) == ((3, 2, 1), (0, 0, 0), {BEANS, FORK, TWINE})
 
 
 def test_delivery_stops_at_first_short_line(spark, tmp_path):
-    ops = DEMO["operations"] + [(5, "delivery", "ready", None, None, None, 1, None, None, 1,
-                                 None, DEMO["operations"][0][11])]
-    lines = DEMO["operation_lines"] + [(7, 5, 1, D("5")), (8, 5, 2, D("21")), (9, 5, 3, D("1"))]
-    _, result = _post(spark, tmp_path, ops, lines,
-                      [request_row(1, action="validate", operation_id=5)])
+    _, result, stock = _post(spark, tmp_path, 9, extra=operation(9, "delivery", "ready", source=QUAY),
+                             lines=[(BEANS, 4), (CAN, 12), (BEANS, 1)])
     out = result.outcomes.first()
     assert (out.outcome, out.lines_posted) == ("insufficient_stock", 1)
-    assert _balance(result, 1, 1) == D("25")
-    assert _balance(result, 2, 1) == D("20")
-    assert _balance(result, 3, 1) == D("120")
-    assert result.operations.where("id = 5").first().status == "ready"
+    assert (stock[BEANS, QUAY], stock[CAN, QUAY]) == (D("5"), D("11"))
+    assert result.operations.where("id = 9").first().status == "ready"
 
 
 def test_same_product_twice_in_one_delivery(spark, tmp_path):
-    ops = DEMO["operations"] + [(5, "delivery", "ready", None, None, None, 1, None, None, 1,
-                                 None, DEMO["operations"][0][11])]
-    lines = DEMO["operation_lines"] + [(7, 5, 1, D("20")), (8, 5, 1, D("20"))]
-    _, result = _post(spark, tmp_path, ops, lines,
-                      [request_row(1, action="validate", operation_id=5)])
+    _, result, stock = _post(spark, tmp_path, 9, extra=operation(9, "delivery", "ready", source=QUAY),
+                             lines=[(BEANS, 6), (BEANS, 6)])
     assert result.outcomes.first().lines_posted == 1
-    assert _balance(result, 1, 1) == D("10")
+    assert stock[BEANS, QUAY] == D("3")
 
 
 def test_negative_delivery_adds_stock(spark, tmp_path):
-    ops = DEMO["operations"] + [(5, "delivery", "ready", None, None, None, 1, None, None, 1,
-                                 None, DEMO["operations"][0][11])]
-    lines = DEMO["operation_lines"] + [(7, 5, 1, D("-5"))]
-    _, result = _post(spark, tmp_path, ops, lines,
-                      [request_row(1, action="validate", operation_id=5)])
-    assert _balance(result, 1, 1) == D("35")
-    assert [r.quantity for r in result.ledger.collect()] == [D("5")]
+    _, result, stock = _post(spark, tmp_path, 9, extra=operation(9, "delivery", "ready", source=QUAY),
+                             lines=[(BEANS, -2)])
+    assert stock[BEANS, QUAY] == D("11")
+    assert [row.quantity for row in result.ledger.collect()] == [D("2")]
 
 
 def test_same_location_transfer_nets_zero(spark, tmp_path):
-    ops = DEMO["operations"] + [(5, "internal", "ready", None, None, None, 1, 1, None, 1,
-                                 None, DEMO["operations"][0][11])]
-    lines = DEMO["operation_lines"] + [(7, 5, 1, D("10"))]
-    _, result = _post(spark, tmp_path, ops, lines,
-                      [request_row(1, action="validate", operation_id=5)])
-    assert _balance(result, 1, 1) == D("30")
+    _, result, stock = _post(spark, tmp_path, 9, extra=operation(9, "internal", "ready", source=QUAY, target=QUAY),
+                             lines=[(BEANS, 3)])
+    assert stock[BEANS, QUAY] == D("9")
     assert result.ledger.count() == 1
 
 
 def test_adjustments_guard_and_zero_row(spark, tmp_path):
     t = Tables(spark, write_demo(spark, str(tmp_path), adjustment_requests=[
-        adjustment_row(1, "1", "1", "-40"), adjustment_row(2, "1", "1", "-30"),
-        adjustment_row(3, "1", "1", "-1")]))
-    result = adjust_stock(t.adjustment_requests, t.products, t.locations, t.stock_balances,
-                          t.stock_ledger)
-    assert [r.outcome for r in result.outcomes.orderBy("seq").collect()] == [
-        "below_zero", "accepted", "below_zero"]
-    kpis, _, reorder = dashboard_scope(t.products, result.balances, t.locations,
-                                       t.operations, t.operation_lines)
-    k = kpis.first()
-    assert k.out_of_stock_items == 1 and k.low_stock_items == 2
-    assert 1 in {r.id for r in reorder.collect()}
-
-
-def test_cancel_changes_no_stock(demo):
-    requests = demo.spark.createDataFrame(
-        [request_row(1, action="status", operation_id=1, status="canceled")],
-        demo.operation_requests.schema)
-    changed = set_operation_status(demo.operations, requests)
+        adjustment_row(seq, str(CAN), str(QUAY), delta) for seq, delta in enumerate(["-12", "-11", "-1"])]))
+    result = adjust_stock(t.adjustment_requests, t.products, t.locations, t.stock_balances, t.stock_ledger)
+    assert [row.outcome for row in result.outcomes.orderBy("seq").collect()] == ["below_zero", "accepted", "below_zero"]
+    # The emptied can keeps a balance row of 0, which is at its reorder level.
+    assert _dashboard(t, result.balances)[0] == (2, 3, 2)
+    assert CAN in _dashboard(t, result.balances)[2]
+
+
+def test_cancel_changes_no_stock(shop):
+    requests = shop.spark.createDataFrame([request_row(1, action="status", operation_id=1, status="canceled")],
+                                          shop.operation_requests.schema)
+    changed = set_operation_status(shop.operations, requests)
     assert changed.operations.where("id = 1").first().status == "canceled"
     assert changed.outcomes.first().outcome == "applied"
 
 
 def test_ledger_cap_applies_before_filter(spark, tmp_path):
-    extra = [(100 + i, None, 1, "adjustment", None, 1, D("1"), "count", 1,
-              DEMO["stock_ledger"][-1][9].replace(year=2025)) for i in range(500)]
-    t = Tables(spark, write_demo(spark, str(tmp_path),
-                                 stock_ledger=DEMO["stock_ledger"] + extra))
-    capped = ledger_history(t.stock_ledger, t.products, t.categories, t.locations,
-                            document_type="receipt", limit=500)
-    assert capped.count() == 0
-    full = ledger_history(t.stock_ledger, t.products, t.categories, t.locations,
-                          document_type="receipt")
-    assert full.count() == 2
+    counts = [(100 + i, None, BEANS, "adjustment", None, QUAY, D("1"), "count", 7, at(500 + i)) for i in range(500)]
+    t = Tables(spark, write_demo(spark, str(tmp_path), stock_ledger=DEMO["stock_ledger"] + counts))
+    history = [t.stock_ledger, t.products, t.categories, t.locations]
+    assert ledger_history(*history, document_type="delivery", limit=500).count() == 0
+    assert ledger_history(*history, document_type="delivery").count() == 1
 
 
-def test_rebuilt_balances_miss_unposted_stock(demo):
-    rebuilt = {r.product_id for r in balances_from_ledger(demo.stock_ledger).collect()}
-    assert rebuilt == {1, 2, 5}
+def test_rebuilt_balances_miss_unposted_stock(shop):
+    assert {row.product_id for row in balances_from_ledger(shop.stock_ledger).collect()} == {BEANS, FORK}
 
 
 def test_padded_lower_case_sku_is_a_duplicate(spark, tmp_path):
     t = Tables(spark, write_demo(spark, str(tmp_path), catalog_requests=[
-        catalog_row(1, entity="product", action="create", name="Scanner", sku=" elec-scan-01 ",
-                    unit_of_measure="pcs")]))
+        catalog_row(1, entity="product", action="create", name="Beans", sku=" seed-rb ", unit_of_measure="bag")]))
     out = create_products(t.products, t.catalog_requests).outcomes.first()
-    assert (out.outcome, out.sku) == ("duplicate_sku", "ELEC-SCAN-01")
+    assert (out.outcome, out.sku) == ("duplicate_sku", "SEED-RB")
