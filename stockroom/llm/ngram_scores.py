@@ -87,32 +87,33 @@ def score_documents(docs: DataFrame) -> DataFrame:
     table = spark.sparkContext.broadcast((words[order], np.log(frequent["n"].to_numpy(dtype=float)[order] / max(total, 1))))
     buckets = total // BUCKET_BIGRAMS + 1
 
+    def backed_off(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each document's number of words and its sum with all of them backed off."""
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                data, offsets = flat_text(part["text"])
+                found, bounds = spaced_words(LOWER[data], offsets)
+                sums = bigram_rows(found, bounds, *table.value)[3]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(bounds)), pa.array(sums, pa.float64())],
+                                                 names=["doc_id", "n_words", "log_score"])
+
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per bucket one row of bigrams, and one row (bucket -1) for each document's first sum."""
+        """One row of packed bigrams per bucket, for some documents at a time."""
         for batch in batches:
             for part in text_slices(batch, "text"):
                 ids = part["doc_id"].to_numpy()
                 data, offsets = flat_text(part["text"])
                 found, bounds = spaced_words(LOWER[data], offsets)
-                owner, pairs, change, sums = bigram_rows(found, bounds, *table.value)
+                owner, pairs, change, _ = bigram_rows(found, bounds, *table.value)
                 bucket = (pairs % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 columns = [values[order] for values in (ids[owner], pairs, change.astype(np.float16))]
                 filled = np.flatnonzero(np.diff(cuts))
                 packed = [[column[cuts[one]:cuts[one + 1]].tobytes() for one in filled] for column in columns]
-                empty = [None] * len(ids)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([filled, np.full(len(ids), -1)])),
-                     *(pa.array(column + empty, pa.binary()) for column in packed),
-                     pa.array([None] * len(filled) + ids.tolist(), pa.int64()),
-                     pa.array([None] * len(filled) + np.diff(bounds).tolist(), pa.int64()),
-                     pa.array([None] * len(filled) + sums.tolist(), pa.float64())],
-                    names=["bucket", "owners", "pairs", "changes", "doc_id", "n_words", "log_score"])
-
-    spread_out = materialize(texts.mapInArrow(
-        spread, "bucket bigint, owners binary, pairs binary, changes binary, doc_id bigint, n_words bigint, "
-                "log_score double"), "bigrams")
+                yield pa.RecordBatch.from_arrays([pa.array(filled), *(pa.array(column, pa.binary()) for column in packed)],
+                                                 names=["bucket", "owners", "pairs", "changes"])
+
     log_total = float(np.log(max(total, 1)))
 
     def found_again(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,10 +141,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
         if held:
             yield summed()
 
-    changed = (spread_out.where("bucket >= 0").select("bucket", "owners", "pairs", "changes")
+    # Going over the texts twice is cheaper than storing all bigrams beside their shuffle.
+    first = texts.mapInArrow(backed_off, "doc_id bigint, n_words bigint, log_score double")
+    changed = (texts.mapInArrow(spread, "bucket bigint, owners binary, pairs binary, changes binary")
                .repartition("bucket").sortWithinPartitions("bucket")
                .mapInArrow(found_again, "doc_id bigint, log_score double"))
-    first = spread_out.where("bucket = -1").select("doc_id", "n_words", "log_score")
     return (first.unionByName(changed.withColumn("n_words", F.lit(0).cast("bigint")))
             .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
             .withColumn("mean_log_score", F.try_divide("log_score", "n_words")))
