@@ -3,9 +3,10 @@
 Every job that changes inventory state applies one request log to the newest
 committed snapshot version and commits the next version with the new
 tables, the appended ledger part and its per-request report (rejected
-requests keep their reason).  Each job's own progress is recorded in the commit:
-jobs that serve different requests of one log do not hold each other back, and a rerun after a stop applies only requests that no committed version has
-applied: nothing twice, nothing lost.
+requests keep their reason).  Each job's own progress is recorded in the
+commit: jobs that serve different requests of one log do not hold each other
+back, and a rerun after a stop applies only requests that no committed version
+has applied: nothing twice, nothing lost.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.operators import ledger as led
-from stockroom.operators import merges, posting, quality
+from stockroom.operators import backlog, merges, posting, quality
 from stockroom.operators.fields import validate_records
-from stockroom.operators.keys import largest_id, number_rows
 from stockroom.operators.operations import nest_operation_lines
 from stockroom.plans.versioned_jobs import tried_operations
+from stockroom.session import scratch_path
 from stockroom.sources.documents import export_json
 from stockroom.sources.snapshots import SnapshotStore
 from stockroom.sources.tables import Tables, scan_table
@@ -42,10 +43,11 @@ def _pending(spark: SparkSession, root: str, store: SnapshotStore, log: str, job
     return todo, last
 
 
-def _commit(store: SnapshotStore, version: int, job: str, last_seq: int,
+def _commit(store: SnapshotStore, version: int, job: str | dict[str, int], last_seq: int | None,
             replace: dict[str, DataFrame] | None = None,
             append: dict[str, DataFrame] | None = None,
             reports: dict[str, DataFrame] | None = None) -> int:
+    """Write and commit the next version; ``job`` may map several jobs to their last seq."""
     new = version + 1
     paths = store.paths(version)
     for name, df in (replace or {}).items():
@@ -54,7 +56,7 @@ def _commit(store: SnapshotStore, version: int, job: str, last_seq: int,
         paths[name] = paths.get(name, []) + [store.write_table(new, name, df)]
     for name, df in (reports or {}).items():
         paths[f"report_{name}"] = [store.write_table(new, f"report_{name}", df)]
-    store.commit(new, last_seq, paths, job)
+    store.commit(new, job if isinstance(job, dict) else {job: last_seq}, paths)
     return new
 
 
@@ -127,32 +129,36 @@ def run_catalog_load(spark: SparkSession, root: str, base: str) -> int | None:
     todo, last = _pending(spark, root, store, "catalog_requests", job)
     if last is None:
         return None
-    cats = merges.ensure_categories(t.categories, todo)
-    whs = merges.upsert_warehouses(t.warehouses, todo)
-    locs = merges.upsert_locations(t.locations, todo)
-    created = merges.create_products(t.products, todo)
-    updated = merges.update_products(t.products, todo)
-    products = updated.products.unionByName(created.products)
-    opening = created.opening.select(
-        "seq", "product_id", "move_type", "to_location_id", "quantity", "notes",
-        "created_by", "created_at", F.lit(None).cast("bigint").alias("operation_id"),
-        F.lit(None).cast("bigint").alias("from_location_id"))
-    opening_rows = number_rows(opening, [F.col("seq")], "id",
-                               largest_id(t.stock_ledger)).select(*t.stock_ledger.columns)
-    balances = led.updated_balances(
-        t.stock_balances, opening.select("product_id", F.col("to_location_id")
-                                         .alias("location_id"), "quantity", "created_at"))
-    outcomes = (cats.outcomes.select("seq", "outcome")
-                .unionByName(whs.outcomes.select("seq", "outcome"))
-                .unionByName(locs.outcomes.select("seq", "outcome"))
-                .unionByName(created.outcomes.select("seq", "outcome"))
-                .unionByName(updated.outcomes.select("seq", "outcome")))
-    return _commit(store, version, job, last,
-                   replace={"categories": cats.table, "warehouses": whs.table,
-                            "locations": locs.table, "products": products,
-                            "stock_balances": balances},
-                   append={"stock_ledger": opening_rows},
-                   reports={"catalog": outcomes})
+    result = backlog.apply_catalog_requests(t, todo)
+    return _commit(store, version, job, last, replace=result.tables, append={"stock_ledger": result.ledger},
+                   reports={"catalog": backlog.catalog_outcomes(todo, [result.outcomes])})
+
+
+def run_request_backlog(spark: SparkSession, root: str, base: str) -> int | None:
+    """Apply everything new in the catalogue, adjustment and operation logs as one version."""
+    store, version, t = _open(spark, root, base)
+    logs = ("catalog_requests", "adjustment_requests", "operation_requests")
+    todo, progress = [], {}
+    for log in logs:
+        requests, last = _pending(spark, root, store, log, f"backlog {log}")
+        todo.append(requests)
+        if last is not None:
+            progress[f"backlog {log}"] = last
+    if not progress:
+        return None
+    served = scan_table(spark, root, logs[2]).where(F.col("seq") <= store.applied(f"backlog {logs[2]}"))
+    result = backlog.apply_backlog(t, *todo, tried_before=tried_operations(served))
+    return _commit(store, version, progress, None, replace=result.tables, append={"stock_ledger": result.ledger},
+                   reports={"backlog": result.outcomes})
+
+
+def apply_request_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly run over all three logs, published in a fresh store; one outcome per request."""
+    base = scratch_path(spark, "backlog")
+    version = run_request_backlog(spark, root, base)
+    if version is None:
+        return spark.createDataFrame([], "log string, seq bigint, outcome string")
+    return spark.read.parquet(*SnapshotStore(spark, base).paths(version)["report_backlog"])
 
 
 def run_data_quality_audit(spark: SparkSession, root: str, out: str) -> int:
@@ -182,7 +188,7 @@ def run_data_quality_audit(spark: SparkSession, root: str, out: str) -> int:
             new, f"quarantine_{name}", tagged.where(F.size("rules") > 0))]
         paths[f"clean_{name}"] = [store.write_table(
             new, f"clean_{name}", tagged.where(F.size("rules") == 0).drop("rules"))]
-    store.commit(new, -1, paths, "audit")
+    store.commit(new, {"audit": -1}, paths)
     return new
 
 

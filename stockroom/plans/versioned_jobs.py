@@ -53,7 +53,7 @@ def run_request_log(spark: SparkSession, root: str, base: str) -> int | None:
     paths["stock_ledger"] = paths["stock_ledger"] + [
         store.write_table(new, "stock_ledger", result.ledger)]
     result.outcomes.write.mode("overwrite").parquet(f"{base}/outcomes/version={new}")
-    store.commit(new, last_seq, paths, "operation_requests")
+    store.commit(new, {"operation_requests": last_seq}, paths)
     return new
 
 
@@ -78,7 +78,7 @@ def _validation_batch(store: SnapshotStore, base: str, stream: str):
         paths["stock_balances"] = [store.write_table(new, "stock_balances", result.balances)]
         paths["stock_ledger"] = paths["stock_ledger"] + [
             store.write_table(new, "stock_ledger", result.ledger)]
-        store.commit(new, batch_id, paths, stream)
+        store.commit(new, {stream: batch_id}, paths)
 
     return write
 

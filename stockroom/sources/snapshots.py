@@ -49,7 +49,7 @@ class SnapshotStore:
 
     def paths(self, version: int) -> dict[str, list[str]]:
         rows = self._commits().where(F.col("version") == version) \
-            .select("table", "path").collect()
+            .select("table", "path").distinct().collect()
         out: dict[str, list[str]] = {}
         for r in rows:
             out.setdefault(r["table"], []).append(r["path"])
@@ -58,9 +58,10 @@ class SnapshotStore:
     def tables(self, version: int) -> Tables:
         return Tables(self.spark, paths=self.paths(version))
 
-    def commit(self, version: int, applied_seq: int, paths: dict[str, list[str]],
-               log: str = "") -> None:
-        rows = [(version, log, applied_seq, name, p) for name, ps in paths.items() for p in ps]
+    def commit(self, version: int, progress: dict[str, int], paths: dict[str, list[str]]) -> None:
+        """Publish a version; ``progress`` gives the last applied seq of each request log."""
+        rows = [(version, log, applied_seq, name, p) for log, applied_seq in progress.items()
+                for name, ps in paths.items() for p in ps]
         (self.spark.createDataFrame(rows, "version long, log string, applied_seq long, "
                                           "table string, path string")
          .drop("version").coalesce(1).write.mode("overwrite")
@@ -78,4 +79,4 @@ class SnapshotStore:
     def start_from(self, root: str, names: list[str]) -> None:
         """Version 0: the given folder's tables, referenced in place (no copy)."""
         if self.latest() is None:
-            self.commit(0, -1, {name: [table_path(root, name)] for name in names})
+            self.commit(0, {"": -1}, {name: [table_path(root, name)] for name in names})

@@ -4,10 +4,13 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from stockroom.plans import posting_jobs, publish
+from stockroom.operators.ledger import ledger_legs
+from stockroom.plans import master_data, posting_jobs, publish
 from stockroom.sources.snapshots import SnapshotStore
+from stockroom.sources.tables import scan_table
 
 
 def test_adjustments_publish_once(spark, data_dir, tmp_path):
@@ -99,3 +102,24 @@ def test_append_rows_partitions_the_ledger(spark, data_dir, tmp_path):
     append_rows(ledger, str(tmp_path), "stock_ledger")
     back = spark.read.parquet(str(tmp_path / "stock_ledger.parquet"))
     assert "month" in back.columns and back.count() == ledger.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_backlog_is_applied_once_as_one_version(spark, data_dir, tmp_path, folder):
+    root, base = os.path.join(data_dir, folder), str(tmp_path / "store")
+    version = publish.run_request_backlog(spark, root, base)
+    assert version == 1 and publish.run_request_backlog(spark, root, base) is None
+    store = SnapshotStore(spark, base)
+    report = spark.read.parquet(*store.paths(version)["report_backlog"])
+    asked = {log: scan_table(spark, root, f"{log}_requests").count() for log in ("catalog", "adjustment", "operation")}
+    assert {row["log"]: row["count"] for row in report.groupBy("log").count().collect()} == asked
+    assert report.where("outcome is null").count() == 0
+    catalog = master_data.load_catalog_requests(spark, root).select("seq", "outcome")
+    assert catalog.exceptAll(report.where("log = 'catalog'").select("seq", "outcome")).count() == 0
+
+    def total(balances):
+        return balances.agg(F.sum("quantity")).first()[0]
+    before, after = store.tables(0), store.tables(version)
+    added = after.stock_ledger.join(before.stock_ledger, "id", "left_anti")
+    assert total(after.stock_balances) == total(before.stock_balances) + total(ledger_legs(added))
+    assert added.select("id").distinct().count() == added.count()
