@@ -40,17 +40,20 @@ def best_paths(messages: DataFrame) -> DataFrame:
     nodes = own.select("conv_id", F.col("node").alias("parent"), F.col("node").alias("up"))
     reached = materialize(own.join(nodes, ["conv_id", "parent"], "left")
                           .select("conv_id", "node", "up", F.lit(1).cast("bigint").alias("depth"), "score"), "replies")
+    # Only messages that have not met their root yet go into the next round.
+    rooted, climbing = reached.where("up is null"), reached.where("up is not null")
     jumps = []
     span, count = 1, reached.count()
-    while span <= 2 * count and reached.where("up is not null").limit(1).count():
-        jumps.append(reached.select("conv_id", "node", "up"))
-        further = reached.select("conv_id", F.col("node").alias("up"), F.col("up").alias("_up"),
-                                 F.col("depth").alias("_depth"), F.col("score").alias("_score"))
-        reached = materialize(reached.join(further, ["conv_id", "up"], "left").select(
-            "conv_id", "node", F.col("_up").alias("up"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-            (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score")), "replies")
+    while span <= 2 * count and climbing.limit(1).count():
+        jumps.append(climbing.select("conv_id", "node", "up"))
+        further = rooted.unionByName(climbing).select(
+            "conv_id", F.col("node").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"),
+            F.col("score").alias("_score"))
+        reached = materialize(climbing.join(further, ["conv_id", "up"]).select(
+            "conv_id", "node", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"),
+            (F.col("score") + F.col("_score")).alias("score")), "replies")
+        rooted, climbing = rooted.unionByName(reached.where("up is null")), reached.where("up is not null")
         span *= 2
-    rooted = reached.where("up is null")
     answered = messages.select("conv_id", F.col("parent").alias("node")).where("node is not null")
     path = (rooted.join(answered, ["conv_id", "node"], "left_anti").groupBy("conv_id")
             .agg(F.min(F.struct((-F.col("score")).alias("order"), "node"))["node"].alias("node")))
