@@ -4,12 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from stockroom.operators import merges
 from stockroom.operators.ledger import unique_entries
 from stockroom.plans.quality_reports import OPERATION_ISSUES_SQL
+from stockroom.sources.documents import read_documents
+from stockroom.sources.schemas import OPERATION_LINES, OPERATIONS
 from stockroom.sources.tables import Tables
 
+OPERATION_DOCUMENT = StructType(
+    [field for field in OPERATIONS.fields if field.name != "created_by"]
+    + [StructField("lines", ArrayType(StructType(
+        [OPERATION_LINES[name] for name in ("id", "product_id", "quantity")])))])
+
+
+def run_document_load(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Load JSON operation documents and return them, each with its lines by ascending id.
+
+    Headers and lines are written under ``out`` as two tables, and documents that
+    do not parse beside them with their raw text; a rerun replaces all three.
+    """
+    docs, rejected = read_documents(spark, folder, OPERATION_DOCUMENT)
+    docs = docs.withColumn("lines", F.array_sort("lines"))
+    lines = docs.select(F.col("id").alias("operation_id"), F.explode("lines").alias("line"))
+    for name, df in (("operations", docs.drop("lines")), ("rejected", rejected),
+                     ("operation_lines", lines.select("line.id", "operation_id", "line.product_id", "line.quantity"))):
+        df.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+    return docs
+
 
 def set_operation_status(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)

@@ -17,13 +17,14 @@ from stockroom.sources.schemas import SCHEMAS
 CORRUPT = "_corrupt_record"
 
 
-def read_documents(spark: SparkSession, path: str, entity: str) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejected) of JSON-lines documents for one table.
+def read_documents(spark: SparkSession, path: str, entity: str | StructType) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejected) of JSON-lines documents for one table or of a schema of their own.
 
     Lines are read as text and parsed with ``from_json``, so ``rejected`` can
     hold the raw text of every line that did not parse.
     """
-    schema = StructType(SCHEMAS[entity].fields + [StructField(CORRUPT, StringType(), True)])
+    fields = (SCHEMAS[entity] if isinstance(entity, str) else entity).fields
+    schema = StructType(fields + [StructField(CORRUPT, StringType(), True)])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
     parsed = (spark.read.text(path).where(F.trim("value") != "")
               .select(F.from_json("value", schema, options).alias("d")).select("d.*"))
