@@ -82,8 +82,7 @@ def hot_groups(events: DataFrame, chunk_rows: int) -> DataFrame | None:
     return hot if hot.limit(1).count() > 0 else None
 
 
-def chunked_fold(events: DataFrame, chunk_rows: int = 1 << 20, hot: DataFrame | None = None,
-                 max_rounds: int = 100000) -> DataFrame:
+def chunked_fold(events: DataFrame, chunk_rows: int = 1 << 20, hot: DataFrame | None = None) -> DataFrame:
     """The ordered fold of ``events`` (with cut-offs), splitting chains over ``chunk_rows``.
 
     ``hot`` may pass the result of ``hot_groups`` computed once for several
@@ -112,7 +111,7 @@ def chunked_fold(events: DataFrame, chunk_rows: int = 1 << 20, hot: DataFrame |
         F.min("chunk").alias("from_chunk"), F.min_by("_key_open", "chunk").alias("start"))
 
     walked, folded = [], []
-    for _ in range(max_rounds):
+    while True:
         todo = summary.join(frontier, ["g1", "g2"]).where(F.col("chunk") >= F.col("from_chunk"))
         step = materialize(todo.groupBy("g1", "g2").applyInPandas(_walk, _WALK), "chain-walk")
         walked.append(step.where("closed_form").drop("closed_form"))
@@ -132,8 +131,6 @@ def chunked_fold(events: DataFrame, chunk_rows: int = 1 << 20, hot: DataFrame |
                         F.sum(F.when(F.col("applied"), F.col("_d")).otherwise(0)).alias("_s")))
         frontier = closing.select("g1", "g2", (F.col("chunk") + 1).alias("from_chunk"),
                                   (F.col("_o") + F.col("_s")).alias("start"))
-    else:
-        raise RuntimeError(f"chunked fold did not settle within {max_rounds} rounds")
 
     result = plain
     for resolved in walked:

@@ -79,8 +79,7 @@ def check_operations(ops: DataFrame, lines: DataFrame, balances: DataFrame) -> D
                         & needed_locations_present(F.col("operation_type")))
     header = pending.select(F.col("id").alias("operation_id"), "operation_type",
                             "from_location_id", "to_location_id")
-    ln = lines.dropDuplicates(["id"]).select(F.col("id").alias("line_id"), "operation_id",
-                                             "product_id", "quantity")
+    ln = lines.select(F.col("id").alias("line_id"), "operation_id", "product_id", "quantity")
     t = F.col("operation_type")
     guard = F.when(t.isin("delivery", "internal"), F.col("from_location_id")) \
         .otherwise(F.col("to_location_id"))
@@ -89,7 +88,7 @@ def check_operations(ops: DataFrame, lines: DataFrame, balances: DataFrame) -> D
               .when(t == "delivery", -q)
               .otherwise(F.when(F.col("from_location_id") == F.col("to_location_id"),
                                 F.lit(0).cast("decimal(14,2)")).otherwise(-q)))
-    rows = ln.join(header, "operation_id").withColumn("location_id", guard)
+    rows = ln.join(header, "operation_id").dropDuplicates(["line_id"]).withColumn("location_id", guard)
     stored = (balances.groupBy("product_id", "location_id")
               .agg(F.sum("quantity").alias("_stored")))
     rows = rows.join(stored, ["product_id", "location_id"], "left")
@@ -136,10 +135,10 @@ def _events(screened: DataFrame, lines: DataFrame, balances: DataFrame,
     product with a transfer among its events, which links its locations, is
     grouped whole (``whole``), so other products keep small groups.
     """
-    ok = screened.where(F.col("outcome") == "passes")
-    ln = lines.dropDuplicates(["id"]).select(F.col("id").alias("line"), "operation_id",
-                                             "product_id", "quantity")
-    ev = ok.join(ln, "operation_id")
+    # An operation of an unknown type moves no stock.
+    ok = screened.where((F.col("outcome") == "passes") & F.col("operation_type").isin(*NOTES))
+    ln = lines.select(F.col("id").alias("line"), "operation_id", "product_id", "quantity")
+    ev = ok.join(ln, "operation_id").dropDuplicates(["line"])
     t = F.col("operation_type")
     kind = (F.when(t == "receipt", "in").when(t == "delivery", "out")
             .when(t == "internal", "move").otherwise("adj"))
@@ -169,8 +168,7 @@ def _events(screened: DataFrame, lines: DataFrame, balances: DataFrame,
                      whole.alias("whole"))
 
 
-def settle(events: DataFrame, max_rounds: int = 200,
-           chunk_rows: int | None = None) -> DataFrame:
+def settle(events: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     """Run the fold until every operation's cut-off (first failing line) is stable.
 
     Round r folds the events with the cut-offs found in round r - 1; a line
@@ -190,7 +188,7 @@ def settle(events: DataFrame, max_rounds: int = 200,
     spark = events.sparkSession
     cut = spark.createDataFrame([], "op long, cutoff long")
     result = materialize(fold(events.join(cut, "op", "left")))
-    for _ in range(max_rounds):
+    while True:
         new_cut = result.where("failed").groupBy("op").agg(F.min("line").alias("cutoff"))
         changed = (new_cut.alias("n").join(cut.alias("o"), "op", "full")
                    .where(~F.col("n.cutoff").eqNullSafe(F.col("o.cutoff"))).select("op"))
@@ -201,7 +199,6 @@ def settle(events: DataFrame, max_rounds: int = 200,
         again = fold(events.join(groups, ["g1", "g2"], "left_semi").join(cut, "op", "left"))
         kept = result.join(groups, ["g1", "g2"], "left_anti")
         result = materialize(kept.unionByName(again))
-    raise RuntimeError(f"posting did not settle within {max_rounds} rounds")
 
 
 def post_validations(requests: DataFrame, ops: DataFrame, lines: DataFrame,
@@ -238,9 +235,8 @@ def post_validations(requests: DataFrame, ops: DataFrame, lines: DataFrame,
                         "to_location_id"))
     applied = settled.where("applied").select(F.col("op").alias("operation_id"),
                                               F.col("line").alias("line_id"))
-    ln = lines.dropDuplicates(["id"]).select(F.col("id").alias("line_id"), "product_id",
-                                             "quantity")
-    posted = applied.join(ln, "line_id").join(
+    ln = lines.select(F.col("id").alias("line_id"), "product_id", "quantity")
+    posted = applied.join(ln, "line_id").dropDuplicates(["line_id"]).join(
         outcomes.select("operation_id", "seq", "ts", "user_id", "operation_type",
                         "from_location_id", "to_location_id"), "operation_id")
     new_ledger = ledger_rows(posted, ledger)

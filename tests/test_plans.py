@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from stockroom.operators.ledger import latest_entries
 from stockroom.plans import catalog_reports, ledger_reports, operation_reports, stock_reports
+from stockroom.sources.tables import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 LOOP_JOINS = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -47,9 +49,14 @@ def test_ledger_filters_reach_the_scan(spark, data_dir):
     assert ledger_scan and "notes" not in ledger_scan[0] and "created_by" not in ledger_scan[0]
 
 
-def test_newest_entries_are_limited_per_partition(spark, data_dir):
-    plan = _plan(ledger_reports.latest_ledger(spark, os.path.join(data_dir, "sf0.001")))
-    assert plan.count("WindowGroupLimit") >= 2
+@pytest.mark.parametrize("n", [500, 5000])
+def test_newest_entries_are_limited_per_partition(spark, data_dir, n):
+    ledger = Tables(spark, os.path.join(data_dir, "sf0.001")).stock_ledger
+    tree = _plan(latest_entries(ledger, n)).split("\n\n")[0]
+    # The window that numbers the entries reads the limited rows, never the ledger.
+    window, limit = tree.index("Window"), tree.index("TakeOrderedAndProject")
+    assert tree.count("Window") == 1 and window < limit
+    assert "Join" not in tree[window:limit] and "Scan" not in tree[window:limit]
 
 
 def test_availability_grid_is_the_only_cross_product(spark, data_dir):
