@@ -11,11 +11,16 @@ words lie above it, so the table can be sent to every task).  Then all bigrams a
 partitioned by hash.  Each partition holds all occurrences of its bigrams: it
 counts them, joins the counts back to the occurrences and returns, per document,
 what the bigrams found twice or more change in its sum.
+
+A bigram too frequent for one partition is not partitioned.  Only two words that are
+that frequent themselves can form one, so these bigrams are counted beforehand with
+a combined count per task and scored where the text lies; there are at most
+``LEAST_BIGRAM_PART`` of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +33,26 @@ from stockroom.session import materialize
 BACKOFF = 0.4
 LEAST_PART = 100_000
 BUCKET_BIGRAMS = 1_000_000
+LEAST_BIGRAM_PART = 1_000_000
 
 
-def _counted_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterable[pa.RecordBatch],
+             keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts of what ``keys`` makes of the words of some texts, combined within the task."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def summed() -> tuple[np.ndarray, np.ndarray]:
-        words, slot = np.unique(np.concatenate([part[0] for part in held]), return_inverse=True)
-        return words, np.bincount(slot, np.concatenate([part[1] for part in held])).astype(np.int64)
+        found, slot = np.unique(np.concatenate([part[0] for part in held]), return_inverse=True)
+        return found, np.bincount(slot, np.concatenate([part[1] for part in held])).astype(np.int64)
 
-    def written(words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
+    def written(found: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
     for batch in batches:
         for part in text_slices(batch, "text"):
             data, offsets = flat_text(part["text"])
-            held.append(np.unique(spaced_words(LOWER[data], offsets)[0], return_counts=True))
-            if sum(len(words) for words, _ in held) > 2_000_000:
+            held.append(np.unique(keys(*spaced_words(LOWER[data], offsets)), return_counts=True))
+            if sum(len(found) for found, _ in held) > 2_000_000:
                 held = [summed()]
                 if len(held[0][0]) > 1_000_000:
                     yield written(*held.pop())
@@ -52,6 +60,22 @@ def _counted_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield written(*summed())
 
 
+def find(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value is in the sorted array ``known``, and its place there (any place if not)."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool), np.zeros(len(values), dtype=np.int64)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return known[at] == values, at
+
+
+def bigrams(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of the second word of every bigram, and the bigram's hash."""
+    begins = np.zeros(len(words) + 1, dtype=bool)
+    begins[bounds] = True
+    second = np.flatnonzero(~begins[:-1])
+    return second, mix(words[second - 1] * np.uint64(0x9E3779B97F4A7C15) + words[second])
+
+
 def bigram_rows(words: np.ndarray, bounds: np.ndarray, known: np.ndarray,
                 logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text, hash and offset of every bigram, and each text's sum with all words backed off.
@@ -61,12 +85,11 @@ def bigram_rows(words: np.ndarray, bounds: np.ndarray, known: np.ndarray,
     """
     count = len(bounds) - 1
     owner = np.repeat(np.arange(count), np.diff(bounds))
-    at = np.minimum(np.searchsorted(known, words), len(known) - 1) if len(known) else np.zeros(len(words), np.int64)
-    share = np.where(known[at] == words, logs[at], -np.log(LEAST_PART)) if len(known) \
-        else np.full(len(words), -np.log(LEAST_PART))
+    share = np.full(len(words), -np.log(LEAST_PART))
+    is_known, at = find(words, known)
+    share[is_known] = logs[at[is_known]]
     backed_off = np.bincount(owner, share + np.log(BACKOFF), count)
-    second = np.flatnonzero(np.append(False, owner[1:] == owner[:-1]))
-    pairs = mix(words[second - 1] * np.uint64(0x9E3779B97F4A7C15) + words[second])
+    second, pairs = bigrams(words, bounds)
     return owner[second], pairs, -share[second - 1] - share[second] - np.log(BACKOFF), backed_off
 
 
@@ -78,22 +101,44 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    counts = materialize(texts.select("text").mapInArrow(_counted_words, "word bigint, n bigint")
-                         .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+
+    def count(keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+        return (texts.select("text").mapInArrow(lambda batches: _counted(batches, keys), "key bigint, n bigint")
+                .groupBy("key").agg(F.sum("n").alias("n")))
+
+    def table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys and the logarithms of their counts."""
+        held = rows.toPandas()
+        keys = held["key"].to_numpy(dtype=np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        return keys[order], np.log(held["n"].to_numpy(dtype=float)[order])
+
+    counts = materialize(count(lambda words, bounds: words), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = counts.where(F.col("n") * LEAST_PART > total).toPandas()
-    words = frequent["word"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(words)
-    table = spark.sparkContext.broadcast((words[order], np.log(frequent["n"].to_numpy(dtype=float)[order] / max(total, 1))))
+    log_total = float(np.log(max(total, 1)))
     buckets = total // BUCKET_BIGRAMS + 1
+    words, logs = table(counts.where(F.col("n") * LEAST_PART > total))
+    shares = spark.sparkContext.broadcast((words, logs - log_total))
+
+    most = max(total // LEAST_BIGRAM_PART, BUCKET_BIGRAMS)
+    common = spark.sparkContext.broadcast(table(counts.where(F.col("n") > most))[0])
+
+    def common_pairs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        second, pairs = bigrams(words, bounds)
+        is_common = find(words, common.value)[0]
+        return pairs[is_common[second - 1] & is_common[second]]
+
+    frequent = spark.sparkContext.broadcast(table(count(common_pairs).where(F.col("n") > most)))
 
     def backed_off(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's number of words and its sum with all of them backed off."""
+        """Each document's number of words and its sum with all but the frequent bigrams backed off."""
         for batch in batches:
             for part in text_slices(batch, "text"):
                 data, offsets = flat_text(part["text"])
                 found, bounds = spaced_words(LOWER[data], offsets)
-                sums = bigram_rows(found, bounds, *table.value)[3]
+                owner, pairs, change, sums = bigram_rows(found, bounds, *shares.value)
+                often, at = find(pairs, frequent.value[0])
+                sums = sums + np.bincount(owner[often], change[often] + frequent.value[1][at[often]] - log_total, len(sums))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(bounds)), pa.array(sums, pa.float64())],
                                                  names=["doc_id", "n_words", "log_score"])
 
@@ -104,7 +149,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 ids = part["doc_id"].to_numpy()
                 data, offsets = flat_text(part["text"])
                 found, bounds = spaced_words(LOWER[data], offsets)
-                owner, pairs, change, _ = bigram_rows(found, bounds, *table.value)
+                owner, pairs, change, _ = bigram_rows(found, bounds, *shares.value)
+                rest = ~find(pairs, frequent.value[0])[0]
+                owner, pairs, change = owner[rest], pairs[rest], change[rest]
                 bucket = (pairs % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -114,8 +161,6 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(filled), *(pa.array(column, pa.binary()) for column in packed)],
                                                  names=["bucket", "owners", "pairs", "changes"])
 
-    log_total = float(np.log(max(total, 1)))
-
     def found_again(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count the bigrams of each bucket and sum the changes per document."""
         held: list = []
@@ -128,7 +173,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             often = count[slot] > 1
             change = np.log(count[slot[often]]) - log_total + changes[often]
             ids, place = np.unique(owners[often], return_inverse=True)
-            return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.bincount(place, change, len(ids)))],
+            return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.bincount(place, change, len(ids)), pa.float64())],
                                               names=["doc_id", "log_score"])
 
         for batch in batches:
@@ -141,7 +186,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         if held:
             yield summed()
 
-    # Going over the texts twice is cheaper than storing all bigrams beside their shuffle.
+    # Going over the texts again is cheaper than storing all bigrams beside their shuffle.
     first = texts.mapInArrow(backed_off, "doc_id bigint, n_words bigint, log_score double")
     changed = (texts.mapInArrow(spread, "bucket bigint, owners binary, pairs binary, changes binary")
                .repartition("bucket").sortWithinPartitions("bucket")

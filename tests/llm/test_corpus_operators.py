@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from stockroom.llm import bpe_lexicon, exact_dedup, near_dedup, ngram_scores, packing, quality_rules, secret_scans
@@ -97,7 +98,9 @@ def test_totals_follow_changes(docs, tmp_path):
     assert token_rollups.totals(spark, store).count() == 0
 
 
-def test_scores_like_a_plain_count(docs):
+@pytest.mark.parametrize("bucket", [1_000_000, 20])
+def test_scores_like_a_plain_count(docs, monkeypatch, bucket):
+    monkeypatch.setattr(ngram_scores, "BUCKET_BIGRAMS", bucket)  # few: "x x" is too frequent for a partition
     words = {key: text.lower().split() for key, text in _texts(docs).items()}
     one, two = Counter(), Counter()
     for text in words.values():
