@@ -9,8 +9,10 @@ as if it backed off, where the text lies; this needs the shares of frequent word
 only, since shares below ``1 / LEAST_PART`` count as that share (at most that many
 words lie above it, so the table can be sent to every task).  Then all bigrams are
 partitioned by hash.  Each partition holds all occurrences of its bigrams: it
-counts them, joins the counts back to the occurrences and returns, per document,
-what the bigrams found twice or more change in its sum.
+counts them, joins the counts back to the occurrences and returns what the bigrams
+found twice or more change in each document's sum.  Bigrams travel packed, one row for
+those of a slice of texts in a partition, and the changes go back packed to the same
+slice: what is moved is bounded by the number of bigrams at every size.
 
 A bigram too frequent for one partition is not partitioned.  Only two words that are
 that frequent themselves can form one, so these bigrams are counted beforehand with
@@ -24,6 +26,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,7 @@ BACKOFF = 0.4
 LEAST_PART = 100_000
 BUCKET_BIGRAMS = 1_000_000
 LEAST_BIGRAM_PART = 1_000_000
+NO_ID = -(1 << 63)
 
 
 def _counted(batches: Iterable[pa.RecordBatch],
@@ -93,14 +97,47 @@ def bigram_rows(words: np.ndarray, bounds: np.ndarray, known: np.ndarray,
     return owner[second], pairs, -share[second - 1] - share[second] - np.log(BACKOFF), backed_off
 
 
+def _runs(batches: Iterable[pa.RecordBatch], combine: Callable[[list], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``combine`` applied to the other columns of every run of rows with the same first column."""
+    held: list = []
+    current = None
+    for batch in batches:
+        for key, *row in zip(*(column.to_pylist() for column in batch.columns)):
+            if key != current and held:
+                yield combine(held)
+                held = []
+            current = key
+            held.append(row)
+    if held:
+        yield combine(held)
+
+
+def _packed_ids(ids: np.ndarray) -> bytes:
+    """Ids as steps, which are mostly small and so compress well."""
+    return np.diff(ids, prepend=np.int64(0)).tobytes()
+
+
+def _unpacked_ids(packed: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.cumsum(np.frombuffer(one, np.int64)) for one in packed])
+
+
+def _document_sums(rows: list) -> pa.RecordBatch:
+    """Changes of one slice of texts, summed per document."""
+    owners, changes = zip(*rows)
+    ids, place = np.unique(_unpacked_ids(owners), return_inverse=True)
+    sums = np.bincount(place, np.frombuffer(b"".join(changes), np.float32), len(ids))
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sums, pa.float64())], names=["doc_id", "log_score"])
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_words, log_score (sum) and mean_log_score.
 
     Words are lower-cased and lie between ASCII white space.  NULL and blank texts
-    have no words, a sum of 0 and no mean.
+    have no words, a sum of 0 and no mean.  Rows that share a doc_id, or have none, are
+    scored as one document.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def count(keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
         return (texts.select("text").mapInArrow(lambda batches: _counted(batches, keys), "key bigint, n bigint")
@@ -138,59 +175,62 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 found, bounds = spaced_words(LOWER[data], offsets)
                 owner, pairs, change, sums = bigram_rows(found, bounds, *shares.value)
                 often, at = find(pairs, frequent.value[0])
-                sums = sums + np.bincount(owner[often], change[often] + frequent.value[1][at[often]] - log_total, len(sums))
+                change = change[often] + frequent.value[1][at[often]] - log_total
+                sums = sums + np.bincount(owner[often], change, len(sums))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(bounds)), pa.array(sums, pa.float64())],
                                                  names=["doc_id", "n_words", "log_score"])
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row of packed bigrams per bucket, for some documents at a time."""
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                ids = part["doc_id"].to_numpy()
-                data, offsets = flat_text(part["text"])
-                found, bounds = spaced_words(LOWER[data], offsets)
-                owner, pairs, change, _ = bigram_rows(found, bounds, *shares.value)
-                rest = ~find(pairs, frequent.value[0])[0]
-                owner, pairs, change = owner[rest], pairs[rest], change[rest]
-                bucket = (pairs % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                columns = [values[order] for values in (ids[owner], pairs, change.astype(np.float16))]
-                filled = np.flatnonzero(np.diff(cuts))
-                packed = [[column[cuts[one]:cuts[one + 1]].tobytes() for one in filled] for column in columns]
-                yield pa.RecordBatch.from_arrays([pa.array(filled), *(pa.array(column, pa.binary()) for column in packed)],
-                                                 names=["bucket", "owners", "pairs", "changes"])
-
-    def found_again(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count the bigrams of each bucket and sum the changes per document."""
-        held: list = []
-        current = None
-
-        def summed() -> pa.RecordBatch:
-            owners, pairs, changes = (np.frombuffer(b"".join(column), dtype=kind) for column, kind in
-                                      zip(zip(*held), (np.int64, np.uint64, np.float16)))
-            _, slot, count = np.unique(pairs, return_inverse=True, return_counts=True)
-            often = count[slot] > 1
-            change = np.log(count[slot[often]]) - log_total + changes[often]
-            ids, place = np.unique(owners[often], return_inverse=True)
-            return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.bincount(place, change, len(ids)), pa.float64())],
-                                              names=["doc_id", "log_score"])
-
-        for batch in batches:
-            for bucket, *row in zip(*(batch[name].to_pylist() for name in ("bucket", "owners", "pairs", "changes"))):
-                if bucket != current and held:
-                    yield summed()
-                    held = []
-                current = bucket
-                held.append(row)
-        if held:
-            yield summed()
+        """One row of packed bigrams per bucket, for a slice of texts at a time."""
+        task = TaskContext.get().partitionId() << 32
+        slices = (part for batch in batches for part in text_slices(batch, "text"))
+        for number, part in enumerate(slices, task):
+            ids = part["doc_id"].to_numpy()
+            data, offsets = flat_text(part["text"])
+            owner, pairs, change, _ = bigram_rows(*spaced_words(LOWER[data], offsets), *shares.value)
+            rest = np.flatnonzero(~find(pairs, frequent.value[0])[0])
+            bucket = (pairs[rest] % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            order = rest[order]
+            rows = [(one, number, _packed_ids(ids[owner[at]]), pairs[at].tobytes(), change[at].astype(np.float16).tobytes())
+                    for one in np.flatnonzero(np.diff(cuts)) for at in [order[cuts[one]:cuts[one + 1]]]]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in
+                     zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+                    names=["bucket", "slice", "owners", "pairs", "changes"])
+
+    def counted_back(rows: list) -> pa.RecordBatch:
+        """Count the bigrams of a bucket; per slice, what those found again change in its documents."""
+        slices, owners, pairs, changes = zip(*rows)
+        row = np.repeat(np.arange(len(rows)), [len(one) // 8 for one in pairs])
+        ids = _unpacked_ids(owners)
+        _, slot, count = np.unique(np.frombuffer(b"".join(pairs), np.uint64), return_inverse=True, return_counts=True)
+        again = count[slot] > 1
+        change = np.log(count[slot]) - log_total + np.frombuffer(b"".join(changes), np.float16)
+        # Each document's bigrams lie together in a row.
+        first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (row[1:] != row[:-1])))
+        sums = np.add.reduceat(np.where(again, change, 0), first).astype(np.float32)
+        changed = np.logical_or.reduceat(again, first)
+        first, sums = first[changed], sums[changed]
+        cuts = np.searchsorted(row[first], np.arange(len(rows) + 1))
+        spans = list(zip(cuts[:-1], cuts[1:]))
+        filled = [(slices[place], _packed_ids(ids[first[a:b]]), sums[a:b].tobytes())
+                  for place, (a, b) in enumerate(spans) if a < b]
+        columns = zip(*filled) if filled else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in
+                                           zip(columns, (pa.int64(), pa.binary(), pa.binary()))],
+                                          names=["slice", "owners", "changes"])
 
     # Going over the texts again is cheaper than storing all bigrams beside their shuffle.
     first = texts.mapInArrow(backed_off, "doc_id bigint, n_words bigint, log_score double")
-    changed = (texts.mapInArrow(spread, "bucket bigint, owners binary, pairs binary, changes binary")
+    changed = (texts.mapInArrow(spread, "bucket bigint, slice bigint, owners binary, pairs binary, changes binary")
                .repartition("bucket").sortWithinPartitions("bucket")
-               .mapInArrow(found_again, "doc_id bigint, log_score double"))
+               .mapInArrow(lambda batches: _runs(batches, counted_back), "slice bigint, owners binary, changes binary")
+               .repartition("slice").sortWithinPartitions("slice")
+               .mapInArrow(lambda batches: _runs(batches, _document_sums), "doc_id bigint, log_score double"))
     return (first.unionByName(changed.withColumn("n_words", F.lit(0).cast("bigint")))
             .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
-            .withColumn("mean_log_score", F.try_divide("log_score", "n_words")))
+            .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_words", "log_score",
+                    F.try_divide("log_score", "n_words").alias("mean_log_score")))

@@ -115,6 +115,13 @@ def test_scores_like_a_plain_count(docs, monkeypatch, bucket):
         assert abs(row.log_score - log_score(words[row.doc_id])) <= 0.02 * max(1, row.n_words)
 
 
+def test_scores_of_rows_without_id(docs):
+    rows = docs.withColumn("doc_id", F.when(F.col("doc_id") > 5, F.col("doc_id")))
+    found = {row.doc_id: row.n_words for row in ngram_scores.score_documents(rows).collect()}
+    assert found[None] == 361 and len(found) == 6
+    assert ngram_scores.score_documents(docs.limit(0)).count() == 0
+
+
 def test_machine_learns_a_pair_that_single_terms_cannot():
     draw = np.random.default_rng(5)
     labels = draw.integers(0, 2, 600).astype(float)
