@@ -92,17 +92,20 @@ FROM d LEFT JOIN n ON n.seq = d.seq
 """
 
 
+def entries_by_reference(t: Tables) -> DataFrame:
+    """Ledger entries of operations with a reference code, identified by that code."""
+    ops = t.operations.where(F.col("reference_code").isNotNull()).select(
+        F.col("id").alias("_oid"), "reference_code")
+    return (unique_entries(t.stock_ledger).join(ops, F.col("operation_id") == F.col("_oid"))
+            .select(F.col("id").alias("source_id"), "reference_code", "move_type",
+                    "product_id", "from_location_id", "to_location_id", "quantity",
+                    "notes", "created_by", "created_at"))
+
+
 def backfill_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Re-add ledger entries by reference code; entries come from the ledger itself."""
     t = Tables(spark, root)
-    ledger = t.stock_ledger
-    ops = t.operations.where(F.col("reference_code").isNotNull()).select(
-        F.col("id").alias("_oid"), "reference_code")
-    entries = (unique_entries(ledger).join(ops, F.col("operation_id") == F.col("_oid"))
-               .select(F.col("id").alias("source_id"), "reference_code", "move_type",
-                       "product_id", "from_location_id", "to_location_id", "quantity",
-                       "notes", "created_by", "created_at"))
-    return merges.backfill_ledger(ledger, t.operations, entries).outcomes
+    return merges.backfill_ledger(t.stock_ledger, t.operations, entries_by_reference(t)).outcomes
 
 
 BACKFILL_LEDGER_SQL = """

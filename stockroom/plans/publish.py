@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.operators import ledger as led
-from stockroom.operators import backlog, merges, posting, quality
+from stockroom.operators import accounts, backlog, merges, posting, quality
 from stockroom.operators.fields import validate_records
 from stockroom.operators.operations import nest_operation_lines
+from stockroom.plans.document_loads import entries_by_reference
 from stockroom.plans.versioned_jobs import tried_operations
-from stockroom.session import scratch_path
+from stockroom.session import materialize, scratch_path
 from stockroom.sources.documents import export_json
 from stockroom.sources.snapshots import SnapshotStore
 from stockroom.sources.tables import Tables, scan_table
@@ -134,6 +135,40 @@ def run_catalog_load(spark: SparkSession, root: str, base: str) -> int | None:
                    reports={"catalog": backlog.catalog_outcomes(todo, [result.outcomes])})
 
 
+def run_account_import(spark: SparkSession, root: str, base: str) -> int | None:
+    """Import new rows of the folder's users table; the accepted ones form the store's users.
+
+    Rejected rows are kept with their reason in the version's report.  Accounts
+    accepted by earlier runs keep their login id and email.
+    """
+    job = "accounts"
+    store, version, t = _open(spark, root, base)
+    done = store.applied(job)
+    users = scan_table(spark, root, "users").where(F.col("id") > done)
+    last = users.agg(F.max("id")).first()[0]
+    if last is None:
+        return None
+    # Before the first import the store still shows the rows to be imported.
+    held = t.users.where(F.lit(done >= 0))
+    decided = materialize(accounts.import_accounts(held.unionByName(users)), "accounts")
+    accepted = decided.where(F.col("outcome") == "accepted").select("id", "login_id", "email", "role").distinct()
+    details = held.unionByName(users).drop("login_id", "email", "role").dropDuplicates(["id"])
+    return _commit(store, version, job, last,
+                   replace={"users": accepted.join(details, "id")},
+                   reports={"accounts": decided.where(F.col("id") > done)})
+
+
+def run_ledger_backfill(spark: SparkSession, root: str, base: str) -> int | None:
+    """Append the ledger entries missing under their reference code; balances stay as they are."""
+    store, version, t = _open(spark, root, base)
+    result = merges.backfill_ledger(t.stock_ledger, t.operations, entries_by_reference(t))
+    added = materialize(result.ledger, "backfill")
+    if added.isEmpty():
+        return None
+    return _commit(store, version, "backfill", -1, append={"stock_ledger": added},
+                   reports={"backfill": result.outcomes})
+
+
 def run_request_backlog(spark: SparkSession, root: str, base: str) -> int | None:
     """Apply everything new in the catalogue, adjustment and operation logs as one version."""
     store, version, t = _open(spark, root, base)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroom.operators.ledger import ledger_legs
-from stockroom.plans import master_data, posting_jobs, publish
+from stockroom.plans import account_reports, document_loads, master_data, posting_jobs, publish
+from stockroom.sources.schemas import SCHEMAS
 from stockroom.sources.snapshots import SnapshotStore
 from stockroom.sources.tables import scan_table
 
@@ -123,3 +124,47 @@ def test_backlog_is_applied_once_as_one_version(spark, data_dir, tmp_path, folde
     added = after.stock_ledger.join(before.stock_ledger, "id", "left_anti")
     assert total(after.stock_balances) == total(before.stock_balances) + total(ledger_legs(added))
     assert added.select("id").distinct().count() == added.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_accounts_are_imported_once(spark, data_dir, tmp_path, folder):
+    root, base = os.path.join(data_dir, folder), str(tmp_path / "store")
+    assert publish.run_account_import(spark, root, base) == 1
+    assert publish.run_account_import(spark, root, base) is None
+    store = SnapshotStore(spark, base)
+    outcomes = {row.id: row.outcome for row in account_reports.import_accounts(spark, root).collect()}
+    accepted = {key for key, outcome in outcomes.items() if outcome == "accepted"}
+    assert sorted(row.id for row in store.tables(1).users.collect()) == sorted(accepted)
+    report = spark.read.parquet(*store.paths(1)["report_accounts"])
+    assert {row.id: row.outcome for row in report.collect()} == outcomes
+
+
+def test_later_accounts_meet_those_imported_before(spark, tmp_path):
+    def folder(name, rows):  # accounts made up for the test
+        users = spark.createDataFrame(rows, "id bigint, login_id string, email string, full_name string")
+        for field in SCHEMAS["users"].fields:
+            if field.name not in users.columns:
+                users = users.withColumn(field.name, F.lit(None).cast(field.dataType))
+        users.write.parquet(str(tmp_path / name / "users.parquet"))
+        return str(tmp_path / name)
+    old = [(1, "first_one", "a@b.example", "First"), (2, "bad", "c@b.example", "Second")]
+    new = [(3, "first_one", "d@b.example", "Third"), (4, "fourth_1", "A@b.example", "Fourth"),
+           (5, "fifth_01", "c@b.example", "Fifth")]
+    base = str(tmp_path / "store")
+    publish.run_account_import(spark, folder("one", old), base)
+    version = publish.run_account_import(spark, folder("two", old + new), base)
+    store = SnapshotStore(spark, base)
+    report = spark.read.parquet(*store.paths(version)["report_accounts"])
+    assert {row.id: row.outcome for row in report.collect()} == {
+        3: "duplicate_login", 4: "duplicate_email", 5: "accepted"}
+    assert sorted(row.id for row in store.tables(version).users.collect()) == [1, 5]
+
+
+def test_backfill_appends_once(spark, data_dir, tmp_path):
+    root, base = os.path.join(data_dir, "sf0.01"), str(tmp_path / "store")
+    added = document_loads.backfill_ledger(spark, root).where("outcome = 'added'").count()
+    assert added and publish.run_ledger_backfill(spark, root, base) == 1
+    assert publish.run_ledger_backfill(spark, root, base) is None
+    before, after = (SnapshotStore(spark, base).tables(version) for version in (0, 1))
+    assert after.stock_ledger.count() == before.stock_ledger.count() + added
+    assert after.stock_balances.exceptAll(before.stock_balances).isEmpty()
