@@ -4,15 +4,17 @@ The score of a word w after v is ``count(v w) / count(v)`` where the bigram occu
 at least twice, else ``BACKOFF`` times the share of w.  A document's score is the
 mean of the logarithms over its words.
 
-The sum is split so that each bigram is shuffled once.  First every word is scored
-as if it backed off, where the text lies; this needs the shares of frequent words
-only, since shares below ``1 / LEAST_PART`` count as that share (at most that many
-words lie above it, so the table can be sent to every task).  Then all bigrams are
-partitioned by hash.  Each partition holds all occurrences of its bigrams: it
-counts them, joins the counts back to the occurrences and returns what the bigrams
-found twice or more change in each document's sum.  Bigrams travel packed, one row for
-those of a slice of texts in a partition, and the changes go back packed to the same
-slice: what is moved is bounded by the number of bigrams at every size.
+Every count is the true one.  The counts of frequent words (a share above
+``1 / LEAST_PART``, so at most that many) are sent to every task.  All other words are
+partitioned by hash, each occurrence with its two neighbours: a partition then holds
+all occurrences of a rare word and so all bigrams that it is part of, and counts both.
+Bigrams of two frequent words are partitioned by their own hash.
+
+The sum is split accordingly.  Frequent words are scored as if they backed off, where
+the text lies; the partitions return what rare words add and what the bigrams found
+twice or more change in each document's sum.  Words travel packed, one row for those of
+a slice of texts in a partition, and the changes go back packed to the same slice: what
+is moved is bounded by the number of words at every size.
 
 A bigram too frequent for one partition is not partitioned.  Only two words that are
 that frequent themselves can form one, so these bigrams are counted beforehand with
@@ -39,6 +41,10 @@ BUCKET_BIGRAMS = 1_000_000
 LEAST_BIGRAM_PART = 1_000_000
 NO_ID = -(1 << 63)
 
+#: Words as codes: a frequent one is its place in the table, a rare one its hash with this bit set.
+RARE = np.uint64(1 << 31)
+ABSENT = RARE - np.uint64(1)
+
 
 def _counted(batches: Iterable[pa.RecordBatch],
              keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -72,29 +78,72 @@ def find(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return known[at] == values, at
 
 
-def bigrams(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of the second word of every bigram, and the bigram's hash."""
-    begins = np.zeros(len(words) + 1, dtype=bool)
-    begins[bounds] = True
-    second = np.flatnonzero(~begins[:-1])
-    return second, mix(words[second - 1] * np.uint64(0x9E3779B97F4A7C15) + words[second])
+def coded(words: np.ndarray, bounds: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of all words and of the words before and after them in their text (``ABSENT`` at its ends)."""
+    is_known, at = find(words, known)
+    codes = np.where(is_known, at.astype(np.uint64), words | RARE)
+    before, after = np.append(ABSENT, codes), np.append(codes, ABSENT)
+    before[bounds] = after[bounds] = ABSENT
+    return codes, before[:-1], after[1:]
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of bigrams."""
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
+
 
+def _packed_codes(codes: np.ndarray, before: np.ndarray, after: np.ndarray) -> bytes:
+    """Codes with the words before them, and after them where they are rare; frequent words take half the room."""
+    held = np.concatenate([codes, before, after[codes & RARE > 0]])
+    return held.astype(np.uint32).tobytes() + (held[held & RARE > 0] >> np.uint64(32)).astype(np.uint32).tobytes()
 
-def bigram_rows(words: np.ndarray, bounds: np.ndarray, known: np.ndarray,
-                logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, hash and offset of every bigram, and each text's sum with all words backed off.
 
-    The offset is what to add to the logarithm of a bigram's count to get its
-    change of the sum.
+def _unpacked_codes(packed: bytes, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    parts = np.frombuffer(packed, np.uint32).astype(np.uint64)
+    rare = parts[:count] & RARE > 0
+    size = 2 * count + np.count_nonzero(rare)
+    held = parts[:size]
+    held[held & RARE > 0] |= parts[size:] << np.uint64(32)
+    after = np.full(count, ABSENT)
+    after[rare] = held[2 * count:]
+    return held[:count], held[count:2 * count], after
+
+
+def partition_scores(codes: np.ndarray, before: np.ndarray, after: np.ndarray, logs: np.ndarray,
+                     log_total: float) -> np.ndarray:
+    """What each word of a partition adds to its document's sum, in which frequent words are backed off already.
+
+    ``logs`` has the logarithms of the counts of frequent words.  A bigram of two rare
+    words is met at both: the second adds the bigram's count, the first takes off its own.
     """
-    count = len(bounds) - 1
-    owner = np.repeat(np.arange(count), np.diff(bounds))
-    share = np.full(len(words), -np.log(LEAST_PART))
-    is_known, at = find(words, known)
-    share[is_known] = logs[at[is_known]]
-    backed_off = np.bincount(owner, share + np.log(BACKOFF), count)
-    second, pairs = bigrams(words, bounds)
-    return owner[second], pairs, -share[second - 1] - share[second] - np.log(BACKOFF), backed_off
+    def log_counts(keys: np.ndarray) -> np.ndarray:
+        _, slot, count = np.unique(keys, return_inverse=True, return_counts=True)
+        return np.log(count)[slot]
+
+    def frequent(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are frequent, and the logarithms of their counts (0 for others)."""
+        held = np.flatnonzero(words < ABSENT)
+        found = np.zeros(len(words))
+        found[held] = logs[words[held].astype(np.int64)]
+        return words < ABSENT, found
+
+    back = np.log(BACKOFF) - log_total
+    is_frequent, count = frequent(codes)
+    rare = np.flatnonzero(~is_frequent)
+    count[rare] = log_counts(codes[rare])
+    added = np.where(is_frequent, 0, count + back)
+
+    second = np.flatnonzero(before != ABSENT)
+    pairs = log_counts(pair_keys(before[second], codes[second]))
+    second, pairs = second[pairs > 0], pairs[pairs > 0]
+    added[second] = pairs - frequent(before[second])[1] - np.where(is_frequent[second], count[second] + back, 0)
+
+    first = np.flatnonzero(after != ABSENT)
+    pairs = log_counts(pair_keys(codes[first], after[first]))
+    first, pairs = first[pairs > 0], pairs[pairs > 0]
+    next_frequent, next_count = frequent(after[first])
+    added[first] += np.where(next_frequent, pairs - next_count - back, 0) - count[first]
+    return added
 
 
 def _runs(batches: Iterable[pa.RecordBatch], combine: Callable[[list], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,66 +203,71 @@ def score_documents(docs: DataFrame) -> DataFrame:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     log_total = float(np.log(max(total, 1)))
     buckets = total // BUCKET_BIGRAMS + 1
-    words, logs = table(counts.where(F.col("n") * LEAST_PART > total))
-    shares = spark.sparkContext.broadcast((words, logs - log_total))
-
+    known = spark.sparkContext.broadcast(table(counts.where(F.col("n") * LEAST_PART > total)))
     most = max(total // LEAST_BIGRAM_PART, BUCKET_BIGRAMS)
-    common = spark.sparkContext.broadcast(table(counts.where(F.col("n") > most))[0])
 
     def common_pairs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        second, pairs = bigrams(words, bounds)
-        is_common = find(words, common.value)[0]
-        return pairs[is_common[second - 1] & is_common[second]]
+        codes, before, _ = coded(words, bounds, known.value[0])
+        both = np.flatnonzero((codes < ABSENT) & (before < ABSENT))
+        common = known.value[1] > np.log(most)
+        both = both[common[codes[both].astype(np.int64)] & common[before[both].astype(np.int64)]]
+        return pair_keys(before[both], codes[both])
 
     frequent = spark.sparkContext.broadcast(table(count(common_pairs).where(F.col("n") > most)))
 
     def backed_off(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's number of words and its sum with all but the frequent bigrams backed off."""
+        """Each document's number of words and the sum of its frequent words, all but the frequent bigrams backed off."""
+        logs = known.value[1]
         for batch in batches:
             for part in text_slices(batch, "text"):
                 data, offsets = flat_text(part["text"])
                 found, bounds = spaced_words(LOWER[data], offsets)
-                owner, pairs, change, sums = bigram_rows(found, bounds, *shares.value)
-                often, at = find(pairs, frequent.value[0])
-                change = change[often] + frequent.value[1][at[often]] - log_total
-                sums = sums + np.bincount(owner[often], change, len(sums))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(bounds)), pa.array(sums, pa.float64())],
+                codes, before, _ = coded(found, bounds, known.value[0])
+                held = np.flatnonzero(codes < ABSENT)
+                added = np.zeros(len(codes))
+                added[held] = logs[codes[held].astype(np.int64)] + np.log(BACKOFF) - log_total
+                often, at = find(pair_keys(before, codes), frequent.value[0])
+                added[often] = frequent.value[1][at[often]] - logs[before[often].astype(np.int64)]
+                sizes = np.diff(bounds)
+                sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), added, len(sizes))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sizes), pa.array(sums, pa.float64())],
                                                  names=["doc_id", "n_words", "log_score"])
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row of packed bigrams per bucket, for a slice of texts at a time."""
+        """One row of packed words per bucket, for a slice of texts at a time."""
         task = TaskContext.get().partitionId() << 32
         slices = (part for batch in batches for part in text_slices(batch, "text"))
         for number, part in enumerate(slices, task):
-            ids = part["doc_id"].to_numpy()
             data, offsets = flat_text(part["text"])
-            owner, pairs, change, _ = bigram_rows(*spaced_words(LOWER[data], offsets), *shares.value)
-            rest = np.flatnonzero(~find(pairs, frequent.value[0])[0])
-            bucket = (pairs[rest] % np.uint64(buckets)).astype(np.int64)
+            found, bounds = spaced_words(LOWER[data], offsets)
+            ids = np.repeat(part["doc_id"].to_numpy(), np.diff(bounds))
+            codes, before, after = coded(found, bounds, known.value[0])
+            rare, pairs = codes & RARE > 0, pair_keys(before, codes)
+            rest = np.flatnonzero(rare | (before < ABSENT) & ~find(pairs, frequent.value[0])[0])
+            bucket = (np.where(rare, mix(codes), pairs)[rest] % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             order = rest[order]
-            rows = [(one, number, _packed_ids(ids[owner[at]]), pairs[at].tobytes(), change[at].astype(np.float16).tobytes())
+            rows = [(one, number, _packed_ids(ids[at]), _packed_codes(codes[at], before[at], after[at]))
                     for one in np.flatnonzero(np.diff(cuts)) for at in [order[cuts[one]:cuts[one + 1]]]]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in
-                     zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
-                    names=["bucket", "slice", "owners", "pairs", "changes"])
+                     zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                    names=["bucket", "slice", "owners", "words"])
 
     def counted_back(rows: list) -> pa.RecordBatch:
-        """Count the bigrams of a bucket; per slice, what those found again change in its documents."""
-        slices, owners, pairs, changes = zip(*rows)
-        row = np.repeat(np.arange(len(rows)), [len(one) // 8 for one in pairs])
+        """Count the words and bigrams of a bucket; per slice, what they change in its documents."""
+        slices, owners, words = zip(*rows)
+        sizes = [len(one) // 8 for one in owners]
+        row = np.repeat(np.arange(len(rows)), sizes)
         ids = _unpacked_ids(owners)
-        _, slot, count = np.unique(np.frombuffer(b"".join(pairs), np.uint64), return_inverse=True, return_counts=True)
-        again = count[slot] > 1
-        change = np.log(count[slot]) - log_total + np.frombuffer(b"".join(changes), np.float16)
-        # Each document's bigrams lie together in a row.
+        codes = (np.concatenate(column) for column in zip(*map(_unpacked_codes, words, sizes)))
+        change = partition_scores(*codes, known.value[1], log_total)
+        # Each document's words lie together in a row.
         first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (row[1:] != row[:-1])))
-        sums = np.add.reduceat(np.where(again, change, 0), first).astype(np.float32)
-        changed = np.logical_or.reduceat(again, first)
-        first, sums = first[changed], sums[changed]
+        sums = np.add.reduceat(change, first).astype(np.float32)
+        first, sums = first[sums != 0], sums[sums != 0]
         cuts = np.searchsorted(row[first], np.arange(len(rows) + 1))
         spans = list(zip(cuts[:-1], cuts[1:]))
         filled = [(slices[place], _packed_ids(ids[first[a:b]]), sums[a:b].tobytes())
@@ -223,9 +277,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
                                            zip(columns, (pa.int64(), pa.binary(), pa.binary()))],
                                           names=["slice", "owners", "changes"])
 
-    # Going over the texts again is cheaper than storing all bigrams beside their shuffle.
+    # Going over the texts again is cheaper than storing all words beside their shuffle.
     first = texts.mapInArrow(backed_off, "doc_id bigint, n_words bigint, log_score double")
-    changed = (texts.mapInArrow(spread, "bucket bigint, slice bigint, owners binary, pairs binary, changes binary")
+    changed = (texts.mapInArrow(spread, "bucket bigint, slice bigint, owners binary, words binary")
                .repartition("bucket").sortWithinPartitions("bucket")
                .mapInArrow(lambda batches: _runs(batches, counted_back), "slice bigint, owners binary, changes binary")
                .repartition("slice").sortWithinPartitions("slice")

@@ -99,7 +99,9 @@ def test_totals_follow_changes(docs, tmp_path):
 
 
 @pytest.mark.parametrize("bucket", [1_000_000, 20])
-def test_scores_like_a_plain_count(docs, monkeypatch, bucket):
+@pytest.mark.parametrize("least_part", [100_000, 10_100, 3])  # few: some or most words are rare
+def test_scores_like_a_plain_count(docs, monkeypatch, bucket, least_part):
+    monkeypatch.setattr(ngram_scores, "LEAST_PART", least_part)
     monkeypatch.setattr(ngram_scores, "BUCKET_BIGRAMS", bucket)  # few: "x x" is too frequent for a partition
     words = {key: text.lower().split() for key, text in _texts(docs).items()}
     one, two = Counter(), Counter()
@@ -112,7 +114,7 @@ def test_scores_like_a_plain_count(docs, monkeypatch, bucket):
         return sum(math.log(two[text[at - 1], word] / one[text[at - 1]]) if at and two[text[at - 1], word] > 1
                    else math.log(0.4 * one[word] / total) for at, word in enumerate(text))
     for row in ngram_scores.score_documents(docs).collect():
-        assert abs(row.log_score - log_score(words[row.doc_id])) <= 0.02 * max(1, row.n_words)
+        assert abs(row.log_score - log_score(words[row.doc_id])) <= 1e-5 * max(1, row.n_words)
 
 
 def test_scores_of_rows_without_id(docs):
