@@ -27,13 +27,13 @@ from contextlib import ExitStack
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.text_arrays import SPACES, text_slices
-from stockroom.session import materialize
+from stockroom.session import materialize, with_row_keys
 
-_LOCAL = "doc_id bigint, n_points bigint, digest binary, local_id string, content binary"
+_LOCAL = "row bigint, doc_id bigint, n_points bigint, digest binary, local_id string, content binary"
 
 
 def _collapse(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
@@ -43,7 +43,7 @@ def _collapse(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.Rec
     for batch in batches:
         for part in text_slices(batch, "text"):
             rows: list[tuple] = []
-            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
+            for row, doc_id, text in zip(*(part[name].to_pylist() for name in ("row", "doc_id", "text"))):
                 text = text or ""
                 content = text.encode().translate(None, SPACES)
                 known = groups.get(content)
@@ -53,13 +53,13 @@ def _collapse(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.Rec
                     serial += 1
                     known = groups[content] = (f"{run}-{serial}", hashlib.sha256(content).digest())
                     held += len(content) + 200
-                    rows.append((doc_id, len(text), known[1], known[0], content))
+                    rows.append((row, doc_id, len(text), known[1], known[0], content))
                 else:
-                    rows.append((doc_id, len(text), known[1], known[0], None))
+                    rows.append((row, doc_id, len(text), known[1], known[0], None))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(
-                    zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.string(), pa.binary()))],
-                names=["doc_id", "n_points", "digest", "local_id", "content"])
+                    zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string(), pa.binary()))],
+                names=["row", "doc_id", "n_points", "digest", "local_id", "content"])
 
 
 def resolve_groups(rows: Iterable[tuple[str, bytes]], budget: int, level: int = 0,
@@ -113,30 +113,39 @@ def group_copies(docs: DataFrame, budget: int = 64 << 20) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
     ``keep_id`` is the document that stays for its content: the longest original
-    text (in code points), then the smallest doc_id.  ``text_sha256`` is the
+    text (in code points), then the smallest doc_id (NULL last).  ``kept`` marks one
+    row of each content, also where rows share a doc_id or have none.  ``text_sha256`` is the
     digest of the text without white space.  NULL and empty texts are equal, and
     so are texts of white space only; an empty table gives an empty result.
     Other columns of ``docs`` are ignored.  ``budget`` bounds the content bytes
     that a task holds at once.
     """
+    return _grouped(docs, F.monotonically_increasing_id(), budget).drop("row")
+
+
+def _grouped(docs: DataFrame, row: Column, budget: int) -> DataFrame:
+    """The result of ``group_copies`` with the number ``row`` of each row."""
     local = materialize(
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+        docs.select(row.alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
         .mapInArrow(lambda batches: _collapse(batches, budget), _LOCAL), "copies")
     found = (local.where(F.col("content").isNotNull()).select("local_id", "content", "digest")
              .repartition(F.col("digest")).drop("digest")
              .mapInArrow(lambda batches: _resolve(batches, budget), "local_id string, group_id string"))
-    # The staying row is the smallest (-length, doc_id), first per task and then per group.
-    order = F.struct((-F.col("n_points")).alias("shorter"), F.col("doc_id").alias("keep_id"))
+    # The staying row is the smallest (-length, doc_id, row), first per task and then per group.
+    order = F.struct((-F.col("n_points")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"),
+                     F.col("doc_id").alias("keep_id"), F.col("row").alias("keep_row"))
     parts = materialize(local.groupBy("local_id").agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("n"))
                         .join(found, "local_id"), "copy-groups")
-    whole = parts.groupBy("group_id").agg(F.min("best")["keep_id"].alias("keep_id"), F.sum("n").alias("group_size"))
+    whole = (parts.groupBy("group_id").agg(F.min("best").alias("best"), F.sum("n").alias("group_size"))
+             .select("group_id", "best.keep_id", "best.keep_row", "group_size"))
     labels = parts.select("local_id", "group_id").join(whole, "group_id")
-    return (local.select("doc_id", "local_id", "digest").join(labels, "local_id")
-            .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+    return (local.select("row", "doc_id", "local_id", "digest").join(labels, "local_id")
+            .select("row", "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
 
 def drop_copies(docs: DataFrame, budget: int = 64 << 20) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    kept = group_copies(docs, budget).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    rows, key = with_row_keys(docs)
+    kept = _grouped(rows, F.col(key), budget).where("kept").select(F.col("row").alias(key))
+    return rows.join(kept, key, "left_semi").select(*docs.columns)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.links import components
 from stockroom.llm.text_arrays import LOWER, flat_text, gather, mix, spaced_words, text_slices, word_runs
-from stockroom.session import materialize
+from stockroom.session import materialize, with_row_keys
 
 COORDINATES = 64
 MATCHES = 38
@@ -202,6 +202,15 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that stay, one of each group of near copies, with all their columns."""
-    kept = group_near_copies(docs, shingle_words, percent).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    """The rows of ``docs`` that stay, with all their columns.
+
+    Of each group of near copies the row with the smallest doc_id (NULL last) stays,
+    and one row only where several share it.
+    """
+    rows, key = with_row_keys(docs)
+    groups = group_near_copies(rows.select(F.col(key).alias("doc_id"), "text"), shingle_words, percent)
+    ids = rows.select(F.col(key).alias("row"), F.col("doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
+    kept = (groups.join(ids, groups["doc_id"] == ids["row"]).groupBy("component_id")
+            .agg(F.min(order)["row"].alias(key)).select(key))
+    return rows.join(kept, key, "left_semi").select(*docs.columns)

@@ -3,7 +3,7 @@
 Every version of a file is addressed by the digest of its content.  A scan looks
 up which (content, rule version) pairs the ledger already holds, scans one copy of
 each of the others, adds the result to the ledger and joins the findings back to
-every path that ever held the content.  Reverts, moves and copies therefore cost
+every version by the digest of its own content.  Reverts, moves and copies therefore cost
 nothing, and a new rule version scans everything again.
 
 The ledger is a folder with one Parquet table per scan.  A scan that is repeated
@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,23 +67,31 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return spark.read.schema(_LEDGER).option("recursiveFileLookup", "true").parquet(ledger)
 
 
-def scan_versions(versions: DataFrame, ledger: str, rules_version: int = RULES_VERSION) -> DataFrame:
-    """One row per version: path, blob, findings (array of kind, start, end).
+def _digest(text: Column) -> Column:
+    return F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256)
 
-    ``versions`` has a unique ``path`` per version and its ``text``.  A NULL text
-    is an empty one.  Texts of any length are scanned whole.
-    """
+
+def _scan_contents(versions: DataFrame, ledger: str, rules_version: int) -> DataFrame:
+    """Add what the ledger lacks for the texts of ``versions``; all its contents: blob, findings."""
     spark = versions.sparkSession
-    texts = versions.select("path", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    paths = texts.select("path", F.sha2("text", 256).alias("blob"))
     known = read_ledger(spark, ledger).where(F.col("rules_version") == rules_version).select("blob")
-    unseen = paths.groupBy("blob").agg(F.min("path").alias("path")).join(known, "blob", "left_anti")
-    scanned = (texts.join(unseen, "path").select("blob", "text").mapInArrow(_scan, T.StructType([_LEDGER[0], _LEDGER[2]]))
+    unseen = (versions.select(_digest(F.col("text")).alias("blob"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+              .groupBy("blob").agg(F.first("text").alias("text")).join(known, "blob", "left_anti"))
+    scanned = (unseen.select("blob", "text").mapInArrow(_scan, T.StructType([_LEDGER[0], _LEDGER[2]]))
                .select("blob", F.lit(rules_version).cast("bigint").alias("rules_version"), "findings"))
     scanned.write.parquet(f"{ledger}/scan-{uuid.uuid4().hex}")
-    findings = (read_ledger(spark, ledger).where(F.col("rules_version") == rules_version)
-                .groupBy("blob").agg(F.first("findings").alias("findings")))
-    return paths.join(findings, "blob").select("path", "blob", "findings")
+    return (read_ledger(spark, ledger).where(F.col("rules_version") == rules_version)
+            .groupBy("blob").agg(F.first("findings").alias("findings")))
+
+
+def scan_versions(versions: DataFrame, ledger: str, rules_version: int = RULES_VERSION) -> DataFrame:
+    """One row per version: path, blob, findings (array of kind, start, end).
+
+    ``versions`` has the ``path`` of each version, which may repeat or be NULL, and its
+    ``text``.  A NULL text is an empty one.  Texts of any length are scanned whole.
+    """
+    paths = versions.select("path", _digest(F.col("text")).alias("blob"))
+    return paths.join(_scan_contents(versions, ledger, rules_version), "blob").select("path", "blob", "findings")
 
 
 def secrets_by_document(docs: DataFrame, ledger: str | None = None) -> DataFrame:
@@ -102,9 +110,8 @@ def secrets_by_document(docs: DataFrame, ledger: str | None = None) -> DataFrame
 
 def mask_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     """``docs`` with every finding in ``text`` replaced by ``[secret]``; all rows and columns stay."""
-    found = scan_versions(docs.select(F.col("doc_id").alias("path"), "text"),
-                          ledger or scratch_path(docs.sparkSession, "secret-ledger"))
-    found = found.where(F.size("findings") > 0).select(F.col("path").alias("_path"), "findings")
+    found = _scan_contents(docs, ledger or scratch_path(docs.sparkSession, "secret-ledger"), RULES_VERSION)
+    found = found.where(F.size("findings") > 0).select(F.col("blob").alias("_blob"), "findings")
     # Overlapping findings are masked as one: text is copied only from beyond the last masked end.
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("upto"))
     text = F.col("text")
@@ -117,6 +124,6 @@ def mask_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
 
     masked = F.aggregate("findings", start, add, lambda state: F.concat(
         state["done"], F.substring(text, (state["upto"] + 1).cast("int"), F.length(text))))
-    return (docs.join(found, docs["doc_id"] == found["_path"], "left")
+    return (docs.join(found, _digest(docs["text"]) == found["_blob"], "left")
             .withColumn("text", F.when(F.col("findings").isNotNull(), masked).otherwise(text))
             .select(*[F.col(name) for name in docs.columns]))

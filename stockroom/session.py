@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -77,6 +78,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def with_row_keys(df: DataFrame, label: str = "rows") -> tuple[DataFrame, str]:
+    """``df`` with a number of its own for every row, and the name of that column.
+
+    The rows are written once, so each keeps its number however often they are read.
+    """
+    key = "_row"
+    while key.lower() in map(str.lower, df.columns):
+        key += "_"
+    return materialize(df.withColumn(key, F.monotonically_increasing_id()), label), key
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once as a Parquet table under the shared checkpoint folder and read it back.
 

@@ -63,6 +63,24 @@ def test_near_copies(docs):
     assert found == {**{place: place for place in found}, 4: 3, 5: 3, 7: 6}
 
 
+def test_rows_without_an_own_id_are_cleaned_one_by_one(docs):
+    story = " ".join(f"part{place}" for place in range(40))
+    secret = "password = 'abcdef123'"  # made up for the test, like all texts here
+    texts = [(None, "alone"), (None, story), (7, story), (7, story), (8, story + " end"), (9, secret), (9, "clean"), (None, secret + " ")]
+    rows = docs.sparkSession.createDataFrame(texts, "doc_id bigint, text string")
+
+    def held(found):
+        return sorted((row.doc_id or 0, row.text) for row in found.collect())
+    copies = exact_dedup.drop_copies(rows)
+    assert held(copies) == sorted([(0, "alone"), (7, story), (8, story + " end"), (9, "clean"), (0, secret + " ")])
+    assert exact_dedup.group_copies(rows).where("kept").count() == 5
+    assert held(near_dedup.drop_near_copies(rows)) == sorted([(0, "alone"), (7, story), (9, "clean"), (9, secret)])
+    assert held(secret_scans.mask_secrets(rows.where("doc_id = 9 or doc_id is null"))) == sorted(
+        [(0, "alone"), (0, story), (9, "[secret]'"), (9, "clean"), (0, "[secret]' ")])
+    found = secret_scans.secrets_by_document(rows).groupBy("doc_id").agg(F.count("*"), F.sum("n_assign")).collect()
+    assert {row[0]: tuple(row[1:]) for row in found} == {None: (3, 1), 7: (2, 0), 8: (1, 0), 9: (2, 1)}
+
+
 def test_packing_keeps_every_token(docs):
     library, texts = Tokenizer.from_file(default_vocabulary()), _texts(docs)
     got = {}
