@@ -14,6 +14,7 @@ shuffle.
 
 from __future__ import annotations
 
+import hashlib
 import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ from stockroom.session import materialize
 FIT_ROWS = 8_000
 LEAST_TEXTS = 5
 DEVIATIONS = 6.0
+PAIR_BLOCK = 1_000
 BEGINNINGS = (4, 5, 7)
 FACTORS = 4
 EPOCHS = 20
@@ -100,6 +102,64 @@ def telling_terms(texts: list[np.ndarray], labels: np.ndarray, share: float) ->
     return terms[(count >= LEAST_TEXTS) & (off >= DEVIATIONS * np.sqrt(count * share * (1 - share)))]
 
 
+def _unlikely_many(found: np.ndarray, count: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Whether ``found`` toxic texts of ``count`` exceed ``share`` as unlikely as by ``DEVIATIONS`` standard deviations."""
+    clean = count - found
+    gain = found * np.log(found / count / share) + clean * np.log(np.maximum(clean, 1) / count / (1 - share))
+    return (found > share * count) & (gain >= DEVIATIONS ** 2 / 2)
+
+
+def jointly_telling_terms(texts: list[np.ndarray], labels: np.ndarray, share: float) -> np.ndarray:
+    """Terms that make a text toxic together with another one, whatever each tells alone.
+
+    The share of toxic texts among those with both terms must exceed the share of the
+    more telling term and what the two shares add up to without an interaction.  Such a
+    pair lies in ``LEAST_TEXTS`` toxic texts at least, and so do its terms; no others are
+    paired.  Texts with the same terms count once, and terms of the same texts are paired as one.
+    """
+    own = list({text.tobytes(): place for place, text in enumerate(texts)}.values())
+    if not own:
+        return np.empty(0, np.uint64)
+    labels = labels[own]
+    terms, slot = np.unique(np.concatenate([texts[place] for place in own]), return_inverse=True)
+    owner = np.repeat(np.arange(len(own)), [len(texts[place]) for place in own])
+    often = np.flatnonzero(np.bincount(slot, labels[owner], len(terms)) >= LEAST_TEXTS)
+    if not len(often):
+        return terms[:0]
+    place = np.full(len(terms), -1)
+    place[often] = np.arange(len(often))
+    inside = np.flatnonzero(place[slot] >= 0)
+    held = np.zeros((len(often), len(own)), dtype=bool)
+    held[place[slot[inside]], owner[inside]] = True
+    del slot, owner, inside
+    _, single, member = np.unique(np.array([hashlib.sha256(row).hexdigest() for row in np.packbits(held, axis=1)]),
+                                  return_index=True, return_inverse=True)
+    held = held[single]
+
+    # One more text with the usual share keeps the odds finite.
+    shares = (held @ labels + share) / (held.sum(axis=1) + 1)
+    odds, usual = np.log(shares / (1 - shares)), np.log(share / (1 - share))
+    least = (DEVIATIONS ** 2 / 2 / -np.log(shares)).astype(np.float32)  # toxic texts to exceed a share that much
+    toxic, clean = held[:, labels > 0], held[:, labels == 0]
+    tells = np.zeros(len(held), dtype=bool)
+    del held
+    blocks = [slice(first, first + PAIR_BLOCK) for first in range(0, len(tells), PAIR_BLOCK)]
+    for number, left in enumerate(blocks):
+        left_toxic, left_clean = toxic[left].astype(np.float32), clean[left].astype(np.float32)
+        for right in blocks[number:]:
+            found = left_toxic @ toxic[right].T.astype(np.float32)
+            a, b = np.nonzero(found >= np.maximum(LEAST_TEXTS, np.minimum.outer(least[left], least[right])))
+            if not len(a):
+                continue
+            both = found[a, b] + (left_clean @ clean[right].T.astype(np.float32))[a, b]
+            found, both, a, b = found[a, b].astype(float), both.astype(float), a + left.start, b + right.start
+            more = np.where(np.abs(odds[a] - usual) > np.abs(odds[b] - usual), shares[a], shares[b])
+            added = 1 / (1 + np.exp(usual - odds[a] - odds[b]))
+            off = (a != b) & _unlikely_many(found, both, more) & _unlikely_many(found, both, added)
+            tells[a[off]] = tells[b[off]] = True
+    return terms[often[tells[member]]]
+
+
 def fit_machine(texts: list[np.ndarray], labels: np.ndarray, rate: float = 0.2, decay: float = 1e-4) -> Machine:
     """Fit by logistic loss with steps that shrink per weight; the same rows in the same order give the same model.
 
@@ -107,7 +167,7 @@ def fit_machine(texts: list[np.ndarray], labels: np.ndarray, rate: float = 0.2,
     """
     random = np.random.default_rng(0)
     share = np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3)
-    terms = telling_terms(texts, labels, share)
+    terms = np.union1d(telling_terms(texts, labels, share), jointly_telling_terms(texts, labels, share))
     model = Machine(terms, np.zeros(len(terms)), random.normal(0, 0.01, (len(terms), FACTORS)),
                     float(np.log(share / (1 - share))))
     if not 0 < labels.sum() < len(labels):

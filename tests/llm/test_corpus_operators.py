@@ -150,6 +150,16 @@ def test_machine_learns_a_pair_that_single_terms_cannot():
     assert ((model.scores(texts[400:]) >= 0.5) == labels[400:]).mean() > 0.95
 
 
+def test_machine_learns_pairs_of_neutral_terms():
+    draw = np.random.default_rng(5)
+    first, second = draw.integers(0, 3, (2, 3000))
+    labels = (first == second).astype(float)  # each term alone has the usual share of toxic texts
+    texts = [np.unique(np.append(draw.integers(100, 200, 5), [a, 10 + b])).astype(np.uint64) for a, b in zip(first, second)]
+    assert not len(toxicity.telling_terms(texts[:2000], labels[:2000], labels[:2000].mean()))
+    model = toxicity.fit_machine(texts[:2000], labels[:2000])
+    assert ((model.scores(texts[2000:]) >= 0.5) == labels[2000:]).mean() > 0.95
+
+
 def test_quality_measures(docs):
     rows = {row.doc_id: row for row in quality_rules.judge(docs).collect()}
     assert (rows[10].n_words, rows[10].n_repeat_words, rows[10].base_failed) == (30_000, 30_000, True)
