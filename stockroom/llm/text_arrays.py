@@ -31,16 +31,18 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _STEP)
-_powers = np.ones(1, dtype=np.uint64)
+_factors = np.ones(1, dtype=np.uint64)
 
 
-def _powers_up_to(count: int) -> np.ndarray:
-    global _powers
-    if len(_powers) < count:
-        factors = np.full(max(count, 4096), _STEP | np.uint64(1), dtype=np.uint64)
-        factors[0] = 1
-        _powers = np.cumprod(factors, dtype=np.uint64)
-    return _powers
+def _place_factors(count: int) -> np.ndarray:
+    """An odd factor for each place in a piece.
+
+    They have no pattern: with powers of one number, long words of a regular build would share a hash.
+    """
+    global _factors
+    if len(_factors) < count:
+        _factors = mix(np.arange(1, 2 * max(count, 2048), dtype=np.uint64) * _STEP) | np.uint64(1)
+    return _factors
 
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
@@ -76,7 +78,7 @@ def hash_pieces(data: np.ndarray, starts: np.ndarray, skipped: np.ndarray | None
     values = _BYTE_VALUES if skipped is None else np.where(skipped, np.uint64(0), _BYTE_VALUES)
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    terms = values[data[starts[0]:]] * _powers_up_to(int(lengths.max()) + 1)[place]
+    terms = values[data[starts[0]:]] * _place_factors(int(lengths.max()) + 1)[place]
     whole = mix(np.add.reduceat(terms, starts - starts[0]))
     if not first:
         return whole

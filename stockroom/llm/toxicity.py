@@ -88,18 +88,40 @@ def _joined(places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
             1 / np.sqrt(np.maximum(sizes, 1)))
 
 
-def telling_terms(texts: list[np.ndarray], labels: np.ndarray, share: float) -> np.ndarray:
+@dataclass
+class Occurrences:
+    """Which distinct terms lie in which texts; toxic texts come first, and texts with the same terms count once."""
+
+    terms: np.ndarray
+    slot: np.ndarray
+    owner: np.ndarray
+    toxic: int
+    clean: int
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray], labels: np.ndarray) -> Occurrences:
+        own = np.array(sorted({hashlib.sha256(text).digest(): place for place, text in enumerate(texts)}.values()), np.int64)
+        own = own[np.argsort(-labels[own], kind="stable")]
+        terms, slot = np.unique(np.concatenate([np.empty(0, np.uint64), *(texts[place] for place in own)]),
+                                return_inverse=True)
+        owner = np.repeat(np.arange(len(own), dtype=np.int32), [len(texts[place]) for place in own])
+        toxic = int((labels[own] > 0).sum())
+        return cls(terms, slot.astype(np.int32), owner, toxic, len(own) - toxic)
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Texts and toxic texts per term."""
+        size = len(self.terms)
+        return np.bincount(self.slot, minlength=size), np.bincount(self.slot[self.owner < self.toxic], minlength=size)
+
+
+def telling_terms(found: Occurrences, share: float) -> np.ndarray:
     """Terms in whose texts the share of toxic ones lies ``DEVIATIONS`` standard deviations off the usual ``share``.
 
     The many neutral words of long texts would otherwise drown the few that tell.
-    Texts with the same terms count once.
     """
-    own = {text.tobytes(): place for place, text in enumerate(texts)}.values()
-    joined = np.concatenate([np.empty(0, np.uint64), *(texts[place] for place in own)])
-    toxic = np.repeat(labels[list(own)], [len(texts[place]) for place in own]) if own else np.empty(0)
-    terms, slot, count = np.unique(joined, return_inverse=True, return_counts=True)
-    off = np.abs(np.bincount(slot, toxic, len(terms)) - share * count)
-    return terms[(count >= LEAST_TEXTS) & (off >= DEVIATIONS * np.sqrt(count * share * (1 - share)))]
+    count, toxic = found.counts()
+    off = np.abs(toxic - share * count)
+    return found.terms[(count >= LEAST_TEXTS) & (off >= DEVIATIONS * np.sqrt(count * share * (1 - share)))]
 
 
 def _unlikely_many(found: np.ndarray, count: np.ndarray, share: np.ndarray) -> np.ndarray:
@@ -109,55 +131,66 @@ def _unlikely_many(found: np.ndarray, count: np.ndarray, share: np.ndarray) -> n
     return (found > share * count) & (gain >= DEVIATIONS ** 2 / 2)
 
 
-def jointly_telling_terms(texts: list[np.ndarray], labels: np.ndarray, share: float) -> np.ndarray:
+def _packed_rows(found: Occurrences, chosen: np.ndarray) -> np.ndarray:
+    """One row of bits per chosen term: the toxic texts that hold it, padded to whole bytes, then the clean ones."""
+    place = np.full(len(found.terms), -1, dtype=np.int32)
+    place[chosen] = np.arange(len(chosen))
+    inside = np.flatnonzero(place[found.slot] >= 0)
+    row, text = place[found.slot[inside]], found.owner[inside]
+    order = np.argsort(row, kind="stable")
+    row, text = row[order], text[order] + np.where(text[order] >= found.toxic, -found.toxic % 8, 0)
+    packed = []
+    for first in range(0, len(chosen), PAIR_BLOCK):
+        part = slice(*np.searchsorted(row, [first, first + PAIR_BLOCK]))
+        held = np.zeros((min(PAIR_BLOCK, len(chosen) - first), found.toxic + -found.toxic % 8 + found.clean), dtype=bool)
+        held[row[part] - first, text[part]] = True
+        packed.append(np.packbits(held, axis=1))
+    return np.concatenate(packed)
+
+
+def jointly_telling_terms(found: Occurrences, share: float) -> np.ndarray:
     """Terms that make a text toxic together with another one, whatever each tells alone.
 
     The share of toxic texts among those with both terms must exceed the share of the
     more telling term and what the two shares add up to without an interaction.  Such a
     pair lies in ``LEAST_TEXTS`` toxic texts at least, and so do its terms; no others are
-    paired.  Texts with the same terms count once, and terms of the same texts are paired as one.
+    paired.  Terms of the same texts are paired as one.  The table of terms by texts stays
+    packed, one bit each, and is unpacked for two blocks of terms at a time.
     """
-    own = list({text.tobytes(): place for place, text in enumerate(texts)}.values())
-    if not own:
-        return np.empty(0, np.uint64)
-    labels = labels[own]
-    terms, slot = np.unique(np.concatenate([texts[place] for place in own]), return_inverse=True)
-    owner = np.repeat(np.arange(len(own)), [len(texts[place]) for place in own])
-    often = np.flatnonzero(np.bincount(slot, labels[owner], len(terms)) >= LEAST_TEXTS)
+    count, toxic = found.counts()
+    often = np.flatnonzero(toxic >= LEAST_TEXTS)
     if not len(often):
-        return terms[:0]
-    place = np.full(len(terms), -1)
-    place[often] = np.arange(len(often))
-    inside = np.flatnonzero(place[slot] >= 0)
-    held = np.zeros((len(often), len(own)), dtype=bool)
-    held[place[slot[inside]], owner[inside]] = True
-    del slot, owner, inside
-    _, single, member = np.unique(np.array([hashlib.sha256(row).hexdigest() for row in np.packbits(held, axis=1)]),
+        return found.terms[:0]
+    packed = _packed_rows(found, often)
+    _, single, member = np.unique(np.array([hashlib.sha256(row).digest().hex() for row in packed]),
                                   return_index=True, return_inverse=True)
-    held = held[single]
+    packed, count, toxic = packed[single], count[often[single]], toxic[often[single]]
 
     # One more text with the usual share keeps the odds finite.
-    shares = (held @ labels + share) / (held.sum(axis=1) + 1)
+    shares = (toxic + share) / (count + 1)
     odds, usual = np.log(shares / (1 - shares)), np.log(share / (1 - share))
     least = (DEVIATIONS ** 2 / 2 / -np.log(shares)).astype(np.float32)  # toxic texts to exceed a share that much
-    toxic, clean = held[:, labels > 0], held[:, labels == 0]
-    tells = np.zeros(len(held), dtype=bool)
-    del held
+    split = -(-found.toxic // 8)
+
+    def texts_of(block: slice, columns: slice) -> np.ndarray:
+        return np.unpackbits(packed[block, columns], axis=1).astype(np.float32)
+
+    tells = np.zeros(len(packed), dtype=bool)
     blocks = [slice(first, first + PAIR_BLOCK) for first in range(0, len(tells), PAIR_BLOCK)]
     for number, left in enumerate(blocks):
-        left_toxic, left_clean = toxic[left].astype(np.float32), clean[left].astype(np.float32)
+        left_toxic, left_clean = texts_of(left, slice(split)), texts_of(left, slice(split, None))
         for right in blocks[number:]:
-            found = left_toxic @ toxic[right].T.astype(np.float32)
-            a, b = np.nonzero(found >= np.maximum(LEAST_TEXTS, np.minimum.outer(least[left], least[right])))
+            hits = left_toxic @ texts_of(right, slice(split)).T
+            a, b = np.nonzero(hits >= np.maximum(LEAST_TEXTS, np.minimum.outer(least[left], least[right])))
             if not len(a):
                 continue
-            both = found[a, b] + (left_clean @ clean[right].T.astype(np.float32))[a, b]
-            found, both, a, b = found[a, b].astype(float), both.astype(float), a + left.start, b + right.start
+            both = hits[a, b] + (left_clean @ texts_of(right, slice(split, None)).T)[a, b]
+            hits, both, a, b = hits[a, b].astype(float), both.astype(float), a + left.start, b + right.start
             more = np.where(np.abs(odds[a] - usual) > np.abs(odds[b] - usual), shares[a], shares[b])
             added = 1 / (1 + np.exp(usual - odds[a] - odds[b]))
-            off = (a != b) & _unlikely_many(found, both, more) & _unlikely_many(found, both, added)
+            off = (a != b) & _unlikely_many(hits, both, more) & _unlikely_many(hits, both, added)
             tells[a[off]] = tells[b[off]] = True
-    return terms[often[tells[member]]]
+    return found.terms[often[tells[member]]]
 
 
 def fit_machine(texts: list[np.ndarray], labels: np.ndarray, rate: float = 0.2, decay: float = 1e-4) -> Machine:
@@ -167,7 +200,9 @@ def fit_machine(texts: list[np.ndarray], labels: np.ndarray, rate: float = 0.2,
     """
     random = np.random.default_rng(0)
     share = np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3)
-    terms = np.union1d(telling_terms(texts, labels, share), jointly_telling_terms(texts, labels, share))
+    found = Occurrences.of(texts, labels)
+    terms = np.union1d(telling_terms(found, share), jointly_telling_terms(found, share))
+    del found
     model = Machine(terms, np.zeros(len(terms)), random.normal(0, 0.01, (len(terms), FACTORS)),
                     float(np.log(share / (1 - share))))
     if not 0 < labels.sum() < len(labels):
@@ -214,21 +249,24 @@ def _terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Machine:
-    """Fit on at most ``fit_rows`` rows of ``labelled`` (doc_id, text, toxic), picked by a hash of doc_id.
+    """Fit on at most ``fit_rows`` documents of ``labelled`` (doc_id, text, toxic), picked by a hash of doc_id.
 
-    Rows without a label are left out; NULL texts count as empty.
+    Rows without a label are left out; NULL texts count as empty.  Of rows that share a
+    doc_id one counts.  Without any row, every text gets the lowest score.
     """
     place = F.xxhash64("doc_id")
     sample = (labelled.where(F.col("toxic").isNotNull())
               .select(place.alias("place"), F.col("text").cast("string").alias("text"),
                       F.col("toxic").cast("double").alias("toxic")))
     # The sample is bounded, so its rows may be gathered in one task.
-    limit = sample.select("place").orderBy("place").limit(fit_rows).agg(F.max("place")).scalar()
-    sample = sample.where(F.col("place") <= limit)
+    limit = sample.select("place").distinct().orderBy("place").limit(fit_rows).agg(F.max("place")).scalar()
+    sample = (sample.where(F.col("place") <= limit).groupBy("place").agg(F.min(F.struct("text", "toxic")).alias("row"))
+              .select("place", "row.text", "row.toxic"))
     fitted = materialize(
         sample.mapInArrow(_terms, "place bigint, terms binary, toxic double")
         .repartition(1).sortWithinPartitions("place").mapInArrow(_fit, "model binary"), "machine")
-    return pickle.loads(fitted.first()["model"])
+    row = fitted.first()
+    return pickle.loads(row["model"]) if row else fit_machine([], np.empty(0))
 
 
 def score(docs: DataFrame, model: Machine) -> DataFrame:

@@ -31,6 +31,21 @@ def test_ids_equal_the_library():
         [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_long_regular_words_are_told_apart(spark):
+    pattern = "".join("ab"[place.bit_count() % 2] for place in range(1024))
+    words = [pattern, pattern.translate(str.maketrans("ab", "ba"))]  # equal under many simple hashes
+    rows = spark.createDataFrame(list(enumerate(words)), "doc_id bigint, text string")
+    assert {row.doc_id: row.decoded for row in bpe_lexicon.encode_documents(rows).collect()} == dict(enumerate(words))
+    assert near_dedup.group_near_copies(rows).where("kept").count() == 2
+
+
+def test_toxicity_of_empty_tables(docs):
+    labels = docs.sparkSession.createDataFrame([(3, 1, 1), (6, 1, 0)], "doc_id bigint, quality int, toxic int")
+    assert toxicity.score_labelled(docs, labels.limit(0)).agg(F.count("*"), F.max("predicted")).first()[:] == (docs.count(), 0)
+    assert toxicity.score_labelled(docs.limit(0), labels).count() == 0
+    assert toxicity.drop_toxic(docs, labels.limit(0)).count() == docs.count()
+
+
 def test_lexicon_finds_its_words_only():
     words = sorted({b"a", b"ab", b"abc", b"bc", b"xbc", b"tion", b"nation", "é".encode()})
     tried = [*words, b"b", b"abcd", b"natio", b""]
@@ -155,7 +170,7 @@ def test_machine_learns_pairs_of_neutral_terms():
     first, second = draw.integers(0, 3, (2, 3000))
     labels = (first == second).astype(float)  # each term alone has the usual share of toxic texts
     texts = [np.unique(np.append(draw.integers(100, 200, 5), [a, 10 + b])).astype(np.uint64) for a, b in zip(first, second)]
-    assert not len(toxicity.telling_terms(texts[:2000], labels[:2000], labels[:2000].mean()))
+    assert not len(toxicity.telling_terms(toxicity.Occurrences.of(texts[:2000], labels[:2000]), labels[:2000].mean()))
     model = toxicity.fit_machine(texts[:2000], labels[:2000])
     assert ((model.scores(texts[2000:]) >= 0.5) == labels[2000:]).mean() > 0.95
 
