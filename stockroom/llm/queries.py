@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.llm.bpe_lexicon import encoded_digests
 from stockroom.llm.exact_dedup import group_copies
+from stockroom.llm.mixing import plan_mix
 from stockroom.llm.near_dedup import group_near_copies
 from stockroom.llm.ngram_scores import score_documents
 from stockroom.llm.packing import packed_pieces
@@ -62,3 +63,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as digests."""
     return encoded_digests(_documents(spark, sf_dir))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes of every document."""
+    return plan_mix(_documents(spark, sf_dir)).select("doc_id", "size", "source_size", "target", "taken", "copies")
