@@ -27,6 +27,7 @@ from stockroom.session import materialize
 
 POINTS = 16
 SECTIONS = 256
+ROUNDS = 200
 
 
 def is_finite(vector: str) -> Column:
@@ -78,6 +79,34 @@ class Inertia:
         return (low + high) / 2
 
 
+def project_interval(matrix: np.ndarray, low: float, high: float, inside: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``inside`` eigenvalues between ``low`` and ``high``, falling, and their unit eigenvectors as columns."""
+    size = len(matrix)
+    middle, radius = (low + high) / 2, (high - low) / 2
+    turns = np.exp(1j * np.pi * (np.arange(POINTS // 2) + 0.5) / (POINTS // 2))  # the lower half mirrors the upper
+    space = np.random.default_rng(0).normal(size=(size, min(size, 2 * inside + 4)))
+    error, spare, best = np.inf, 0, None
+    for _ in range(ROUNDS):
+        projected = sum((radius * turn * np.linalg.solve((middle + radius * turn) * np.eye(size) - matrix, space)).real
+                        for turn in turns) * 2 / POINTS
+        basis, _ = np.linalg.qr(projected)
+        values, inner = np.linalg.eigh(basis.T @ matrix @ basis)
+        space = basis @ inner
+        found = np.flatnonzero((values > low) & (values < high))[::-1]
+        if len(found) != inside:  # trial vectors still mix in neighbours from outside
+            continue
+        off = np.linalg.norm(matrix @ space[:, found] - space[:, found] * values[found], axis=0).max()
+        if off < error / 2:
+            error, spare, best = off, 0, (values[found], space[:, found])
+        else:
+            spare += 1
+        if spare == 3:  # rounding is reached
+            break
+    if error > 1e-10 * np.abs(matrix).sum(axis=1).max():
+        raise ArithmeticError(f"{inside} eigenvalues lie between {low} and {high}, but not all were found (error {error})")
+    return best
+
+
 def leading_components(covariance: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` largest eigenvalues, falling, and their unit eigenvectors as columns.
 
@@ -90,33 +119,23 @@ def leading_components(covariance: np.ndarray, count: int) -> tuple[np.ndarray,
     count = min(count, int(inertia.above(np.array([noise]))[0]))
     if not count:
         return np.empty(0), np.empty((size, 0))
-    top, inside, edge = inertia.value(1), count, inertia.value(count)
-    while inside < size and edge - (below := inertia.value(inside + 1)) <= 1e-9 * top:
-        inside, edge = inside + 1, below
-    low = (edge + below) / 2 if inside < size else edge - top
-    high = top + (edge - low)
-    middle, radius = (low + high) / 2, (high - low) / 2
-
-    turns = np.exp(1j * np.pi * (np.arange(POINTS // 2) + 0.5) / (POINTS // 2))  # the lower half mirrors the upper
-    space = np.random.default_rng(0).normal(size=(size, min(size, 2 * inside + 4)))
-    error, spare = np.inf, 0
-    while spare < 3:  # until further rounds gain nothing
-        projected = sum((radius * turn * np.linalg.solve((middle + radius * turn) * np.eye(size) - covariance, space)).real
-                        for turn in turns) * 2 / POINTS
-        basis, _ = np.linalg.qr(projected)
-        values, inner = np.linalg.eigh(basis.T @ covariance @ basis)
-        space = (basis @ inner)[:, ::-1]
-        values = values[::-1]
-        found = int((values > low).sum())
-        off = np.linalg.norm(covariance @ space[:, :inside] - space[:, :inside] * values[:inside], axis=0).max()
-        off = off if found == inside else np.inf
-        if off < error / 2:
-            error, best, spare = off, (values[:count], space[:, :count]), 0
-        else:
-            spare += 1
-    if error > 1e-10 * top:
-        raise ArithmeticError(f"{inside} eigenvalues lie above {low}, but {found} were found (error {error})")
-    return best
+    known = [inertia.value(rank) for rank in range(1, count + 1)]
+    while len(known) < size and known[-1] - (below := inertia.value(len(known) + 1)) <= 1e-9 * known[0]:
+        known.append(below)
+    known.append(below if len(known) < size else -known[0])
+
+    # A circle for each run of eigenvalues of one magnitude, so that small ones are not lost beside large ones.
+    cuts = [0, *(rank for rank in range(1, len(known) - 1) if known[rank] < known[rank - 1] / 2), len(known) - 1]
+    values, components = [], []
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        low = (known[last - 1] + known[last]) / 2
+        high = known[first] + max(known[last - 1] - low, (known[first] - low) / 4)
+        high = min(high, (known[first] + known[first - 1]) / 2) if first else high
+        inside = int(-np.diff(inertia.above(np.array([low, high])))[0])
+        part, vectors = project_interval(covariance, low, high, inside)
+        values.append(part)
+        components.append(vectors)
+    return np.concatenate(values)[:count], np.concatenate(components, axis=1)[:, :count]
 
 
 @dataclass

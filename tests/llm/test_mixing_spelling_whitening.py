@@ -100,6 +100,15 @@ def test_components_equal_a_full_decomposition(size):
     assert np.abs(np.sum(vectors[:, ::-1][:, :8] * components, axis=0)) == pytest.approx(1, abs=1e-12)
 
 
+def test_components_beside_a_very_frequent_vector():
+    rows = np.random.default_rng(7).normal(size=(3000, 64)) * 80
+    rows[::3] = np.random.default_rng(8).normal(size=64) * 4000
+    covariance = np.cov(rows.T, bias=True)
+    values, components = whitening.leading_components(covariance, 8)
+    assert values == pytest.approx(np.linalg.eigvalsh(covariance)[::-1][:8], rel=1e-9)
+    assert components.T @ covariance @ components == pytest.approx(np.diag(values), abs=1e-9 * values[0])
+
+
 def test_equal_and_missing_eigenvalues():
     turned, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(9, 9)))
     for wanted in ([5, 4, 4, 4, 4, 1, 1, 1, 1], [7, 2, 1, 0, 0, 0, 0, 0, 0], [0] * 9):
