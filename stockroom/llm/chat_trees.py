@@ -67,7 +67,7 @@ def format_conversations(messages: DataFrame, learned_role: str = "assistant") -
     """One row per conversation: conv_id, formatted, loss_spans (start, length in code points).
 
     ``messages`` has conv_id, node, parent, score, role and text.  A NULL role or
-    text is an empty one.  The loss spans cover exactly the texts of ``learned_role``.
+    text is an empty one; a message without a conv_id belongs to no conversation and is left out.  The loss spans cover exactly the texts of ``learned_role``.
     """
     role, text = (escape(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in ("role", "text"))
     head = F.concat(F.lit(TURN), role, F.lit(TEXT))

@@ -33,22 +33,17 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words inside runs of three words that occur twice or more.
 
-    Every run is one long: the upper bits of its hash and, below, its position.
-    After sorting, repeated runs are neighbours.
+    Runs are sorted by their hash, which makes repeated ones neighbours, and carry their position.
     """
     def count(hashes: Column) -> Column:
-        size = F.size(hashes)
-        low = F.expr("1L") * F.pow(F.lit(2), F.length(F.bin(size.cast("bigint")))).cast("bigint") - 1
-        runs = F.transform(F.slice(hashes, F.lit(1), F.greatest(size - 2, F.lit(0))), lambda value, place: (
-            F.xxhash64(value, F.get(hashes, place + 1), F.get(hashes, place + 2)).bitwiseAND(-1 - low)
-            .bitwiseOR(place.cast("bigint"))))
+        starts = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - 2, F.lit(0)))
+        runs = F.transform(starts, lambda value, place: F.struct(
+            F.xxhash64(value, F.get(hashes, place + 1), F.get(hashes, place + 2)).alias("run"), place.alias("place")))
 
         def repeated(ordered: Column) -> Column:
-            def same(one: Column, other: Column) -> Column:
-                return F.coalesce(one.bitwiseXOR(other) <= low, F.lit(False)) & (one.bitwiseXOR(other) >= 0)
-            hits = F.filter(ordered, lambda run, place: same(run, F.get(ordered, place - 1))
-                            | same(run, F.get(ordered, place + 1)))
-            return F.sort_array(F.transform(hits, lambda run: run.bitwiseAND(low)))
+            hits = F.filter(ordered, lambda one, at: F.coalesce(one["run"] == F.get(ordered, at - 1)["run"], F.lit(False))
+                            | F.coalesce(one["run"] == F.get(ordered, at + 1)["run"], F.lit(False)))
+            return F.sort_array(F.transform(hits, lambda one: one["place"].cast("bigint")))
 
         start = F.struct(F.lit(-3).cast("bigint").alias("last"), F.lit(0).cast("bigint").alias("total"))
         return F.aggregate(bind(F.sort_array(runs), repeated), start, lambda state, place: F.struct(

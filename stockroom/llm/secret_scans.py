@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.llm.text_arrays import text_slices
-from stockroom.session import scratch_path
+from stockroom.session import materialize, scratch_path
 
 RULES_VERSION = 1
 #: Kind, pattern, the group whose length counts, and its least length.
@@ -72,7 +72,11 @@ def _digest(text: Column) -> Column:
 
 
 def _scan_contents(versions: DataFrame, ledger: str, rules_version: int) -> DataFrame:
-    """Add what the ledger lacks for the texts of ``versions``; all its contents: blob, findings."""
+    """Add what the ledger lacks for the texts of ``versions``; its contents with findings: blob, findings.
+
+    These are few, and written once so that Spark knows their size: if they are small, they are
+    sent to the versions, and copies of one content need not meet in one task.
+    """
     spark = versions.sparkSession
     known = read_ledger(spark, ledger).where(F.col("rules_version") == rules_version).select("blob")
     unseen = (versions.select(_digest(F.col("text")).alias("blob"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -80,8 +84,8 @@ def _scan_contents(versions: DataFrame, ledger: str, rules_version: int) -> Data
     scanned = (unseen.select("blob", "text").mapInArrow(_scan, T.StructType([_LEDGER[0], _LEDGER[2]]))
                .select("blob", F.lit(rules_version).cast("bigint").alias("rules_version"), "findings"))
     scanned.write.parquet(f"{ledger}/scan-{uuid.uuid4().hex}")
-    return (read_ledger(spark, ledger).where(F.col("rules_version") == rules_version)
-            .groupBy("blob").agg(F.first("findings").alias("findings")))
+    found = read_ledger(spark, ledger).where((F.col("rules_version") == rules_version) & (F.size("findings") > 0))
+    return materialize(found.groupBy("blob").agg(F.first("findings").alias("findings")), "findings")
 
 
 def scan_versions(versions: DataFrame, ledger: str, rules_version: int = RULES_VERSION) -> DataFrame:
@@ -91,7 +95,8 @@ def scan_versions(versions: DataFrame, ledger: str, rules_version: int = RULES_V
     ``text``.  A NULL text is an empty one.  Texts of any length are scanned whole.
     """
     paths = versions.select("path", _digest(F.col("text")).alias("blob"))
-    return paths.join(_scan_contents(versions, ledger, rules_version), "blob").select("path", "blob", "findings")
+    return paths.join(_scan_contents(versions, ledger, rules_version), "blob", "left").select(
+        "path", "blob", F.coalesce("findings", F.array().cast(_SPANS)).alias("findings"))
 
 
 def secrets_by_document(docs: DataFrame, ledger: str | None = None) -> DataFrame:
@@ -111,7 +116,10 @@ def secrets_by_document(docs: DataFrame, ledger: str | None = None) -> DataFrame
 def mask_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     """``docs`` with every finding in ``text`` replaced by ``[secret]``; all rows and columns stay."""
     found = _scan_contents(docs, ledger or scratch_path(docs.sparkSession, "secret-ledger"), RULES_VERSION)
-    found = found.where(F.size("findings") > 0).select(F.col("blob").alias("_blob"), "findings")
+    name = "_found"
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    found = found.select(F.struct("blob", "findings").alias(name))
     # Overlapping findings are masked as one: text is copied only from beyond the last masked end.
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("upto"))
     text = F.col("text")
@@ -122,8 +130,8 @@ def mask_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
             F.lit("[secret]"))).otherwise(state["done"])
         return F.struct(fresh.alias("done"), F.greatest(state["upto"], one["end"]).alias("upto"))
 
-    masked = F.aggregate("findings", start, add, lambda state: F.concat(
+    masked = F.aggregate(f"{name}.findings", start, add, lambda state: F.concat(
         state["done"], F.substring(text, (state["upto"] + 1).cast("int"), F.length(text))))
-    return (docs.join(found, _digest(docs["text"]) == found["_blob"], "left")
-            .withColumn("text", F.when(F.col("findings").isNotNull(), masked).otherwise(text))
+    return (docs.join(found, _digest(text) == F.col(f"{name}.blob"), "left")
+            .withColumn("text", F.when(F.col(name).isNotNull(), masked).otherwise(text))
             .select(*[F.col(name) for name in docs.columns]))

@@ -117,7 +117,9 @@ def test_ledger_scans_a_content_once(docs, tmp_path):
     assert first[9] == 2 and sum(first.values()) == 2
     secret_scans.scan_versions(versions, ledger)
     assert secret_scans.read_ledger(docs.sparkSession, ledger).count() == held
-    masked = {row.doc_id: row.text for row in secret_scans.mask_secrets(docs).collect()}
+    clashing = docs.withColumns({"findings": F.lit("own"), "_found": F.lit("own"), "blob": F.lit("own")})
+    assert secret_scans.mask_secrets(clashing).columns == clashing.columns
+    masked = {row.doc_id: row.text for row in secret_scans.mask_secrets(clashing).collect()}
     assert masked[9] == "[secret]' and [secret]"
 
 
@@ -182,6 +184,17 @@ def test_quality_measures(docs):
     assert rows[3].n_repeat_words == 0
 
 
+def test_repeated_runs_like_a_plain_count(spark):
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices("abcdef", k=draw.randint(0, 60))) for _ in range(200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for row in quality_rules.measure(rows).collect():
+        words = texts[row.doc_id].split()
+        runs = Counter(zip(words, words[1:], words[2:]))
+        inside = {at + step for at, run in enumerate(zip(words, words[1:], words[2:])) if runs[run] > 1 for step in range(3)}
+        assert row.n_repeat_words == len(inside)
+
+
 def test_best_branch_is_formatted_and_read_back(spark):
     said = "</s>[INST] <|end|> \\ <\\"  # made-up control strings
     rows = spark.createDataFrame([(1, 1, None, 0.0, "user", said), (1, 2, 1, 1.0, "assistant", "low"),
