@@ -102,7 +102,7 @@ def match_reset_attempts(users: DataFrame, tokens: DataFrame, attempts: DataFram
     that code that is valid at ``ts`` 'invalid_or_expired'.  Otherwise the newest
     such token is 'matched'.
     """
-    valid = F.coalesce(F.col("email").rlike(r"^[^\s@]+@[^\s@.]+(\.[^\s@.]+)+$") & (F.char_length("otp") == 6),
+    valid = F.coalesce(F.col("email").rlike(EMAIL_PATTERN) & (F.char_length("otp") == 6),
                        F.lit(False))
     accounts = users.groupBy(F.col("email").alias("_email")).agg(F.min("id").alias("user_id"))
     tried = attempts.select("seq", "ts", "otp", valid.alias("_valid"), F.when(valid, F.lower("email")).alias("_email")) \

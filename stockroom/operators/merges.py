@@ -255,10 +255,10 @@ def update_products(products: DataFrame, requests: DataFrame) -> ProductUpdate:
     outcomes = judged.select("seq", outcome.alias("outcome"), "product_id", "sku",
                              "name", "category_id", "unit_of_measure", "reorder_level",
                              "per_unit_cost")
-    edits = outcomes.where(F.col("outcome") == "updated").select(
-        F.col("product_id").alias("_eid"),
-        F.struct("name", "sku", "category_id", "unit_of_measure", "reorder_level",
-                 "per_unit_cost").alias("_e"))
+    # Several spellings of one id ('7', '07') are edits of one product: the last one counts.
+    edits = outcomes.where(F.col("outcome") == "updated").groupBy(F.col("product_id").alias("_eid")).agg(
+        F.max_by(F.struct("name", "sku", "category_id", "unit_of_measure", "reorder_level",
+                          "per_unit_cost"), "seq").alias("_e"))
     joined = products.join(edits, products["id"] == edits["_eid"], "left")
     editable = {"name", "sku", "category_id", "unit_of_measure", "reorder_level",
                 "per_unit_cost"}

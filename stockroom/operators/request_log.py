@@ -31,7 +31,7 @@ from stockroom.session import materialize
 class LogResult(NamedTuple):
     outcomes: DataFrame  # seq, action, operation_id, outcome, lines_posted
     operations: DataFrame
-    lines: DataFrame
+    lines: DataFrame  # lines of created operations
     ledger: DataFrame  # new ledger rows
     balances: DataFrame
 
@@ -50,8 +50,6 @@ def process_operation_requests(requests: DataFrame, ops: DataFrame, lines: DataF
         "operation_id", F.col("seq").alias("_born"))
     new_ops = created.headers
     all_ops = ops.unionByName(new_ops)
-    all_lines = materialize(lines.dropDuplicates(["id"]).unionByName(created.lines),
-                            "request-log-lines")
     exists = (all_ops.select(F.col("id").alias("operation_id"), "status", "operation_type",
                              "from_location_id", "to_location_id")
               .join(born, "operation_id", "left"))
@@ -82,6 +80,9 @@ def process_operation_requests(requests: DataFrame, ops: DataFrame, lines: DataF
     as_of = (tried.select("seq", "operation_id").join(applied, "operation_id")
              .where(F.col("_sseq") < F.col("seq")).groupBy("seq")
              .agg(F.max_by("_sstatus", "_sseq").alias("_status_now")))
+    # Only lines of operations that are tried are read again below.
+    all_lines = materialize(lines.unionByName(created.lines).join(tried.select("operation_id"), "operation_id", "left_semi")
+                            .dropDuplicates(["id"]), "tried-lines")
     has_lines = all_lines.select(F.col("operation_id").alias("_lop")).distinct()
     screened = (tried.join(exists, "operation_id", "left").join(as_of, "seq", "left")
                 .join(has_lines, F.col("operation_id") == F.col("_lop"), "left"))
@@ -149,4 +150,4 @@ def process_operation_requests(requests: DataFrame, ops: DataFrame, lines: DataF
                          "from_location_id", "to_location_id"), "operation_id")
     new_ledger = ledger_rows(posted, ledger)
     new_balances = updated_balances(balances, ledger_legs(new_ledger))
-    return LogResult(outcomes, ops_out, all_lines, new_ledger, new_balances)
+    return LogResult(outcomes, ops_out, created.lines, new_ledger, new_balances)

@@ -135,14 +135,6 @@ def adjust_stock(spark: SparkSession, root: str) -> DataFrame:
                                 t.stock_balances, t.stock_ledger).outcomes
 
 
-def process_operation_requests(spark: SparkSession, root: str) -> DataFrame:
-    """The whole operations request log, served in arrival order."""
-    t = Tables(spark, root)
-    return request_log.process_operation_requests(
-        t.operation_requests, t.operations, t.operation_lines, t.stock_balances,
-        t.stock_ledger).outcomes
-
-
 def validate_operations(spark: SparkSession, root: str) -> DataFrame:
     """First validation per operation of every type, posted together in arrival order."""
     return _validations(spark, root, None).outcomes

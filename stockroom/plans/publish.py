@@ -3,10 +3,10 @@
 Every job that changes inventory state applies one request log to the newest
 committed snapshot version and commits the next version with the new
 tables, the appended ledger part and its per-request report (rejected
-requests keep their reason).  Each job's own progress is recorded in the
-commit: jobs that serve different requests of one log do not hold each other
-back, and a rerun after a stop applies only requests that no committed version
-has applied: nothing twice, nothing lost.
+requests keep their reason).  A version lists the requests served up to it by
+any job.  So a job that serves one kind of request does not hold the others
+back, and neither a rerun after a stop nor another job for the same log
+applies a request again.
 """
 
 from __future__ import annotations
@@ -19,16 +19,12 @@ from stockroom.operators import accounts, backlog, merges, posting, quality
 from stockroom.operators.fields import validate_records
 from stockroom.operators.operations import nest_operation_lines
 from stockroom.plans.document_loads import entries_by_reference
-from stockroom.plans.versioned_jobs import tried_operations
+from stockroom.plans.versioned_jobs import STATE_TABLES, open_requests
 from stockroom.session import materialize, scratch_path
 from stockroom.sources.documents import export_json
-from stockroom.sources.snapshots import SnapshotStore
+from stockroom.sources.snapshots import SERVED, SnapshotStore
 from stockroom.sources.tables import Tables, scan_table
 
-STATE_TABLES = ["categories", "warehouses", "locations", "products", "stock_balances",
-                "operations", "operation_lines", "stock_ledger", "users"]
-
-
 def _open(spark: SparkSession, root: str, base: str) -> tuple[SnapshotStore, int, Tables]:
     store = SnapshotStore(spark, base)
     store.start_from(root, STATE_TABLES)
@@ -36,19 +32,12 @@ def _open(spark: SparkSession, root: str, base: str) -> tuple[SnapshotStore, int
     return store, version, store.tables(version)
 
 
-def _pending(spark: SparkSession, root: str, store: SnapshotStore, log: str, job: str):
-    requests = scan_table(spark, root, log)
-    done = store.applied(job)
-    todo = requests.where(F.col("seq") > done)
-    last = todo.agg(F.max("seq")).first()[0]
-    return todo, last
-
-
-def _commit(store: SnapshotStore, version: int, job: str | dict[str, int], last_seq: int | None,
+def _commit(store: SnapshotStore, version: int, job: str,
             replace: dict[str, DataFrame] | None = None,
             append: dict[str, DataFrame] | None = None,
-            reports: dict[str, DataFrame] | None = None) -> int:
-    """Write and commit the next version; ``job`` may map several jobs to their last seq."""
+            reports: dict[str, DataFrame] | None = None,
+            served: dict[str, DataFrame] | None = None, last: int = -1) -> int:
+    """Write and commit the next version; ``served`` has the requests that it serves by log."""
     new = version + 1
     paths = store.paths(version)
     for name, df in (replace or {}).items():
@@ -57,82 +46,91 @@ def _commit(store: SnapshotStore, version: int, job: str | dict[str, int], last_
         paths[name] = paths.get(name, []) + [store.write_table(new, name, df)]
     for name, df in (reports or {}).items():
         paths[f"report_{name}"] = [store.write_table(new, f"report_{name}", df)]
-    store.commit(new, job if isinstance(job, dict) else {job: last_seq}, paths)
+    if served:
+        paths[SERVED] = paths.get(SERVED, []) + [store.write_served(new, served)]
+    store.commit(new, {job: last}, paths)
     return new
 
 
 def run_adjustments(spark: SparkSession, root: str, base: str) -> int | None:
     """Apply new manual adjustment requests: ledger rows, balances, outcomes."""
-    job = "adjustments"
     store, version, t = _open(spark, root, base)
-    todo, last = _pending(spark, root, store, "adjustment_requests", job)
-    if last is None:
+    todo, _ = open_requests(store, version, "adjustment_requests", scan_table(spark, root, "adjustment_requests"))
+    if todo.isEmpty():
         return None
     result = posting.adjust_stock(todo, t.products, t.locations, t.stock_balances,
                                   t.stock_ledger)
-    return _commit(store, version, job, last,
+    return _commit(store, version, "adjustments",
                    replace={"stock_balances": result.balances},
                    append={"stock_ledger": result.ledger},
-                   reports={"adjustments": result.outcomes})
+                   reports={"adjustments": result.outcomes}, served={"adjustment_requests": todo})
+
+
+def _operation_requests(spark: SparkSession, root: str, store: SnapshotStore, version: int, action: str):
+    """Requests of one action that no job has served, and operations whose validation was tried."""
+    todo, tried = open_requests(store, version, "operation_requests", scan_table(spark, root, "operation_requests"))
+    return todo.where(F.col("action") == action), tried
 
 
 def run_validations(spark: SparkSession, root: str, base: str,
                     types: tuple[str, ...] | None = None) -> int | None:
-    """Post new validation requests: ledger rows, balances, statuses, outcomes."""
-    job = "validations " + ",".join(sorted(types or ()))
+    """Post new validation requests: ledger rows, balances, statuses, outcomes.
+
+    Only the first validation of an operation is tried, whichever job tries it.  With
+    ``types``, requests for operations of other types are left for another run.
+    """
     store, version, t = _open(spark, root, base)
-    todo, last = _pending(spark, root, store, "operation_requests", job)
-    if last is None:
+    todo, tried = _operation_requests(spark, root, store, version, "validate")
+    todo = todo.where("operation_id is not null").join(tried, "operation_id", "left_anti")
+    if types:
+        wanted = t.operations.where(F.col("operation_type").isin(*types)).select(F.col("id").alias("operation_id"))
+        todo = todo.join(wanted, "operation_id", "left_semi")
+    if todo.isEmpty():
         return None
-    # Only the first validation of an operation is tried, also over several runs.
-    served = scan_table(spark, root, "operation_requests").where(F.col("seq") <= store.applied(job))
-    todo = todo.join(tried_operations(served), "operation_id", "left_anti")
     result = posting.post_validations(todo, t.operations, t.operation_lines,
                                       t.stock_balances, t.stock_ledger, types)
-    return _commit(store, version, job, last,
+    return _commit(store, version, "validations",
                    replace={"stock_balances": result.balances, "operations": result.operations},
                    append={"stock_ledger": result.ledger},
-                   reports={"validations": result.outcomes})
+                   reports={"validations": result.outcomes}, served={"operation_requests": todo})
 
 
 def run_status_changes(spark: SparkSession, root: str, base: str) -> int | None:
     """Apply new status change requests to the operations table."""
-    job = "status changes"
     store, version, t = _open(spark, root, base)
-    todo, last = _pending(spark, root, store, "operation_requests", job)
-    if last is None:
+    todo, _ = _operation_requests(spark, root, store, version, "status")
+    if todo.isEmpty():
         return None
     result = merges.set_operation_status(t.operations, todo)
-    return _commit(store, version, job, last,
+    return _commit(store, version, "status changes",
                    replace={"operations": result.operations},
-                   reports={"status_changes": result.outcomes})
+                   reports={"status_changes": result.outcomes}, served={"operation_requests": todo})
 
 
 def run_operation_creates(spark: SparkSession, root: str, base: str,
                           import_mode: bool = False) -> int | None:
     """Append headers and lines of new create requests (import skips known codes)."""
-    job = "imports" if import_mode else "creates"
     store, version, t = _open(spark, root, base)
-    todo, last = _pending(spark, root, store, "operation_requests", job)
-    if last is None:
+    todo, _ = _operation_requests(spark, root, store, version, "create")
+    if todo.isEmpty():
         return None
     load = merges.import_operations if import_mode else merges.create_operations
     result = load(t.operations, t.operation_lines, todo)
-    return _commit(store, version, job, last,
+    job = "imports" if import_mode else "creates"
+    return _commit(store, version, job,
                    append={"operations": result.headers, "operation_lines": result.lines},
-                   reports={"imports" if import_mode else "creates": result.outcomes})
+                   reports={job: result.outcomes}, served={"operation_requests": todo})
 
 
 def run_catalog_load(spark: SparkSession, root: str, base: str) -> int | None:
     """Apply new catalogue requests of every entity as one version."""
-    job = "catalogue"
     store, version, t = _open(spark, root, base)
-    todo, last = _pending(spark, root, store, "catalog_requests", job)
-    if last is None:
+    todo, _ = open_requests(store, version, "catalog_requests", scan_table(spark, root, "catalog_requests"))
+    if todo.isEmpty():
         return None
     result = backlog.apply_catalog_requests(t, todo)
-    return _commit(store, version, job, last, replace=result.tables, append={"stock_ledger": result.ledger},
-                   reports={"catalog": backlog.catalog_outcomes(todo, [result.outcomes])})
+    return _commit(store, version, "catalogue", replace=result.tables, append={"stock_ledger": result.ledger},
+                   reports={"catalog": backlog.catalog_outcomes(todo, [result.outcomes])}, served={"catalog_requests": todo})
 
 
 def run_account_import(spark: SparkSession, root: str, base: str) -> int | None:
@@ -153,9 +151,9 @@ def run_account_import(spark: SparkSession, root: str, base: str) -> int | None:
     decided = materialize(accounts.import_accounts(held.unionByName(users)), "accounts")
     accepted = decided.where(F.col("outcome") == "accepted").select("id", "login_id", "email", "role").distinct()
     details = held.unionByName(users).drop("login_id", "email", "role").dropDuplicates(["id"])
-    return _commit(store, version, job, last,
+    return _commit(store, version, job,
                    replace={"users": accepted.join(details, "id")},
-                   reports={"accounts": decided.where(F.col("id") > done)})
+                   reports={"accounts": decided.where(F.col("id") > done)}, last=last)
 
 
 def run_ledger_backfill(spark: SparkSession, root: str, base: str) -> int | None:
@@ -165,26 +163,21 @@ def run_ledger_backfill(spark: SparkSession, root: str, base: str) -> int | None
     added = materialize(result.ledger, "backfill")
     if added.isEmpty():
         return None
-    return _commit(store, version, "backfill", -1, append={"stock_ledger": added},
+    return _commit(store, version, "backfill", append={"stock_ledger": added},
                    reports={"backfill": result.outcomes})
 
 
 def run_request_backlog(spark: SparkSession, root: str, base: str) -> int | None:
     """Apply everything new in the catalogue, adjustment and operation logs as one version."""
     store, version, t = _open(spark, root, base)
-    logs = ("catalog_requests", "adjustment_requests", "operation_requests")
-    todo, progress = [], {}
-    for log in logs:
-        requests, last = _pending(spark, root, store, log, f"backlog {log}")
-        todo.append(requests)
-        if last is not None:
-            progress[f"backlog {log}"] = last
-    if not progress:
+    todo, tried = {}, None
+    for log in ("catalog_requests", "adjustment_requests", "operation_requests"):
+        todo[log], tried = open_requests(store, version, log, scan_table(spark, root, log))
+    if all(requests.isEmpty() for requests in todo.values()):
         return None
-    served = scan_table(spark, root, logs[2]).where(F.col("seq") <= store.applied(f"backlog {logs[2]}"))
-    result = backlog.apply_backlog(t, *todo, tried_before=tried_operations(served))
-    return _commit(store, version, progress, None, replace=result.tables, append={"stock_ledger": result.ledger},
-                   reports={"backlog": result.outcomes})
+    result = backlog.apply_backlog(t, *todo.values(), tried_before=tried)
+    return _commit(store, version, "backlog", replace=result.tables, append={"stock_ledger": result.ledger},
+                   reports={"backlog": result.outcomes}, served=todo)
 
 
 def apply_request_backlog(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,15 @@ version's files are never rewritten once committed, and rewriting an
 unfinished version (a replay after a crash) overwrites only its own folders.
 A table that did not change keeps the files of its parent version; an
 append-only table (the ledger) lists its parent's files plus the new part.
+
+A version also lists which requests have been served up to it, whichever job
+served them: several jobs may work on one log and none repeats another's work.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -19,6 +24,9 @@ from stockroom.sources.schemas import SCHEMAS
 from stockroom.sources.tables import Tables, table_path
 
 
+SERVED = "served_requests"
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -58,6 +66,19 @@ class SnapshotStore:
     def tables(self, version: int) -> Tables:
         return Tables(self.spark, paths=self.paths(version))
 
+    def served(self, version: int, log: str) -> DataFrame:
+        """``seq`` of the requests of ``log`` that any job has served up to a version."""
+        parts = self.paths(version).get(SERVED)
+        if not parts:
+            return self.spark.createDataFrame([], "seq bigint")
+        return self.spark.read.parquet(*parts).where(F.col("log") == log).select("seq")
+
+    def write_served(self, version: int, served: dict[str, DataFrame]) -> str:
+        """Write the requests (``seq``) that a version serves, by log."""
+        return self.write_table(version, SERVED, reduce(DataFrame.unionByName, [
+            requests.select(F.lit(log).alias("log"), F.col("seq").cast("bigint").alias("seq"))
+            for log, requests in served.items()]))
+
     def commit(self, version: int, progress: dict[str, int], paths: dict[str, list[str]]) -> None:
         """Publish a version; ``progress`` gives the last applied seq of each request log."""
         rows = [(version, log, applied_seq, name, p) for log, applied_seq in progress.items()

@@ -8,6 +8,7 @@ from serial_model import serial_adjustments, serial_request_log, serial_validati
 from stockroom.operators.posting import adjust_stock, post_validations
 from stockroom.operators.request_log import process_operation_requests
 from stockroom.plans import posting_jobs as pj
+from stockroom.plans import versioned_jobs
 from stockroom.sources.tables import Tables
 
 
@@ -37,7 +38,7 @@ def test_adjust_stock_equals_serial_replay(spark, data_dir, folder):
 def test_request_log_equals_serial_replay(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     got = {r.seq: (r.action, r.operation_id, r.outcome, r.lines_posted)
-           for r in pj.process_operation_requests(spark, root).collect()}
+           for r in versioned_jobs.process_operation_requests(spark, root).collect()}
     expected = serial_request_log(root)
     diff = {k: (got.get(k), expected.get(k)) for k in set(got) | set(expected)
             if got.get(k) != expected.get(k)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockroom.operators import merges, posting
 from stockroom.operators.ledger import balances_from_ledger
-from stockroom.plans import posting_jobs
+from stockroom.plans import posting_jobs, versioned_jobs
 from stockroom.sources.tables import Tables
 
 
@@ -42,7 +42,7 @@ def test_balance_change_equals_ledger_legs(spark, data_dir, types):
 
 
 @pytest.mark.parametrize("job", [posting_jobs.post_deliveries, posting_jobs.adjust_stock,
-                                 posting_jobs.process_operation_requests])
+                                 versioned_jobs.process_operation_requests])
 def test_results_do_not_depend_on_partitioning(spark, data_dir, job):
     root = os.path.join(data_dir, "odd")
     results = []

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroom.operators.ledger import ledger_legs
-from stockroom.plans import account_reports, document_loads, master_data, posting_jobs, publish
+from stockroom.plans import account_reports, document_loads, master_data, posting_jobs, publish, versioned_jobs
 from stockroom.sources.schemas import SCHEMAS
 from stockroom.sources.snapshots import SnapshotStore
 from stockroom.sources.tables import scan_table
@@ -56,7 +56,8 @@ def test_export_keeps_nulls_and_empty_lists(spark, data_dir, tmp_path):
     ops = pq.read_table(os.path.join(root, "operations.parquet")).num_rows
     assert len(docs) == ops
     assert all("validated_at" in d and "lines" in d for d in docs)
-    assert any(d["lines"] == [] for d in docs) or all(d["lines"] for d in docs)
+    with_lines = {row.operation_id for row in scan_table(spark, root, "operation_lines").collect()}
+    assert {d["id"] for d in docs if d["lines"]} == {d["id"] for d in docs} & with_lines
 
 
 def test_feed_ingest_appends_each_id_once(spark, data_dir, tmp_path):
@@ -168,3 +169,46 @@ def test_backfill_appends_once(spark, data_dir, tmp_path):
     before, after = (SnapshotStore(spark, base).tables(version) for version in (0, 1))
     assert after.stock_ledger.count() == before.stock_ledger.count() + added
     assert after.stock_balances.exceptAll(before.stock_balances).isEmpty()
+
+
+JOBS = [publish.run_adjustments, lambda *at: publish.run_validations(*at, types=("delivery",)), publish.run_status_changes,
+        publish.run_validations, publish.run_operation_creates, versioned_jobs.run_request_log, publish.run_catalog_load,
+        publish.run_request_backlog]
+
+
+@pytest.mark.parametrize("jobs", [JOBS, JOBS[::-1]], ids=["single jobs first", "whole backlog first"])
+def test_jobs_on_one_store_serve_every_request_once(spark, data_dir, tmp_path, jobs):
+    root, base = os.path.join(data_dir, "sf0.001"), str(tmp_path / "store")
+    versions = [job(spark, root, base) for job in jobs]
+    assert [version for version in versions if version] == list(range(1, 1 + sum(map(bool, versions))))
+    assert [job(spark, root, base) for job in jobs] == [None] * len(jobs)
+    store = SnapshotStore(spark, base)
+    version, _ = store.latest()
+    for log in ("adjustment_requests", "operation_requests", "catalog_requests"):
+        served = [row.seq for row in store.served(version, log).collect()]
+        assert sorted(served) == sorted(row.seq for row in scan_table(spark, root, log).select("seq").collect())
+    before, after = store.tables(0), store.tables(version)
+    added = after.stock_ledger.join(before.stock_ledger, "id", "left_anti")
+    assert added.count() and added.select("id").distinct().count() == added.count()
+    posted = added.where("operation_id is not null").groupBy("operation_id").count()
+    lines = after.operation_lines.select("operation_id", "id").distinct().groupBy("operation_id").agg(F.count("*").alias("lines"))
+    assert posted.join(lines, "operation_id").where("count > lines").isEmpty()
+
+    def stock(balances):
+        return {tuple(row) for row in balances.groupBy("product_id", "location_id").agg(F.sum("quantity").alias("q")).where("q <> 0").collect()}
+    legs = ledger_legs(added).select("product_id", "location_id", "quantity")
+    assert stock(after.stock_balances) == stock(before.stock_balances.select(*legs.columns).unionByName(legs))
+
+
+def test_changed_operations_of_the_published_log(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    changed = {row.operation_id: row for row in versioned_jobs.publish_operation_log(spark, root).collect()}
+    outcomes = versioned_jobs.process_operation_requests(spark, root).collect()
+    assert {key for key, row in changed.items() if row.is_new} == {row.operation_id for row in outcomes if row.outcome == "created"}
+    posted = {row.operation_id: row.lines_posted for row in outcomes if row.lines_posted}
+    assert {key: row.entries_added for key, row in changed.items() if row.entries_added} == posted
+    stored = {row.id: row for row in scan_table(spark, root, "operations").collect()}
+    for key, row in changed.items():
+        old = stored.get(key)
+        assert row.old_status == (old.status if old else None) and row.line_count >= row.entries_added
+        assert old is None or row.entries_added or (old.status, old.validated_at) != (row.new_status, row.validated_at)
