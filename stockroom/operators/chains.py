@@ -22,8 +22,8 @@ in parallel) and resumes the walk from their closing balances.
 
 Events use the columns of ``stockroom.operators.folds``; events of a split
 chain touch only their own group's location (receipts, deliveries,
-adjustments).  Groups flagged ``whole`` (a product with transfers, which link
-its locations) are folded whole.
+adjustments).  Groups flagged ``whole`` (locations of a product that transfers
+link) are folded whole.
 """
 
 from __future__ import annotations
@@ -76,10 +76,12 @@ def hot_groups(events: DataFrame, chunk_rows: int) -> DataFrame | None:
 
     Groups flagged ``whole`` span several locations and are never split.
     """
+    if events.count() <= chunk_rows:  # read from the file's statistics
+        return None
     splittable = ~F.col("whole") if "whole" in events.columns else F.lit(True)
     sizes = events.where(splittable).groupBy("g1", "g2").agg(F.count(F.lit(1)).alias("_n"))
-    hot = materialize(sizes.where(F.col("_n") > chunk_rows).select("g1", "g2"), "hot-groups")
-    return hot if hot.limit(1).count() > 0 else None
+    hot = sizes.where(F.col("_n") > chunk_rows).select("g1", "g2")
+    return None if hot.isEmpty() else materialize(hot, "hot-groups")
 
 
 def chunked_fold(events: DataFrame, chunk_rows: int = 1 << 20, hot: DataFrame | None = None) -> DataFrame:
@@ -138,8 +140,7 @@ def chunked_fold(events: DataFrame, chunk_rows: int = 1 << 20, hot: DataFrame |
         after = F.col("opening") + F.col("_before") + F.col("_d")
         result = result.unionByName(rows.select(
             "g1", "g2", "op", "line", F.lit(False).alias("failed"), F.col("_ok").alias("applied"),
-            F.when(F.col("_ok") & (F.col("kind") == "out"), after).alias("src_after"),
-            F.when(F.col("_ok") & (F.col("kind") != "out"), after).alias("dst_after")))
+            F.when(F.col("_ok"), after).alias("after")))
     for done in folded:
         result = result.unionByName(done)
     return result

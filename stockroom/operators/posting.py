@@ -16,8 +16,12 @@ order, which is what the fixed-point rounds below reproduce in parallel.
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -108,14 +112,34 @@ def check_operations(ops: DataFrame, lines: DataFrame, balances: DataFrame) -> D
                        (F.col("would_fail") & (F.col("line_id") == first)).alias("first_failure"))
 
 
-class Posting(NamedTuple):
-    """Results of posting a batch of validation requests."""
+@dataclass
+class Posting:
+    """Results of posting a batch of validation requests.
+
+    New tables are worked out when they are asked for, so a report of outcomes numbers no ledger rows.
+    """
 
     outcomes: DataFrame  # seq, operation_id, outcome, lines_posted
     posted_lines: DataFrame  # one row per posted line with its ledger values
-    ledger: DataFrame  # new ledger rows
-    balances: DataFrame  # the new stock_balances
-    operations: DataFrame  # the operations table with validated ones set to done
+    validated: DataFrame  # outcomes with the request's ts
+    stored_ledger: DataFrame
+    stored_balances: DataFrame
+    stored_operations: DataFrame
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """New ledger rows."""
+        return ledger_rows(self.posted_lines, self.stored_ledger)
+
+    @cached_property
+    def balances(self) -> DataFrame:
+        """The new stock_balances."""
+        return updated_balances(self.stored_balances, ledger_legs(self.ledger))
+
+    @cached_property
+    def operations(self) -> DataFrame:
+        """The operations table with validated ones set to done."""
+        return mark_validated(self.stored_operations, self.validated)
 
 
 def _first_requests(requests: DataFrame) -> DataFrame:
@@ -126,14 +150,52 @@ def _first_requests(requests: DataFrame) -> DataFrame:
             .select("operation_id", "r.seq", "r.ts", "r.user_id"))
 
 
-def _events(screened: DataFrame, lines: DataFrame, balances: DataFrame,
-            by_location: bool | None) -> DataFrame:
+def _label(pairs: pd.DataFrame) -> pd.DataFrame:
+    """The smallest location that each location of a product reaches over its transfers."""
+    keys, products = np.unique(pairs["product_id"], return_inverse=True)
+    sites, ends = np.unique(pairs[["src", "dst"]], return_inverse=True)
+    nodes, ends = np.unique(products[:, None] * len(sites) + ends.reshape(-1, 2), return_inverse=True)
+    ends = ends.reshape(-1, 2)
+    label, before = np.arange(len(nodes)), None
+    while before is None or (label != before).any():
+        before = label.copy()
+        least = label[ends].min(axis=1)
+        np.minimum.at(label, ends[:, 0], least)
+        np.minimum.at(label, ends[:, 1], least)
+        label = label[label]
+    return pd.DataFrame({"product_id": keys[nodes // len(sites)], "location_id": sites[nodes % len(sites)],
+                         "linked": sites[nodes[label] % len(sites)]})
+
+
+def _label_products(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Label the products of a sorted partition; the last product of a batch may go on in the next."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pd.concat([rest, batch])
+        over = (rest["product_id"] != rest["product_id"].iloc[-1]).to_numpy()
+        if over.any():
+            yield _label(rest[over])
+            rest = rest[~over]
+    if rest is not None:
+        yield _label(rest)
+
+
+def linked_locations(moves: DataFrame) -> DataFrame:
+    """(product_id, location_id, linked) for the locations between which ``moves`` (product_id, src, dst) shift stock.
+
+    Locations that are linked, directly or over others, share ``linked``.  A product has at most
+    as many pairs as there are pairs of locations, so each is labelled in one task.
+    """
+    pairs = moves.select("product_id", "src", "dst").distinct()
+    return (pairs.repartition("product_id").sortWithinPartitions("product_id")
+            .mapInPandas(_label_products, "product_id long, location_id long, linked long"))
+
+
+def _events(screened: DataFrame, lines: DataFrame, balances: DataFrame, transfers: bool = True) -> DataFrame:
     """Fold events for the lines of requests that pass screening.
 
-    Events are grouped by (product, location) when ``by_location`` is true
-    and by product when false.  With None it is decided per product: only a
-    product with a transfer among its events, which links its locations, is
-    grouped whole (``whole``), so other products keep small groups.
+    Events are grouped by product and location.  Where ``transfers`` link locations of a
+    product, those locations form one group (``whole``); its other locations stay apart.
     """
     # An operation of an unknown type moves no stock.
     ok = screened.where((F.col("outcome") == "passes") & F.col("operation_type").isin(*NOTES))
@@ -145,27 +207,22 @@ def _events(screened: DataFrame, lines: DataFrame, balances: DataFrame,
     src = F.when(t.isin("delivery", "internal"), F.col("from_location_id"))
     dst = F.when(t.isin("receipt", "internal", "adjustment"), F.col("to_location_id"))
     ev = ev.select("seq", "operation_id", "line", "product_id", kind.alias("kind"),
-                   src.alias("src"), dst.alias("dst"), cents("quantity").alias("q"))
+                   src.alias("src"), dst.alias("dst"), F.coalesce(src, dst).alias("location_id"),
+                   cents("quantity").alias("q"))
+    if transfers:
+        ev = materialize(ev, "lines")
+        ev = ev.join(linked_locations(ev.where("kind = 'move'")), ["product_id", "location_id"], "left")
+    else:
+        ev = ev.withColumn("linked", F.lit(None).cast("bigint"))
     stored = (balances.groupBy("product_id", "location_id")
               .agg(cents(F.sum("quantity")).alias("b")))
     s = stored.select("product_id", F.col("location_id").alias("src"), F.col("b").alias("src0"))
     d = stored.select("product_id", F.col("location_id").alias("dst"), F.col("b").alias("dst0"))
     ev = ev.join(s, ["product_id", "src"], "left").join(d, ["product_id", "dst"], "left")
-    guard_loc = F.coalesce(F.when(F.col("kind").isin("out", "move"), F.col("src")),
-                           F.col("dst"))
-    if by_location is None:
-        moves = ev.groupBy("product_id").agg(
-            F.max((F.col("kind") == "move").cast("int")).alias("_moves"))
-        ev = ev.join(moves, "product_id")
-        whole = F.col("_moves") == 1
-    else:
-        whole = F.lit(not by_location)
-    g2 = F.when(whole, F.lit(0).cast("bigint")).otherwise(guard_loc)
-    return ev.select(F.col("product_id").alias("g1"), g2.alias("g2"),
+    return ev.select(F.col("product_id").alias("g1"), F.coalesce("linked", "location_id").alias("g2"),
                      F.col("seq").alias("ord1"), F.col("line").alias("ord2"),
-                     F.col("operation_id").alias("op"), "line", "kind",
-                     F.col("product_id").alias("product"), "src", "dst", "q", "src0", "dst0",
-                     whole.alias("whole"))
+                     F.col("operation_id").alias("op"), "line", "kind", "src", "dst", "q", "src0", "dst0",
+                     F.col("linked").isNotNull().alias("whole"))
 
 
 def settle(events: DataFrame, chunk_rows: int | None = None) -> DataFrame:
@@ -189,11 +246,12 @@ def settle(events: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     cut = spark.createDataFrame([], "op long, cutoff long")
     result = materialize(fold(events.join(cut, "op", "left")))
     while True:
-        new_cut = result.where("failed").groupBy("op").agg(F.min("line").alias("cutoff"))
-        changed = (new_cut.alias("n").join(cut.alias("o"), "op", "full")
-                   .where(~F.col("n.cutoff").eqNullSafe(F.col("o.cutoff"))).select("op"))
-        cut = new_cut
-        if changed.limit(1).count() == 0:
+        # Written, because it is small and read several times below.
+        found = result.where("failed").groupBy("op").agg(F.min("line").alias("_found"))
+        cut = materialize(found.join(cut, "op", "full").select(
+            "op", F.col("_found").alias("cutoff"), (~F.col("_found").eqNullSafe(F.col("cutoff"))).alias("changed")), "cut-offs")
+        changed, cut = cut.where("changed").select("op"), cut.where("cutoff is not null").select("op", "cutoff")
+        if changed.isEmpty():
             return result.join(cut, "op", "left")
         groups = events.join(changed, "op", "left_semi").select("g1", "g2").distinct()
         again = fold(events.join(groups, ["g1", "g2"], "left_semi").join(cut, "op", "left"))
@@ -214,14 +272,13 @@ def post_validations(requests: DataFrame, ops: DataFrame, lines: DataFrame,
     screened = screen_operations(first, ops, lines)
     if types:
         screened = screened.where(F.col("operation_type").isin(*types))
-    by_location = None if types is None else "internal" not in types
-    events = _events(screened, lines, balances, by_location)
+    events = _events(screened, lines, balances, transfers=types is None or "internal" in types)
     if types is not None and set(types) <= {"receipt"}:
         settled = events.select("op", "line", F.lit(False).alias("failed"),
                                 F.lit(True).alias("applied"),
                                 F.lit(None).cast("bigint").alias("cutoff"))
     else:
-        settled = settle(events, chunk_rows=chunk_rows if by_location is not False else None)
+        settled = settle(events, chunk_rows=chunk_rows)
     per_op = settled.groupBy("op").agg(
         F.count_if("applied").cast("int").alias("lines_posted"),
         F.max("failed").alias("_failed"))
@@ -239,11 +296,8 @@ def post_validations(requests: DataFrame, ops: DataFrame, lines: DataFrame,
     posted = applied.join(ln, "line_id").dropDuplicates(["line_id"]).join(
         outcomes.select("operation_id", "seq", "ts", "user_id", "operation_type",
                         "from_location_id", "to_location_id"), "operation_id")
-    new_ledger = ledger_rows(posted, ledger)
-    new_balances = updated_balances(balances, ledger_legs(new_ledger))
-    new_ops = mark_validated(ops, outcomes)
     return Posting(outcomes.select("seq", "operation_id", "outcome", "lines_posted"),
-                   posted, new_ledger, new_balances, new_ops)
+                   posted, outcomes, ledger, balances, ops)
 
 
 def ledger_rows(posted: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -299,10 +353,33 @@ def parse_adjustment_requests(requests: DataFrame, products: DataFrame,
                          outcome.alias("outcome"))
 
 
-class Adjustments(NamedTuple):
+@dataclass
+class Adjustments:
+    """Results of manual adjustments; new tables are worked out when they are asked for."""
+
     outcomes: DataFrame  # seq, outcome, product_id, location_id, delta, current_quantity
-    ledger: DataFrame
-    balances: DataFrame
+    accepted: DataFrame  # accepted requests with their ts, user_id and notes
+    stored_ledger: DataFrame
+    stored_balances: DataFrame
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """New ledger rows."""
+        rows = self.accepted.select(
+            "seq", F.lit(None).cast("bigint").alias("operation_id"), "product_id",
+            F.lit("adjustment").alias("move_type"), F.lit(None).cast("bigint").alias("from_location_id"),
+            F.col("location_id").alias("to_location_id"), F.col("delta").alias("quantity"),
+            F.coalesce(F.nullif(F.col("notes"), F.lit("")), F.lit(MANUAL_NOTE)).alias("notes"),
+            F.col("user_id").alias("created_by"), F.col("ts").alias("created_at"))
+        return number_rows(rows, [F.col("seq")], "id", largest_id(self.stored_ledger)) \
+            .select("id", "operation_id", "product_id", "move_type", "from_location_id",
+                    "to_location_id", "quantity", "notes", "created_by", "created_at")
+
+    @cached_property
+    def balances(self) -> DataFrame:
+        """The new stock_balances."""
+        return updated_balances(self.stored_balances, self.accepted.select(
+            "product_id", "location_id", F.col("delta").alias("quantity"), F.col("ts").alias("created_at")))
 
 
 def adjust_stock(requests: DataFrame, products: DataFrame, locations: DataFrame,
@@ -321,31 +398,17 @@ def adjust_stock(requests: DataFrame, products: DataFrame, locations: DataFrame,
         F.col("product_id").alias("g1"), F.col("location_id").alias("g2"),
         F.col("seq").alias("ord1"), F.col("seq").alias("ord2"), F.col("seq").alias("op"),
         F.col("seq").alias("line"), F.lit(None).cast("bigint").alias("cutoff"),
-        F.lit("adj").alias("kind"), F.col("product_id").alias("product"),
+        F.lit("adj").alias("kind"),
         F.lit(None).cast("bigint").alias("src"), F.col("location_id").alias("dst"),
         cents("delta").alias("q"), F.lit(None).cast("bigint").alias("src0"), "dst0")
-    folded = chunked_fold(ev, chunk_rows).select(F.col("op").alias("_seq"), "applied",
-                                                 "dst_after")
+    folded = chunked_fold(ev, chunk_rows).select(F.col("op").alias("_seq"), "applied", "after")
     joined = parsed.join(folded, parsed["seq"] == folded["_seq"], "left")
     outcome = F.coalesce(F.col("outcome"),
                          F.when(F.col("applied"), "accepted").otherwise("below_zero"))
     outcomes = joined.select(
         "seq", outcome.alias("outcome"), "product_id", "location_id", "delta",
-        F.when(F.col("applied"), from_cents("dst_after")).alias("current_quantity"),
+        F.when(F.col("applied"), from_cents("after")).alias("current_quantity"),
         "ts", "user_id", "notes")
-    accepted = outcomes.where(F.col("outcome") == "accepted")
-    rows = accepted.select(
-        "seq", F.lit(None).cast("bigint").alias("operation_id"), "product_id",
-        F.lit("adjustment").alias("move_type"), F.lit(None).cast("bigint").alias("from_location_id"),
-        F.col("location_id").alias("to_location_id"), F.col("delta").alias("quantity"),
-        F.coalesce(F.nullif(F.col("notes"), F.lit("")), F.lit(MANUAL_NOTE)).alias("notes"),
-        F.col("user_id").alias("created_by"), F.col("ts").alias("created_at"))
-    new_ledger = number_rows(rows, [F.col("seq")], "id", largest_id(ledger)) \
-        .select("id", "operation_id", "product_id", "move_type", "from_location_id",
-                "to_location_id", "quantity", "notes", "created_by", "created_at")
-    deltas = accepted.select("product_id", "location_id", F.col("delta").alias("quantity"),
-                             F.col("ts").alias("created_at"))
     return Adjustments(
-        outcomes.select("seq", "outcome", "product_id", "location_id", "delta",
-                        "current_quantity"),
-        new_ledger, updated_balances(balances, deltas))
+        outcomes.select("seq", "outcome", "product_id", "location_id", "delta", "current_quantity"),
+        outcomes.where(F.col("outcome") == "accepted"), ledger, balances)

@@ -97,7 +97,7 @@ def process_operation_requests(requests: DataFrame, ops: DataFrame, lines: DataF
               .otherwise("passes"))
     screened = screened.select("seq", "ts", "user_id", "operation_id", "operation_type",
                                "from_location_id", "to_location_id", screen.alias("outcome"))
-    events = _events(screened, all_lines, balances, by_location=None)
+    events = _events(screened, all_lines, balances)
     settled = settle(events, chunk_rows=chunk_rows)
     per_op = settled.groupBy("op").agg(
         F.count_if("applied").cast("int").alias("lines_posted"),

@@ -2,12 +2,14 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from stockroom.operators import folds
 from stockroom.operators.chains import chunked_fold
 
 SCHEMA = ("g1 long, g2 long, ord1 long, ord2 long, op long, line long, cutoff long, "
-          "kind string, product long, src long, dst long, q long, src0 long, dst0 long")
+          "kind string, src long, dst long, q long, src0 long, dst0 long")
 
 
 def _loop(events):
@@ -50,7 +52,7 @@ def _as_fold_rows(events):
     rows = []
     for g1, g2, seq, kind, q, opening, cutoff in events:
         out = kind == "out"
-        rows.append((g1, g2, seq, seq, seq, seq, cutoff, kind, g1, g2 if out else None,
+        rows.append((g1, g2, seq, seq, seq, seq, cutoff, kind, g2 if out else None,
                      None if out else g2, q, opening if out else None, None if out else opening))
     return rows
 
@@ -59,6 +61,36 @@ def _as_fold_rows(events):
 def test_chunked_fold_equals_loop(spark, chunk_rows):
     events = _events()
     df = spark.createDataFrame(_as_fold_rows(events), SCHEMA)
-    got = {r.op: (r.failed, r.applied, r.src_after if r.src_after is not None else r.dst_after)
+    got = {r.op: (r.failed, r.applied, r.after)
            for r in chunked_fold(df, chunk_rows).collect()}
     assert got == _loop(events)
+
+
+@pytest.mark.parametrize("run_lines", [1, 3, 512])
+def test_fold_of_linked_locations_equals_loop(monkeypatch, run_lines):
+    # Made-up lines that take from and add to a few locations, cut into small batches.
+    monkeypatch.setattr(folds, "RUN_LINES", run_lines)
+    rng = random.Random(run_lines)
+    for _ in range(60):
+        rows, expected, balances = [], [], {}
+        for group in range(rng.randint(1, 8)):
+            openings = {site: rng.choice((0, -5, 30, 200)) for site in range(rng.randint(1, 3))}
+            for _ in range(rng.randint(1, 25)):
+                place, other = rng.choice(list(openings)), rng.choice([None, *openings])
+                q, allowed = rng.randint(-3, 40), rng.random() < 0.9
+                guarded = other is not None or rng.random() < 0.5
+                amount = (-q if guarded else q) if allowed else 0
+                for site in openings:
+                    balances.setdefault((group, site), openings[site])
+                failed = guarded and balances[group, place] < q
+                if not failed:
+                    balances[group, place] += amount
+                expected.append((failed, allowed and not failed, balances[group, place] if allowed and not failed else None))
+                if not failed and other is not None:
+                    balances[group, other] -= amount
+                rows.append({"g1": group, "g2": 0, "op": len(rows), "line": len(rows), "allowed": allowed, "place": place,
+                             "other": folds._NOWHERE if other is None else other, "need": q if guarded else folds._NOWHERE,
+                             "amount": amount, "opening": openings[place], "other_opening": openings.get(other, 0)})
+        got = [(row["failed"], row["applied"], row["after"]) for part in folds._fold(iter(
+            pa.Table.from_pylist(rows).to_batches(rng.choice((3, 17, 1000))))) for row in part.to_pylist()]
+        assert got == expected
