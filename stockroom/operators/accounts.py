@@ -6,11 +6,16 @@ checked without credentials.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import char_len, trim_ws
 from stockroom.operators.fields import EMAIL_PATTERN, LOGIN_PATTERN, ROLES
+from stockroom.operators.links import components
 from stockroom.session import materialize
 
 
@@ -54,43 +59,63 @@ def normalized_accounts(users: DataFrame) -> DataFrame:
         F.when(valid, None).otherwise(F.lit("invalid")).alias("outcome"))
 
 
+def _accept_in_order(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Accept accounts whose keys are both free; rows come sorted by group and id, and groups share no keys."""
+    group, taken = None, set()
+    for batch in batches:
+        keep = []
+        for of, login, email in zip(batch["component_id"], batch["login_id"], batch["email"]):
+            if of != group:
+                group, taken = of, set()
+            keep.append((login, "login") not in taken and (email, "email") not in taken)
+            if keep[-1]:
+                taken |= {(login, "login"), (email, "email")}
+        yield batch.loc[keep, ["id", "login_id", "email"]]
+
+
+def accepted_accounts(valid: DataFrame) -> DataFrame:
+    """(id, login_id, email) of the rows that find both keys free when all are taken in id order.
+
+    An account that comes first with both of its keys is accepted, and whoever shares a key
+    with it is out; that settles single accounts and keys that very many rows share.  What two
+    such steps leave is decided in order, but only among accounts that share keys, directly or
+    over others.  Later copies of a pair of keys can never be accepted.
+    """
+    left = valid.groupBy("login_id", "email").agg(F.min("id").alias("id"))
+    found = []
+    for _ in range(2):
+        login = left.groupBy("login_id").agg(F.min("id").alias("_login"))
+        email = left.groupBy("email").agg(F.min("id").alias("_email"))
+        judged = materialize(left.join(login, "login_id").join(email, "email"), "accounts")
+        first = judged.where((F.col("id") == F.col("_login")) & (F.col("id") == F.col("_email"))).select("id", "login_id", "email")
+        found.append(first)
+        left = judged.join(first, "login_id", "left_anti").join(first, "email", "left_anti")
+        if left.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        left = left.select("id", "login_id", "email")
+    left = materialize(left, "accounts")
+    shared = [left.select(F.col("id").alias("a"), key).join(left.groupBy(key).agg(F.min("id").alias("b")), key).select("a", "b")
+              for key in ("login_id", "email")]
+    grouped = left.join(components(shared[0].union(shared[1])).withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
+    found.append(grouped.select("id", "login_id", "email", F.coalesce("component_id", "id").alias("component_id"))
+                 .repartition("component_id").sortWithinPartitions("component_id", "id")
+                 .mapInPandas(_accept_in_order, "id long, login_id string, email string"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def import_accounts(users: DataFrame) -> DataFrame:
     """Import accounts in id order, rejecting duplicates of earlier *accepted* rows.
 
-    A rejected row reserves neither key, so acceptance is decided in rounds:
-    rows sharing a key with an accepted row are rejected (that row is always
-    earlier), then every undecided row that is first among the undecided on
-    both its login id and its email is accepted.  Each round settles at least
-    the earliest undecided row; state is checkpointed between rounds.
+    A rejected row reserves neither key.  Every row is written once; ``accepted_accounts``
+    decides on the keys alone, and the reason of each rejection follows from who holds them.
     """
-    state = materialize(normalized_accounts(users))
-    while True:
-        accepted = state.where(F.col("outcome") == "accepted")
-        open_rows = state.where(F.col("outcome").isNull())
-        if open_rows.limit(1).count() == 0:
-            return state
-        acc_login = accepted.groupBy("login_id").agg(F.min("id").alias("_al"))
-        acc_email = accepted.groupBy("email").agg(F.min("id").alias("_ae"))
-        open_login = open_rows.groupBy("login_id").agg(F.min("id").alias("_ol"))
-        # A taken email is the reason only once no earlier row can still take the login id.
-        judged = (open_rows.join(acc_login, "login_id", "left").join(acc_email, "email", "left")
-                  .join(open_login, "login_id", "left")
-                  .withColumn("_taken", F.coalesce(F.col("_ae") < F.col("id"), F.lit(False)))
-                  .withColumn("outcome",
-                              F.when(F.col("_al") < F.col("id"), "duplicate_login")
-                              .when(F.col("_taken") & (F.coalesce("_ol", "id") == F.col("id")), "duplicate_email"))
-                  .drop("_al", "_ae", "_ol"))
-        still = judged.where(F.col("outcome").isNull())
-        first_login = still.groupBy("login_id").agg(F.min("id").alias("_fl"))
-        first_email = still.groupBy("email").agg(F.min("id").alias("_fe"))
-        decided = (judged.join(first_login, "login_id", "left").join(first_email, "email", "left")
-                   .withColumn("outcome", F.coalesce(
-                       "outcome",
-                       F.when((F.col("_fl") == F.col("id")) & (F.col("_fe") == F.col("id")) & ~F.col("_taken"),
-                              F.lit("accepted"))))
-                   .drop("_fl", "_fe"))
-        done = state.where(F.col("outcome").isNotNull())
-        state = materialize(done.unionByName(decided.select(*done.columns)))
+    rows = materialize(normalized_accounts(users), "accounts")
+    accepted = materialize(accepted_accounts(rows.where("outcome is null")), "accepted")
+    outcome = (F.when((F.col("_login") == F.col("id")) & F.coalesce(F.col("_email") == F.col("id"), F.lit(False)), "accepted")
+               .when(F.col("_login") < F.col("id"), "duplicate_login").otherwise("duplicate_email"))
+    return (rows.join(accepted.select("login_id", F.col("id").alias("_login")), "login_id", "left")
+            .join(accepted.select("email", F.col("id").alias("_email")), "email", "left")
+            .select("id", "login_id", "email", "role", F.coalesce("outcome", outcome).alias("outcome")))
 
 
 def match_reset_attempts(users: DataFrame, tokens: DataFrame, attempts: DataFrame) -> DataFrame:

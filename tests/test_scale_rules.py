@@ -51,6 +51,8 @@ def _import_one_by_one(keys):
 @pytest.mark.parametrize("keys", [
     [("a", 1), ("a", 2), ("c", 2), ("c", 1)],
     [(random.Random(place).choice("abcdef"), random.Random(place + 99).randint(1, 6)) for place in range(40)],
+    [("x" * (1 + place // 2), (place + 1) // 2) for place in range(12)] + [("x", 1), ("z", 0), ("z", 99)],  # each decides the next
+    [("a", place) for place in range(30)] + [("b", 3), ("c", 3)],
 ])
 def test_accounts_like_a_plain_loop(spark, keys):
     found = import_accounts(_accounts(spark, keys)).orderBy("id").collect()
