@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stockroom.functions.labels import category_label, product_label
 from stockroom.functions.text import contains_ci, empty_to_null
@@ -68,26 +69,27 @@ def product_availability(products: DataFrame, locations: DataFrame, warehouses:
     ``product_ids`` (column ``product_id``) narrows the products; an id with
     no product row still gets every location, all zeros.
 
-    Balances are first folded into one small map per product (bounded by the
-    number of locations), joined to products, and only then expanded against
-    the location dimension, so the large zero-filled result is generated at
-    the end of the plan instead of being shuffled.
+    Locations are numbered, and the balances of a product become one zero-filled array by
+    these numbers.  It is built in one pass and joined to the product; only then is it spread over
+    the location dimension, so the large result is generated at the end of the plan instead
+    of being shuffled.
     """
+    place = F.row_number().over(Window.orderBy("id", "name")) - 1  # a dimension of bounded size
+    sites = location_sites(locations.withColumn("_place", place), warehouses).select(
+        F.col("id").alias("location_id"), F.col("name").alias("location_name"),
+        "warehouse_id", "warehouse_name", "_place")
     pairs = (balances.groupBy("product_id", "location_id")
-             .agg(F.sum("quantity").cast("decimal(14,2)").alias("q")))
-    per_product = pairs.groupBy("product_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("location_id", "q"))).alias("_stock"))
+             .agg(F.sum("quantity").cast("decimal(14,2)").alias("q"))
+             .join(sites.select("location_id", "_place"), "location_id"))
+    zero = F.lit(0).cast("decimal(14,2)")
+    held = pairs.groupBy("product_id").agg(F.array_sort(F.collect_list(F.struct("_place", "q"))).alias("_held"))
+    stock = F.flatten(F.transform("_held", lambda one, at: F.concat(
+        F.array_repeat(zero, one["_place"] - F.coalesce(F.get("_held", at - 1)["_place"], F.lit(-1)) - 1), F.array(one["q"]))))
     chosen = (product_ids.select("product_id").distinct() if product_ids is not None
               else products.select(F.col("id").alias("product_id")))
-    with_stock = chosen.join(per_product, "product_id", "left")
-    sites = location_sites(locations, warehouses).select(
-        F.col("id").alias("location_id"), F.col("name").alias("location_name"),
-        "warehouse_id", "warehouse_name")
-    grid = with_stock.crossJoin(sites)
-    qty = F.coalesce(F.try_element_at("_stock", F.col("location_id")),
-                     F.lit(0).cast("decimal(14,2)"))
-    return grid.select("product_id", "location_id", "location_name", "warehouse_id",
-                       "warehouse_name", qty.alias("quantity"))
+    grid = chosen.join(held.select("product_id", stock.alias("_stock")), "product_id", "left").crossJoin(sites)
+    return grid.select("product_id", "location_id", "location_name", "warehouse_id", "warehouse_name",
+                       F.coalesce(F.get("_stock", F.col("_place")), zero).alias("quantity"))
 
 
 def list_categories(categories: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from stockroom.functions.numbers import parse_id, parse_quantity
 from stockroom.functions.text import empty_to_null
 from stockroom.operators.catalog import category_names
 from stockroom.operators.stock import zero_qty
+from stockroom.session import materialize
 
 MOVE_TYPES = ("receipt", "delivery", "internal", "adjustment")
 _LEG = "struct<location_id:bigint,quantity:decimal(14,2)>"
@@ -68,16 +69,32 @@ def balance_drift(balances: DataFrame, ledger: DataFrame) -> DataFrame:
         .where(F.col("difference") != 0)
 
 
-def latest_entries(ledger: DataFrame, n: int = 500) -> DataFrame:
-    """The n newest distinct entries (created_at desc, id asc) with their position.
+def newest_rows(ledger: DataFrame, n: int) -> DataFrame:
+    """The rows of the newest days, as many as are needed for ``n`` distinct entries.
 
-    The newest keys are found first, so that each partition hands over n keys at
-    most for any n; only these are numbered, and their rows are read by a join.
+    Rows are counted per day first, so only the newest days are read in full.  Where copies
+    leave too few entries, more days are taken.
     """
+    day = F.to_date("created_at")
+    newest = Window.orderBy(F.desc("day"))  # one row per day
+    days = materialize(ledger.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("rows")).select(
+        "day", F.sum("rows").over(newest).alias("reached")), "ledger-days")
+    wanted = n
+    while True:
+        since = days.where(F.col("reached") >= wanted).agg(F.max("day")).first()[0]
+        if since is None:
+            return ledger
+        rows = ledger.where(F.col("created_at") >= F.lit(since).cast("timestamp_ntz"))
+        if rows.select("id").distinct().count() >= n:
+            return rows
+        wanted *= 2
+
+
+def latest_entries(ledger: DataFrame, n: int = 500) -> DataFrame:
+    """The n newest distinct entries (created_at desc, id asc) with their position."""
     order = [F.desc("created_at"), F.asc("id")]
-    newest = ledger.select("created_at", "id").distinct().orderBy(*order).limit(n)
-    newest = newest.select("id", F.row_number().over(Window.orderBy(*order)).alias("position"))
-    return ledger.join(newest, "id").dropDuplicates(["id"]).select(*ledger.columns, "position")
+    rows = newest_rows(ledger, n).dropDuplicates(["id"]).orderBy(*order).limit(n)
+    return rows.select(*ledger.columns, F.row_number().over(Window.orderBy(*order)).alias("position"))
 
 
 def enrich_entries(entries: DataFrame, products: DataFrame, categories: DataFrame,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stockroom.functions.text import char_len
 from stockroom.operators.ledger import MOVE_TYPES
 from stockroom.operators.stock import OPERATION_TYPES, STATUSES
+from stockroom.session import materialize
 
 # Unique keys per table (besides id, which every table with an id must keep unique).
 UNIQUE_KEYS = {
@@ -121,23 +122,27 @@ def _row_identity(table: str) -> list[str]:
 
 
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
-    """Non-NULL references whose parent id does not exist, with distinct row counts."""
-    parts = []
-    for child, column, parent in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        ident = _row_identity(child)
-        refs = tables[child].where(F.col(column).isNotNull()).select(*ident, column)
-        parent_ids = tables[parent].where(F.col("id").isNotNull()) \
-            .select(F.col("id").alias("_parent")).distinct()
-        missing = refs.join(parent_ids, refs[column] == parent_ids["_parent"], "left_anti")
-        counted = (missing.distinct().groupBy(column)
-                   .agg(F.count(F.lit(1)).alias("row_count")))
-        parts.append(counted.select(
-            F.lit(child).alias("table"), F.lit(column).alias("column"),
-            F.col(column).cast("bigint").alias("missing_id"),
-            F.col("row_count").cast("bigint")))
-    return reduce(DataFrame.unionByName, parts)
+    """Non-NULL references whose parent id does not exist, with distinct row counts.
+
+    All references of a row become (parent table, id) pairs.  Only distinct pairs are moved and
+    checked, in one join over all tables; the few without a parent are then looked up in the rows.
+    """
+    references = []
+    for child in dict.fromkeys(key[0] for key in FOREIGN_KEYS if key[0] in tables):
+        pairs = [F.struct(F.lit(column).alias("column"), F.lit(parent).alias("parent"), F.col(column).cast("bigint").alias("missing_id"))
+                 for table, column, parent in FOREIGN_KEYS if table == child and parent in tables]
+        if pairs:
+            row = [F.col(name).cast("bigint") for name in _row_identity(child)]
+            references.append(tables[child].select(F.lit(child).alias("table"), row[0].alias("_one"), row[-1].alias("_two"),
+                                                   F.inline(F.array(*pairs))))
+    rows = reduce(DataFrame.unionByName, references).where("missing_id is not null")
+    parents = reduce(DataFrame.unionByName, [
+        tables[parent].select(F.lit(parent).alias("parent"), F.col("id").cast("bigint").alias("missing_id"))
+        for parent in dict.fromkeys(key[2] for key in FOREIGN_KEYS if key[2] in tables)])
+    missing = materialize(rows.select("parent", "missing_id").distinct().join(parents, ["parent", "missing_id"], "left_anti"),
+                          "missing-parents")
+    return (rows.join(missing, ["parent", "missing_id"], "left_semi").distinct().groupBy("table", "column", "missing_id")
+            .agg(F.count(F.lit(1)).alias("row_count")))
 
 
 def _constraint_rules(table: str) -> list[tuple[str, Column]]:
