@@ -23,7 +23,7 @@ def stream_balances(spark: SparkSession, root: str) -> DataFrame:
     query = balances.start_balance_stream(spark, root, f"{run}/sink", f"{run}/checkpoint",
                                           glob="stock_ledger.parquet")
     query.awaitTermination()
-    return balances.current_balances(spark, f"{run}/sink")
+    return balances.current_balances(spark, f"{run}/checkpoint")
 
 
 STREAM_BALANCES_SQL = BALANCES_FROM_LEDGER_SQL

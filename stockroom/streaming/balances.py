@@ -3,8 +3,8 @@
 Replayed copies are removed with streaming de-duplication on the ledger id;
 no watermark applies because a copy may arrive any time later, so the id
 state never expires (use the RocksDB state store at scale).  Each micro-batch
-emits the balances it changed (update mode) into its own batch folder; the
-current balance of a pair is the one from its latest batch.
+emits the balances it changed (update mode) into its own batch folder, for
+those who follow the changes; all current balances are read from the stream's state.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockroom.operators.ledger import ledger_legs
-from stockroom.sources.streams import batch_writer, read_batches, read_stream
+from stockroom.sources.streams import batch_writer, read_stream
 
 
 def running_balances(ledger_stream: DataFrame) -> DataFrame:
@@ -35,7 +35,12 @@ def start_balance_stream(spark: SparkSession, folder: str, sink: str, checkpoint
     return writer.start()
 
 
-def current_balances(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest emitted balance of every pair."""
-    return (read_batches(spark, sink).groupBy("product_id", "location_id")
-            .agg(F.max_by("quantity", "batch_id").alias("quantity")))
+def current_balances(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The balance of every pair, read from the state that the stream's checkpoint holds.
+
+    Its size is that of the balances, however many batches the stream has written.
+    """
+    totals = (spark.read.format("state-metadata").load(checkpoint)
+              .where(F.col("operatorName") == "stateStoreSave").first()["operatorId"])
+    state = spark.read.format("statestore").option("operatorId", totals).load(checkpoint)
+    return state.select("key.product_id", "key.location_id", F.col("value.sum").alias("quantity"))

@@ -45,7 +45,7 @@ def test_stream_balances_restart(spark, data_dir, tmp_path):
     os.link(files[2], source / os.path.basename(files[2]))
     balances.start_balance_stream(spark, str(source), sink, ckpt,
                                   max_files_per_trigger=1).awaitTermination()
-    got = {tuple(r) for r in balances.current_balances(spark, sink).collect()}
+    got = {tuple(r) for r in balances.current_balances(spark, ckpt).collect()}
     expected = {tuple(r) for r in balances_from_ledger(
         Tables(spark, root).stock_ledger).collect()}
     assert got == expected
