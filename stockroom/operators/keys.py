@@ -22,13 +22,7 @@ from stockroom.session import materialize
 _LOW_BITS = (1 << 33) - 1
 
 
-def number_rows(df: DataFrame, order: list[Column | str], name: str = "position",
-                offset: Column | int = 0) -> DataFrame:
-    """Add ``name`` = offset + 1, 2, ... following ``order`` (which must be total).
-
-    ``offset`` may be a constant or a scalar column (for example a scalar
-    subquery such as ``largest_id``).
-    """
+def _numbered(df: DataFrame, order: list[Column | str], name: str, offset: Column | int) -> DataFrame:
     tagged = (materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "numbered")
               .withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
@@ -42,6 +36,20 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
         .drop("_mid", "_part", "_idx", "_before")
 
 
+def number_rows(df: DataFrame, order: list[Column | str], name: str = "position",
+                offset: Column | int = 0) -> DataFrame:
+    """Add ``name`` = offset + 1, 2, ... following ``order`` (which must be total).
+
+    ``offset`` may be a constant or a scalar column (for example a scalar
+    subquery such as ``largest_id``).  An order given by column names alone (without
+    NULLs) also identifies the rows: only these columns are then sorted and written,
+    and every row is joined to its number.  With other orders whole rows are written.
+    """
+    if all(isinstance(column, str) for column in order):
+        return df.join(_numbered(df.select(*order), order, name, offset), order)
+    return _numbered(df, order, name, offset)
+
+
 def largest_id(df: DataFrame, column: str = "id") -> Column:
     """The largest non-NULL id of ``df`` (0 when there is none) as a scalar subquery."""
     return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint")).scalar()

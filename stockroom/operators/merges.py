@@ -49,7 +49,7 @@ def upsert_by_key(target: DataFrame, requests: DataFrame, keys: list[str],
     stored = target.withColumn("_stored", F.lit(True))
     joined = stored.join(per_key, keys, "full")
     fresh = joined.where(F.col("_stored").isNull())
-    numbered = assign_ids(fresh.drop("id"), target, [F.col("_first_seq")], "id")
+    numbered = assign_ids(fresh.drop("id"), target, ["_first_seq"], "id")
     old = joined.where(F.col("_stored").isNotNull())
     both = old.unionByName(numbered.select(*old.columns))
     columns = []
@@ -119,7 +119,7 @@ def ensure_categories(categories: DataFrame, requests: DataFrame) -> Merge:
                                             F.lit(True).alias("_stored"))
     firsts = (valid.join(stored, "name", "left_anti").groupBy("name")
               .agg(F.min("seq").alias("_first_seq"), F.min_by("ts", "seq").alias("created_at")))
-    new = assign_ids(firsts, categories, [F.col("_first_seq")], "_nid")
+    new = assign_ids(firsts, categories, ["_first_seq"], "_nid")
     resolved = (valid.join(stored, "name", "left")
                 .join(new.select("name", "_nid", "_first_seq"), "name", "left"))
     outcomes = resolved.select(
@@ -194,7 +194,7 @@ def create_products(products: DataFrame, requests: DataFrame) -> ProductCreation
     fresh = valid.join(stored, "sku", "left_anti")
     first = fresh.groupBy("sku").agg(F.min("seq").alias("_first_seq"))
     winners = fresh.join(first, fresh["seq"] == first["_first_seq"], "left_semi")
-    created = assign_ids(winners, products, [F.col("seq")], "product_id")
+    created = assign_ids(winners, products, ["seq"], "product_id")
     tagged = checked.join(created.select("seq", "product_id"), "seq", "left")
     outcomes = tagged.select(
         "seq",
@@ -328,7 +328,7 @@ def create_operations(ops: DataFrame, lines: DataFrame, requests: DataFrame,
     creates = requests.where(F.col("action") == "create").withColumn(
         "_issues", operation_request_issues()).drop("operation_id")
     valid = creates.where(F.size("_issues") == 0)
-    created = assign_ids(valid, ops, [F.col("seq")], "operation_id")
+    created = assign_ids(valid, ops, ["seq"], "operation_id")
     if stage:
         created = materialize(created.drop("_issues"), "created-operations")
     tagged = creates.join(created.select("seq", "operation_id"), "seq", "left")
@@ -353,7 +353,7 @@ def import_operations(ops: DataFrame, lines: DataFrame, requests: DataFrame) ->
     new_docs = docs.join(stored, _null_safe_on(docs, stored, ["reference_code"]), "left_anti")
     first = new_docs.groupBy("reference_code").agg(F.min("seq").alias("_first_seq"))
     winners = new_docs.join(first, new_docs["seq"] == first["_first_seq"], "left_semi")
-    imported = assign_ids(winners, ops, [F.col("seq")], "operation_id")
+    imported = assign_ids(winners, ops, ["seq"], "operation_id")
     tagged = docs.join(imported.select("seq", "operation_id"), "seq", "left")
     outcomes = tagged.select(
         "seq",

@@ -141,7 +141,7 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     """New operation ids for create requests, continuing after the largest id."""
     t = Tables(spark, root)
     creates = t.operation_requests.where(F.col("action") == "create").select("seq")
-    return keys.assign_ids(creates, t.operations, [F.col("seq")]).select("seq", "new_id")
+    return keys.assign_ids(creates, t.operations, ["seq"]).select("seq", "new_id")
 
 
 ASSIGN_IDS_SQL = """
