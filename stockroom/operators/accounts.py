@@ -10,10 +10,12 @@ from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stockroom.functions.text import char_len, trim_ws
+from stockroom.functions.times import reset_expiry
 from stockroom.operators.fields import EMAIL_PATTERN, LOGIN_PATTERN, ROLES
 from stockroom.operators.links import components
 from stockroom.session import materialize
@@ -140,3 +142,34 @@ def match_reset_attempts(users: DataFrame, tokens: DataFrame, attempts: DataFram
     outcome = (F.when(~F.col("_valid"), "invalid_payload").when(F.col("user_id").isNull(), "account_not_found")
                .when(F.col("token_id").isNull(), "invalid_or_expired").otherwise("matched"))
     return tried.join(newest, "seq", "left").select("seq", outcome.alias("outcome"), "user_id", "token_id")
+
+
+def reset_code_audit(tokens: DataFrame, attempts: DataFrame, matched: DataFrame) -> DataFrame:
+    """One row per reset code: its due expiry, whether it outlives it, failed attempts and codes valid alongside.
+
+    ``matched`` is the result of ``match_reset_attempts``.  A code is valid from created_at to before
+    expires_at.  The starts and ends of a user's codes and the failed attempts are put in order once;
+    running counts at both ends of a code then tell what lies in between, so a user with very many
+    codes and attempts takes no more than a sort.
+    """
+    failed = matched.where("outcome = 'invalid_or_expired'").join(attempts.select("seq", "ts"), "seq").select(
+        "user_id", F.col("ts").alias("at"), F.lit(2).alias("turn"), F.lit(None).cast("bigint").alias("token_id"),
+        F.lit("attempt").alias("kind"))
+    # At one moment, codes end first, then counts are read, then codes begin and attempts happen.
+    points = [(("expires_at", 0), "end"), (("created_at", 1), "from"), (("expires_at", 1), "until"), (("created_at", 2), "start")]
+    valid = tokens.where("created_at < expires_at").select("user_id", F.col("id").alias("token_id"), F.inline(F.array(*[
+        F.struct(F.col(at).alias("at"), F.lit(turn).alias("turn"), F.lit(kind).alias("kind")) for (at, turn), kind in points])))
+    so_far = Window.partitionBy("user_id").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    counted = valid.unionByName(failed).select("token_id", "kind", *[
+        F.sum((F.col("kind") == kind).cast("bigint")).over(so_far).alias(f"{kind}s") for kind in ("attempt", "start", "end")])
+
+    def at(kind: str, count: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col(count)))
+
+    found = counted.where("kind in ('from', 'until')").groupBy("token_id").agg(
+        (at("until", "attempts") - at("from", "attempts")).alias("failed_attempts"),
+        (at("until", "starts") - at("from", "ends") - 1).alias("overlapping_codes"))
+    due = reset_expiry(F.col("created_at"))
+    return tokens.select(F.col("id").alias("token_id"), "user_id", due.alias("due_expiry"), (F.col("expires_at") > due).alias("overlong")) \
+        .join(found, "token_id", "left").select("token_id", "user_id", "due_expiry", "overlong", *[
+            F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("failed_attempts", "overlapping_codes")])

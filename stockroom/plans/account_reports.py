@@ -108,3 +108,25 @@ SELECT u.seq, CASE WHEN NOT valid THEN 'invalid_payload' WHEN user_id IS NULL TH
   WHEN m.id IS NULL THEN 'invalid_or_expired' ELSE 'matched' END AS outcome, user_id, m.id AS token_id
 FROM u LEFT JOIN m ON m.seq = u.seq
 """
+
+
+def reset_code_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every reset code with its due expiry, the failed attempts while it was valid, and codes valid alongside."""
+    users, codes, attempts = (spark.read.parquet(f"{root}/{name}.parquet")
+                              for name in ("users", "password_reset_otps", "reset_attempts"))
+    return accounts.reset_code_audit(codes, attempts, accounts.match_reset_attempts(users, codes, attempts))
+
+
+RESET_CODE_AUDIT_SQL = f"""
+WITH failed AS (
+    SELECT m.user_id, a.ts FROM ({MATCH_RESET_ATTEMPTS_SQL}) m JOIN reset_attempts a ON a.seq = m.seq
+    WHERE m.outcome = 'invalid_or_expired')
+SELECT c.id AS token_id, c.user_id, c.created_at + INTERVAL 10 MINUTE AS due_expiry,
+       c.expires_at > c.created_at + INTERVAL 10 MINUTE AS overlong,
+       (SELECT count(*) FROM failed f
+        WHERE f.user_id = c.user_id AND c.created_at <= f.ts AND f.ts < c.expires_at) AS failed_attempts,
+       (SELECT count(*) FROM password_reset_otps o
+        WHERE o.user_id = c.user_id AND o.id <> c.id AND o.created_at < c.expires_at AND c.created_at < o.expires_at
+          AND o.created_at < o.expires_at AND c.created_at < c.expires_at) AS overlapping_codes
+FROM password_reset_otps c
+"""
