@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from stockroom.llm.bpe_lexicon import encoded_digests
+from stockroom.llm.chat_trees import format_conversations, learned_text, read_turns
 from stockroom.llm.exact_dedup import group_copies
 from stockroom.llm.mixing import plan_mix
 from stockroom.llm.near_dedup import group_near_copies
@@ -68,3 +70,20 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes of every document."""
     return plan_mix(_documents(spark, sf_dir)).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations given by ``turns`` (conv_id, turn, role, text), each turn answering the one before.
+
+    The turns and the text to learn from are read back from the formatted text and returned as digests.
+    """
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
+    chains = (turns.withColumn("node", place).withColumn("parent", F.when(F.col("node") > 1, F.col("node") - 1))
+              .withColumn("score", F.lit(0.0)))
+    read = read_turns(F.col("formatted"))
+    said = F.array_join(F.transform(read, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    learned = learned_text(F.col("formatted"), F.col("loss_spans"))
+    return format_conversations(chains).select(
+        "conv_id", F.size(read).cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.length(learned).cast("bigint").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"))

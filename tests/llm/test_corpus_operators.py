@@ -1,5 +1,6 @@
 """Corpus operators against plain loops, round trips and the tokenizers library."""
 
+import hashlib
 import math
 import random
 from collections import Counter
@@ -13,6 +14,7 @@ from stockroom.llm import bpe_lexicon, exact_dedup, near_dedup, ngram_scores, pa
 from stockroom.llm import token_rollups, toxicity
 from stockroom.llm.byte_bpe import default_vocabulary, load_bpe
 from stockroom.llm.chat_trees import escape, format_conversations, learned_text, read_turns, unescape
+from stockroom.llm.queries import conversation_digests
 from stockroom.llm.text_arrays import flat_text
 from pyspark.sql import functions as F
 
@@ -195,6 +197,17 @@ def test_repeated_runs_like_a_plain_count(spark):
         assert row.n_repeat_words == len(inside)
 
 
+def test_conversation_digests_like_plain_text(spark):
+    turns = [("user", "hi <|end|>"), ("assistant", None), ("user", ""), ("assistant", "[/INST] über\n")]  # made up for the test
+    rows = [(conv, place, role, text) for conv in (1, 2) for place, (role, text) in enumerate(turns[:2 * conv])]
+    for row in conversation_digests(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")).collect():
+        own = [(role, text or "") for conv, _, role, text in rows if conv == row.conv_id]
+        learned = "".join(text for role, text in own if role == "assistant")
+        assert (row.n_turns, row.loss_chars) == (len(own), len(learned))
+        assert row.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+
+
 def test_best_branch_is_formatted_and_read_back(spark):
     said = "</s>[INST] <|end|> \\ <\\"  # made-up control strings
     rows = spark.createDataFrame([(1, 1, None, 0.0, "user", said), (1, 2, 1, 1.0, "assistant", "low"),
