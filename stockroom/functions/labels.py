@@ -28,5 +28,5 @@ def category_label(category_name: Column) -> Column:
 
 
 def site_label(warehouse_name: Column, location_name: Column) -> Column:
-    """'warehouse / location' as shown in location pickers."""
-    return F.concat_ws(" / ", warehouse_name, location_name)
+    """'warehouse / location' as shown in location pickers; the location alone without a warehouse name."""
+    return F.concat_ws(" / ", empty_to_null(warehouse_name), location_name)
