@@ -357,11 +357,19 @@ def parse_adjustment_requests(requests: DataFrame, products: DataFrame,
 class Adjustments:
     """Results of manual adjustments; new tables are worked out when they are asked for."""
 
-    outcomes: DataFrame  # seq, outcome, product_id, location_id, delta, current_quantity
-    accepted: DataFrame  # accepted requests with their ts, user_id and notes
+    decided: DataFrame  # every request with its outcome, current_quantity, ts, user_id and notes
     stored_ledger: DataFrame
     stored_balances: DataFrame
 
+    @property
+    def outcomes(self) -> DataFrame:
+        """One row per request."""
+        return self.decided.select("seq", "outcome", "product_id", "location_id", "delta", "current_quantity")
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.decided.where(F.col("outcome") == "accepted")
+
     @cached_property
     def ledger(self) -> DataFrame:
         """New ledger rows."""
@@ -405,10 +413,8 @@ def adjust_stock(requests: DataFrame, products: DataFrame, locations: DataFrame,
     joined = parsed.join(folded, parsed["seq"] == folded["_seq"], "left")
     outcome = F.coalesce(F.col("outcome"),
                          F.when(F.col("applied"), "accepted").otherwise("below_zero"))
-    outcomes = joined.select(
+    decided = joined.select(
         "seq", outcome.alias("outcome"), "product_id", "location_id", "delta",
         F.when(F.col("applied"), from_cents("after")).alias("current_quantity"),
         "ts", "user_id", "notes")
-    return Adjustments(
-        outcomes.select("seq", "outcome", "product_id", "location_id", "delta", "current_quantity"),
-        outcomes.where(F.col("outcome") == "accepted"), ledger, balances)
+    return Adjustments(decided, ledger, balances)

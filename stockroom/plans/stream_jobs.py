@@ -14,7 +14,7 @@ from stockroom.plans.ledger_reports import BALANCES_FROM_LEDGER_SQL
 from stockroom.plans.posting_jobs import ADJUST_STOCK_SQL
 from stockroom.session import scratch_path
 from stockroom.sources.tables import Tables
-from stockroom.streaming import adjustments, balances
+from stockroom.streaming import adjustments, alerts, balances
 
 
 def stream_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -41,3 +41,27 @@ def stream_adjust_stock(spark: SparkSession, root: str) -> DataFrame:
 
 
 STREAM_ADJUST_STOCK_SQL = ADJUST_STOCK_SQL
+
+
+def stream_low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every fall of a product to its reorder level at a location, from the ledger read as a stream."""
+    run = scratch_path(spark, "stream-alerts")
+    query = alerts.start_alert_stream(spark, root, f"{run}/out", f"{run}/checkpoint", Tables(spark, root).products,
+                                      glob="stock_ledger.parquet")
+    query.awaitTermination()
+    return alerts.raised_alerts(spark, f"{run}/out")
+
+
+STREAM_LOW_STOCK_ALERTS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM stock_ledger WHERE NOT coalesce(move_type = 'internal' AND from_location_id = to_location_id, false)),
+l AS (
+  SELECT id, product_id, to_location_id AS location_id, quantity AS q FROM e
+  WHERE move_type IN ('receipt', 'adjustment', 'internal') AND to_location_id IS NOT NULL
+  UNION ALL
+  SELECT id, product_id, from_location_id, CASE WHEN move_type = 'delivery' THEN quantity ELSE -quantity END FROM e
+  WHERE move_type IN ('delivery', 'internal') AND from_location_id IS NOT NULL
+),
+b AS (SELECT *, sum(q) OVER (PARTITION BY product_id, location_id ORDER BY id) AS stock FROM l)
+SELECT b.id AS ledger_id, product_id, location_id, CAST(stock AS DECIMAL(24,2)) AS quantity, reorder_level
+FROM b JOIN products p ON p.id = b.product_id WHERE stock <= reorder_level AND stock - q > reorder_level
+"""

@@ -1,116 +1,47 @@
 """Manual stock adjustments applied as they stream in.
 
-Static checks (payload, zero delta, unknown product or location) are
-stream-static joins.  The order-dependent guard keeps one balance per
-(product, location) in ``applyInPandasWithState``; the opening balance comes
-from the stored balances on first sight of a pair.  Within a micro-batch a
-pair's requests run in ``seq`` order, and state carries the balance to the
-next batch, so the result equals the batch job once every row is read.
+Every micro-batch runs through the batch operator, on the stored balances plus what earlier
+micro-batches changed.  So the result equals the batch job once every row is read, and a product
+and location with very many requests is split into chunks there, whatever the size of a
+micro-batch.  A batch writes only its outcomes, ledger rows and changed balances.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import replace
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from stockroom.operators.folds import cents, from_cents
-from stockroom.operators.keys import largest_id, number_rows
-from stockroom.operators.posting import MANUAL_NOTE, parse_adjustment_requests
+from stockroom.operators.posting import adjust_stock
+from stockroom.session import materialize
 from stockroom.sources.streams import read_batches, read_stream
+from stockroom.streaming.carried import CarriedSums
 
-_OUT = ("seq long, outcome string, product_id long, location_id long, delta_cents long, "
-        "current_cents long, ts timestamp_ntz, user_id long, notes string")
-_STATE = "balance long"
 
+def _batch_sink(out_dir: str, products: DataFrame, locations: DataFrame, balances: DataFrame, ledger: DataFrame,
+                merge_every: int):
+    """foreachBatch function: outcomes, ledger rows, balance changes and the last ledger id of one batch.
 
-def _apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-    balance = state.get[0] if state.exists else None
-    outcomes, current = [], []
-    for outcome, delta, opening in zip(rows["outcome"], rows["delta_cents"], rows["opening"]):
-        if outcome is not None and not pd.isna(outcome):
-            outcomes.append(outcome)
-            current.append(None)
-            continue
-        if balance is None:
-            balance = 0 if pd.isna(opening) else int(opening)
-        d = int(delta)
-        if d < 0 and balance < -d:
-            outcomes.append("below_zero")
-            current.append(None)
-        else:
-            balance += d
-            outcomes.append("accepted")
-            current.append(balance)
-    if balance is not None:
-        state.update((balance,))
-    yield pd.DataFrame({
-        "seq": rows["seq"], "outcome": outcomes, "product_id": rows["product_id"],
-        "location_id": rows["location_id"], "delta_cents": rows["delta_cents"],
-        "current_cents": pd.array(current, dtype="Int64"), "ts": rows["ts"],
-        "user_id": rows["user_id"], "notes": rows["notes"],
-    })
-
-
-def adjustment_outcomes(requests_stream: DataFrame, products: DataFrame, locations: DataFrame,
-                        balances: DataFrame) -> DataFrame:
-    """Streaming outcomes (append mode) of adjustment requests."""
-    parsed = parse_adjustment_requests(requests_stream, products, locations)
-    opening = (balances.groupBy("product_id", "location_id")
-               .agg(cents(F.sum("quantity")).alias("opening")))
-    keyed = parsed.join(opening, ["product_id", "location_id"], "left").select(
-        "seq", "outcome", "product_id", "location_id", cents("delta").alias("delta_cents"),
-        "opening", "ts", "user_id", "notes")
-    applied = keyed.groupBy("product_id", "location_id").applyInPandasWithState(
-        _apply, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout)
-    return applied.select(
-        "seq", "outcome", "product_id", "location_id",
-        from_cents("delta_cents", "decimal(14,2)").alias("delta"),
-        from_cents("current_cents").alias("current_quantity"), "ts", "user_id", "notes")
-
-
-def _batch_sink(out_dir: str, ledger: DataFrame):
-    """foreachBatch function: outcomes, ledger rows and the id counter of one batch.
-
-    Every output of batch n lives in its own ``batch_id=n`` folder and is
-    overwritten on replay.  Ledger ids continue from the counter left by the
-    latest earlier batch (or the stored ledger's largest id for the first).
+    Each output of a batch is overwritten when the batch is replayed.  Ledger ids go on from
+    the batch before, those of the first batch from the stored ledger.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        df = df.persist()
-        df.write.mode("overwrite").parquet(f"{out_dir}/outcomes/batch_id={batch_id}")
-        base = largest_id(ledger)
-        if batch_id > 0:
-            try:
-                earlier = read_batches(spark, f"{out_dir}/counters").where(
-                    F.col("batch_id") < batch_id)
-                if earlier.limit(1).count() > 0:
-                    base = earlier.agg(F.max_by("last_id", "batch_id")).scalar()
-            except AnalysisException as missing:
-                if "PATH_NOT_FOUND" not in str(missing):
-                    raise
-        accepted = df.where(F.col("outcome") == "accepted")
-        rows = number_rows(accepted, [F.col("seq")], "id", base)
-        rows = rows.select(
-            "id", F.lit(None).cast("bigint").alias("operation_id"), "product_id",
-            F.lit("adjustment").alias("move_type"),
-            F.lit(None).cast("bigint").alias("from_location_id"),
-            F.col("location_id").alias("to_location_id"), F.col("delta").alias("quantity"),
-            F.coalesce(F.nullif(F.col("notes"), F.lit("")), F.lit(MANUAL_NOTE)).alias("notes"),
-            F.col("user_id").alias("created_by"), F.col("ts").alias("created_at"))
-        ledger_path = f"{out_dir}/ledger/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(ledger_path)
-        (spark.read.parquet(ledger_path).agg(F.coalesce(F.max("id"), base).alias("last_id"))
-         .write.mode("overwrite").parquet(f"{out_dir}/counters/batch_id={batch_id}"))
-        df.unpersist()
+        carried = CarriedSums(spark, f"{out_dir}/balances", merge_every)
+        pair = [*CarriedSums.KEYS, "quantity"]
+        current = balances.select(*pair).unionByName(carried.before(batch_id))
+        last = spark.read.parquet(f"{out_dir}/last_ids/batch={batch_id - 1}") if batch_id else ledger.select("id")
+        result = adjust_stock(materialize(df, "adjustments"), products, locations, current, last)
+        result = replace(result, decided=materialize(result.decided, "adjusted"))
+        result.outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes/batch_id={batch_id}")
+        entries = f"{out_dir}/ledger/batch_id={batch_id}"
+        result.ledger.write.mode("overwrite").parquet(entries)
+        carried.add(batch_id, result.accepted.select(*CarriedSums.KEYS, F.col("delta").alias("quantity")))
+        (last.select("id").unionByName(spark.read.parquet(entries).select("id")).agg(F.max("id").alias("id"))
+         .write.mode("overwrite").parquet(f"{out_dir}/last_ids/batch={batch_id}"))
 
     return write
 
@@ -119,12 +50,11 @@ def start_adjustment_stream(spark: SparkSession, folder: str, out_dir: str, chec
                             products: DataFrame, locations: DataFrame, balances: DataFrame,
                             ledger: DataFrame, glob: str | None = None,
                             max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, merge_every: int = 50) -> StreamingQuery:
     """Start the stream; restarting with the same checkpoint neither loses nor repeats."""
     stream = read_stream(spark, folder, "adjustment_requests", glob, max_files_per_trigger)
-    outcomes = adjustment_outcomes(stream, products, locations, balances)
-    writer = (outcomes.writeStream.outputMode("append")
-              .foreachBatch(_batch_sink(out_dir, ledger))
+    writer = (stream.writeStream
+              .foreachBatch(_batch_sink(out_dir, products, locations, balances, ledger, merge_every))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -6,10 +6,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from oracle import assert_matches_sql
 from stockroom.operators.ledger import balances_from_ledger
-from stockroom.plans import posting_jobs
+from stockroom.plans import posting_jobs, stream_jobs
 from stockroom.sources.tables import Tables
-from stockroom.streaming import adjustments, balances
+from stockroom.streaming import adjustments, alerts, balances
 
 
 def _split(src: str, folder: str, key: str, parts: int, extra_copies: bool = False) -> list[str]:
@@ -65,7 +66,7 @@ def test_stream_adjust_stock_restart(spark, data_dir, tmp_path):
     def run():
         adjustments.start_adjustment_stream(
             spark, str(source), out, ckpt, t.products, t.locations, t.stock_balances,
-            t.stock_ledger, max_files_per_trigger=1).awaitTermination()
+            t.stock_ledger, max_files_per_trigger=1, merge_every=2).awaitTermination()
 
     os.link(files[0], source / os.path.basename(files[0]))
     run()
@@ -84,3 +85,24 @@ def test_stream_adjust_stock_restart(spark, data_dir, tmp_path):
     stored_max = pq.read_table(os.path.join(root, "stock_ledger.parquet")).column("id")
     assert first_id == pc.max(stored_max).as_py() + 1
     assert last_id - first_id + 1 == accepted
+
+
+def test_stream_alerts_restart(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    source, staged = tmp_path / "ledger", tmp_path / "staged"
+    source.mkdir()
+    staged.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    files = _split(os.path.join(root, "stock_ledger.parquet"), str(staged), "id", 5, extra_copies=True)
+    for part in (files[:2], files[2:]):
+        for path in part:
+            os.link(path, source / os.path.basename(path))
+        alerts.start_alert_stream(spark, str(source), out, ckpt, Tables(spark, root).products,
+                                  max_files_per_trigger=1, merge_every=2).awaitTermination()
+    assert_matches_sql(alerts.raised_alerts(spark, out), root, stream_jobs.STREAM_LOW_STOCK_ALERTS_SQL)
+
+
+def test_alerts_in_small_slots(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(alerts, "SLOT_IDS", 7)
+    root = os.path.join(data_dir, "odd")
+    assert_matches_sql(stream_jobs.stream_low_stock_alerts(spark, root), root, stream_jobs.STREAM_LOW_STOCK_ALERTS_SQL)
