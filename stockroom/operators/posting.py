@@ -141,6 +141,19 @@ class Posting:
         """The operations table with validated ones set to done."""
         return mark_validated(self.stored_operations, self.validated)
 
+    @property
+    def changed_balances(self) -> DataFrame:
+        """The rows of stock_balances that are new or changed."""
+        moved = ledger_legs(self.ledger)
+        pair = ["product_id", "location_id"]
+        return updated_balances(self.stored_balances.join(moved.select(*pair), pair, "left_semi"), moved)
+
+    @property
+    def changed_operations(self) -> DataFrame:
+        """The operations that are newly done."""
+        done = self.validated.where(F.col("outcome") == "validated").select(F.col("operation_id").alias("id"))
+        return mark_validated(self.stored_operations.join(done, "id", "left_semi"), self.validated)
+
 
 def _first_requests(requests: DataFrame) -> DataFrame:
     """The lowest-seq validation request per operation."""

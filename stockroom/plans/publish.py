@@ -41,7 +41,7 @@ def _commit(store: SnapshotStore, version: int, job: str,
     new = version + 1
     paths = store.paths(version)
     for name, df in (replace or {}).items():
-        paths[name] = [store.write_table(new, name, df)]
+        store.replace(paths, new, name, df)
     for name, df in (append or {}).items():
         paths[name] = paths.get(name, []) + [store.write_table(new, name, df)]
     for name, df in (reports or {}).items():

@@ -52,7 +52,7 @@ def run_request_log(spark: SparkSession, root: str, base: str) -> int | None:
     new = version + 1
     paths = store.paths(version)
     for name, table in (("operations", result.operations), ("stock_balances", result.balances)):
-        paths[name] = [store.write_table(new, name, table)]
+        store.replace(paths, new, name, table)
     for name, table in (("operation_lines", result.lines), ("stock_ledger", result.ledger)):
         paths[name] = paths[name] + [store.write_table(new, name, table)]
     paths["report_operation_requests"] = [store.write_table(new, "report_operation_requests", result.outcomes)]
@@ -95,7 +95,7 @@ def publish_operation_log(spark: SparkSession, root: str) -> DataFrame:
     return changed_operations(store, version)
 
 
-def _validation_batch(store: SnapshotStore, base: str, stream: str):
+def _validation_batch(store: SnapshotStore, base: str, stream: str, merge_after: int):
     def write(df: DataFrame, batch_id: int) -> None:
         if batch_id <= store.applied(stream):
             return
@@ -113,8 +113,8 @@ def _validation_batch(store: SnapshotStore, base: str, stream: str):
             f"{base}/outcomes/batch_id={version}")
         new = version + 1
         paths = store.paths(version)
-        paths["operations"] = [store.write_table(new, "operations", result.operations)]
-        paths["stock_balances"] = [store.write_table(new, "stock_balances", result.balances)]
+        store.change(paths, new, "operations", result.changed_operations, merge_after)
+        store.change(paths, new, "stock_balances", result.changed_balances, merge_after)
         paths["stock_ledger"] = paths["stock_ledger"] + [
             store.write_table(new, "stock_ledger", result.ledger)]
         paths[SERVED] = paths.get(SERVED, []) + [store.write_served(new, {LOG: validations})]
@@ -126,12 +126,15 @@ def _validation_batch(store: SnapshotStore, base: str, stream: str):
 def start_validation_stream(spark: SparkSession, folder: str, root: str, base: str,
                             checkpoint: str, glob: str | None = None,
                             max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
-    """Post validation requests per micro-batch against the latest snapshot."""
+                            available_now: bool = True, merge_after: int = 20) -> StreamingQuery:
+    """Post validation requests per micro-batch against the latest snapshot.
+
+    A micro-batch writes the operations and balances that it changed, not the whole tables.
+    """
     store = SnapshotStore(spark, base)
     store.start_from(root, STATE_TABLES)
     stream = read_stream(spark, folder, "operation_requests", glob, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(_validation_batch(store, base, f"stream {checkpoint}"))
+    writer = (stream.writeStream.foreachBatch(_validation_batch(store, base, f"stream {checkpoint}", merge_after))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -7,6 +7,8 @@ version's files are never rewritten once committed, and rewriting an
 unfinished version (a replay after a crash) overwrites only its own folders.
 A table that did not change keeps the files of its parent version; an
 append-only table (the ledger) lists its parent's files plus the new part.
+A version that changes few rows of a large table may store only these; readers
+see them in place of the old rows, and from time to time they are merged.
 
 A version also lists which requests have been served up to it, whichever job
 served them: several jobs may work on one log and none repeats another's work.
@@ -97,6 +99,24 @@ class SnapshotStore:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def replace(self, paths: dict[str, list[str]], version: int, name: str, df: DataFrame) -> None:
+        """Write a whole table of a version and list it in ``paths``."""
+        paths[name] = [self.write_table(version, name, df)]
+        paths.pop(f"changed_{name}", None)
+
+    def change(self, paths: dict[str, list[str]], version: int, name: str, rows: DataFrame,
+               merge_after: int = 20) -> None:
+        """Write only the rows of a table that are new or changed in a version and list them in ``paths``.
+
+        With more than ``merge_after`` such parts the whole table is written instead.
+        """
+        part = f"changed_{name}"
+        fields = [F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields]
+        rows = rows.select(*fields, F.lit(version).cast("bigint").alias("_version"))
+        paths[part] = [*paths.get(part, []), self.write_table(version, part, rows)]
+        if len(paths[part]) > merge_after:
+            self.replace(paths, version, name, Tables(self.spark, paths=paths).scan(name))
+
     def start_from(self, root: str, names: list[str]) -> None:
         """Version 0: the given folder's tables, referenced in place (no copy)."""
         if self.latest() is None:

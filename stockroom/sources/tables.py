@@ -11,9 +11,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stockroom.sources.schemas import SCHEMAS
 
+#: Tables of which a version may store changed rows only, with the columns that identify a row.
+CHANGE_KEYS = {"operations": ["id"], "stock_balances": ["product_id", "location_id"]}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -31,6 +35,13 @@ def scan_paths(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
 
+def with_changed_rows(rows: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the newest of the ``changed`` rows (by ``_version``) in place of those with equal keys."""
+    newest = (changed.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), "_version").alias("_row"))
+              .select("_row.*"))
+    return rows.join(newest.select(*keys), keys, "left_anti").select(*rows.columns).unionByName(newest)
+
+
 class Tables:
     """Lazy bundle of the tables under one folder, one DataFrame per table.
 
@@ -46,7 +57,12 @@ class Tables:
 
     def scan(self, name: str) -> DataFrame:
         if name in self.paths:
-            return scan_paths(self.spark, name, self.paths[name])
+            rows = scan_paths(self.spark, name, self.paths[name])
+            changed = self.paths.get(f"changed_{name}")
+            if not changed:
+                return rows
+            schema = StructType([*SCHEMAS[name].fields, StructField("_version", LongType())])
+            return with_changed_rows(rows, self.spark.read.schema(schema).parquet(*changed), CHANGE_KEYS[name])
         return scan_table(self.spark, self.root, name)
 
     @cached_property

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 
 from oracle import assert_matches_sql
 from stockroom.operators.ledger import balances_from_ledger
-from stockroom.plans import posting_jobs, stream_jobs
+from stockroom.plans import posting_jobs, publish, stream_jobs, versioned_jobs
+from stockroom.sources.snapshots import SnapshotStore
 from stockroom.sources.tables import Tables
 from stockroom.streaming import adjustments, alerts, balances
 
@@ -106,3 +107,22 @@ def test_alerts_in_small_slots(spark, data_dir, monkeypatch):
     monkeypatch.setattr(alerts, "SLOT_IDS", 7)
     root = os.path.join(data_dir, "odd")
     assert_matches_sql(stream_jobs.stream_low_stock_alerts(spark, root), root, stream_jobs.STREAM_LOW_STOCK_ALERTS_SQL)
+
+
+def test_stream_validations_leave_the_store_of_the_batch_job(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    source = tmp_path / "requests"
+    source.mkdir()
+    files = _split(os.path.join(root, "operation_requests.parquet"), str(source), "seq", 3)
+    streamed, whole = str(tmp_path / "streamed"), str(tmp_path / "whole")
+    versioned_jobs.start_validation_stream(spark, str(source), root, streamed, str(tmp_path / "ckpt"),
+                                           max_files_per_trigger=1, merge_after=1).awaitTermination()
+    publish.run_validations(spark, root, whole)
+    stores = [SnapshotStore(spark, base) for base in (streamed, whole)]
+    versions = [store.latest()[0] for store in stores]
+    assert versions == [len(files), 1]
+    assert stores[0].paths(1)["changed_operations"] and "changed_operations" not in stores[0].paths(2)
+    found, expected = (store.tables(version) for store, version in zip(stores, versions))
+    for name in ("operations", "stock_balances", "stock_ledger"):
+        rows, others = (set(map(tuple, tables.scan(name).collect())) for tables in (found, expected))
+        assert rows == others, name
