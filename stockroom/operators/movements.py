@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from stockroom.operators.ledger import ledger_legs, unique_entries
 from stockroom.operators.stock import zero_qty
+from stockroom.session import materialize
 
 
 def running_total(rows: DataFrame, keys: list[str], slot: Column, order: list[str], value: str, name: str) -> DataFrame:
@@ -77,8 +78,8 @@ def stockout_periods(ledger: DataFrame) -> DataFrame:
     entries = (unique_entries(ledger).select("id", "product_id", "created_at", net_quantity().alias("_net"))
                .where("_net <> 0"))
     stock = running_total(entries, ["product_id"], day, order, "_net", "_stock")
-    crossings = stock.where("_stock <= 0 or _stock <= _net").withColumn(
-        "_out", F.when(F.expr("_stock <= 0 and _stock > _net"), 1).otherwise(0))
+    crossings = materialize(stock.where("_stock <= 0 or _stock <= _net").withColumn(
+        "_out", F.when(F.expr("_stock <= 0 and _stock > _net"), 1).otherwise(0)), "stockouts")
     periods = running_total(crossings, ["product_id"], day, order, "_out", "_period").where("_period > 0")
     first = F.max(F.when(F.col("_out") == 1, F.struct("id", "created_at")))
     return (periods.groupBy("product_id", "_period")
