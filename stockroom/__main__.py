@@ -19,6 +19,7 @@ from stockroom.plans import (
     document_loads,
     ledger_reports,
     master_data,
+    movement_reports,
     operation_reports,
     posting_jobs,
     quality_reports,
@@ -29,7 +30,7 @@ from stockroom.plans import (
 from stockroom.session import build_session
 from stockroom.sources.documents import export_json
 
-MODULES = (stock_reports, operation_reports, catalog_reports, ledger_reports, quality_reports,
+MODULES = (stock_reports, movement_reports, operation_reports, catalog_reports, ledger_reports, quality_reports,
            account_reports, master_data, document_loads, posting_jobs, stream_jobs,
            versioned_jobs)
 
