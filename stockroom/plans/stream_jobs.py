@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockroom.plans.ledger_reports import BALANCES_FROM_LEDGER_SQL
 from stockroom.plans.posting_jobs import ADJUST_STOCK_SQL
 from stockroom.session import scratch_path
+from stockroom.sources.streams import table_pattern
 from stockroom.sources.tables import Tables
 from stockroom.streaming import adjustments, alerts, balances
 
@@ -34,8 +35,8 @@ def stream_adjust_stock(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     run = scratch_path(spark, "stream-adjust")
     query = adjustments.start_adjustment_stream(
-        spark, root, f"{run}/out", f"{run}/checkpoint", t.products, t.locations,
-        t.stock_balances, t.stock_ledger, glob="adjustment_requests.parquet")
+        spark, table_pattern(root, "adjustment_requests"), f"{run}/out", f"{run}/checkpoint", t.products, t.locations,
+        t.stock_balances, t.stock_ledger)
     query.awaitTermination()
     return adjustments.adjustment_results(spark, f"{run}/out")
 

@@ -15,13 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from stockroom.sources.schemas import SCHEMAS
 
 
+def table_pattern(root: str, name: str) -> str:
+    """Where ``read_stream`` finds one of several tables under ``root``, be it a file or a folder of files.
+
+    Spark refuses to stream from the plain path of a single file, but takes a pattern that matches it.
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` found in ``folder``.
 
     ``glob`` selects the files (default: every file, as in a folder written by
-    Spark).  A folder holding several tables side by side is read with
-    ``glob=f"{name}.parquet"``.
+    Spark).  For a table among others in one folder, ``folder`` is its ``table_pattern``.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if glob:

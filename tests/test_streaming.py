@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from demo import adjustment_row, write_demo
 from oracle import assert_matches_sql
 from stockroom.operators.ledger import balances_from_ledger
 from stockroom.plans import posting_jobs, publish, stream_jobs, versioned_jobs
@@ -126,3 +127,10 @@ def test_stream_validations_leave_the_store_of_the_batch_job(spark, data_dir, tm
     for name in ("operations", "stock_balances", "stock_ledger"):
         rows, others = (set(map(tuple, tables.scan(name).collect())) for tables in (found, expected))
         assert rows == others, name
+
+
+def test_adjustments_stream_from_a_folder_of_files(spark, tmp_path):
+    root = write_demo(spark, str(tmp_path), adjustment_requests=[
+        adjustment_row(1, "1", "1", "-4"), adjustment_row(2, "1", "1", "-6"), adjustment_row(3, "9", "1", "1")])
+    found = stream_jobs.stream_adjust_stock(spark, root).collect()
+    assert len(found) == 3 and set(found) == set(posting_jobs.adjust_stock(spark, root).collect())
