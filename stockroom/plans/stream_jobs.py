@@ -21,8 +21,7 @@ from stockroom.streaming import adjustments, alerts, balances
 def stream_balances(spark: SparkSession, root: str) -> DataFrame:
     """Running balances from the ledger read as a stream; equals balances_from_ledger."""
     run = scratch_path(spark, "stream-balances")
-    query = balances.start_balance_stream(spark, root, f"{run}/sink", f"{run}/checkpoint",
-                                          glob="stock_ledger.parquet")
+    query = balances.start_balance_stream(spark, table_pattern(root, "stock_ledger"), f"{run}/sink", f"{run}/checkpoint")
     query.awaitTermination()
     return balances.current_balances(spark, f"{run}/checkpoint")
 

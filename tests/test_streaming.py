@@ -1,12 +1,13 @@
 """Streams equal their batch forms, across micro-batches and after a restart."""
 
 import os
+from decimal import Decimal as D
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from demo import adjustment_row, write_demo
+from demo import BEANS, FORK, LOFT, SHELF, adjustment_row, write_demo
 from oracle import assert_matches_sql
 from stockroom.operators.ledger import balances_from_ledger
 from stockroom.plans import posting_jobs, publish, stream_jobs, versioned_jobs
@@ -134,3 +135,9 @@ def test_adjustments_stream_from_a_folder_of_files(spark, tmp_path):
         adjustment_row(1, "1", "1", "-4"), adjustment_row(2, "1", "1", "-6"), adjustment_row(3, "9", "1", "1")])
     found = stream_jobs.stream_adjust_stock(spark, root).collect()
     assert len(found) == 3 and set(found) == set(posting_jobs.adjust_stock(spark, root).collect())
+
+
+def test_balances_stream_from_a_folder_of_files(spark, tmp_path):
+    root = write_demo(spark, str(tmp_path))
+    found = {tuple(row) for row in stream_jobs.stream_balances(spark, root).collect()}
+    assert found == {(FORK, SHELF, D("3")), (BEANS, LOFT, D("-1"))}
