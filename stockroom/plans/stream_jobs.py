@@ -46,8 +46,8 @@ STREAM_ADJUST_STOCK_SQL = ADJUST_STOCK_SQL
 def stream_low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Every fall of a product to its reorder level at a location, from the ledger read as a stream."""
     run = scratch_path(spark, "stream-alerts")
-    query = alerts.start_alert_stream(spark, root, f"{run}/out", f"{run}/checkpoint", Tables(spark, root).products,
-                                      glob="stock_ledger.parquet")
+    query = alerts.start_alert_stream(spark, table_pattern(root, "stock_ledger"), f"{run}/out", f"{run}/checkpoint",
+                                      Tables(spark, root).products)
     query.awaitTermination()
     return alerts.raised_alerts(spark, f"{run}/out")
 

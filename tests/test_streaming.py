@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from demo import BEANS, FORK, LOFT, SHELF, adjustment_row, write_demo
+from demo import BEANS, FORK, LOFT, QUAY, SHELF, adjustment_row, at, write_demo
 from oracle import assert_matches_sql
 from stockroom.operators.ledger import balances_from_ledger
 from stockroom.plans import posting_jobs, publish, stream_jobs, versioned_jobs
@@ -141,3 +141,11 @@ def test_balances_stream_from_a_folder_of_files(spark, tmp_path):
     root = write_demo(spark, str(tmp_path))
     found = {tuple(row) for row in stream_jobs.stream_balances(spark, root).collect()}
     assert found == {(FORK, SHELF, D("3")), (BEANS, LOFT, D("-1"))}
+
+
+def test_alerts_stream_from_a_folder_of_files(spark, tmp_path):
+    root = write_demo(spark, str(tmp_path), stock_ledger=[
+        (1, None, BEANS, "receipt", None, QUAY, D("10"), None, 7, at(60)),
+        (2, None, BEANS, "delivery", QUAY, None, D("-5"), None, 7, at(61))])
+    found = stream_jobs.stream_low_stock_alerts(spark, root).collect()
+    assert [tuple(row) for row in found] == [(2, BEANS, QUAY, D("5"), D("6"))]
