@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockroom.operators import posting, request_log
 from stockroom.session import materialize, scratch_path
 from stockroom.sources.snapshots import SERVED, SnapshotStore
-from stockroom.sources.streams import read_batches, read_stream
+from stockroom.sources.streams import read_batches, read_stream, table_pattern
 from stockroom.sources.tables import scan_table
 
 STATE_TABLES = ["categories", "warehouses", "locations", "products", "stock_balances",
@@ -143,8 +143,7 @@ def start_validation_stream(spark: SparkSession, folder: str, root: str, base: s
 def stream_validate_operations(spark: SparkSession, root: str) -> DataFrame:
     """Validation requests streamed from ``root``; outcomes with their micro-batch id."""
     run = scratch_path(spark, "stream-validate")
-    query = start_validation_stream(spark, root, root, f"{run}/store", f"{run}/checkpoint",
-                                    glob="operation_requests.parquet")
+    query = start_validation_stream(spark, table_pattern(root, LOG), root, f"{run}/store", f"{run}/checkpoint")
     query.awaitTermination()
     return read_batches(spark, f"{run}/store/outcomes")
 

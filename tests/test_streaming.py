@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from demo import BEANS, FORK, LOFT, QUAY, SHELF, adjustment_row, at, write_demo
+from demo import BEANS, FORK, LOFT, QUAY, SHELF, adjustment_row, at, request_row, write_demo
 from oracle import assert_matches_sql
 from stockroom.operators.ledger import balances_from_ledger
 from stockroom.plans import posting_jobs, publish, stream_jobs, versioned_jobs
@@ -149,3 +149,9 @@ def test_alerts_stream_from_a_folder_of_files(spark, tmp_path):
         (2, None, BEANS, "delivery", QUAY, None, D("-5"), None, 7, at(61))])
     found = stream_jobs.stream_low_stock_alerts(spark, root).collect()
     assert [tuple(row) for row in found] == [(2, BEANS, QUAY, D("5"), D("6"))]
+
+
+def test_validations_stream_from_a_folder_of_files(spark, tmp_path):
+    root = write_demo(spark, str(tmp_path), operation_requests=[request_row(1, action="validate", operation_id=1)])
+    found = versioned_jobs.stream_validate_operations(spark, root).collect()
+    assert [(row.seq, row.outcome, row.lines_posted) for row in found] == [(1, "validated", 1)]
