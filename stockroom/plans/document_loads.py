@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from stockroom.operators import merges
-from stockroom.operators.ledger import unique_entries
 from stockroom.plans.quality_reports import OPERATION_ISSUES_SQL
 from stockroom.sources.documents import read_documents
 from stockroom.sources.schemas import OPERATION_LINES, OPERATIONS
@@ -93,11 +92,14 @@ FROM d LEFT JOIN n ON n.seq = d.seq
 
 
 def entries_by_reference(t: Tables) -> DataFrame:
-    """Ledger entries of operations with a reference code, identified by that code."""
-    ops = t.operations.where(F.col("reference_code").isNotNull()).select(
-        F.col("id").alias("_oid"), "reference_code")
-    return (unique_entries(t.stock_ledger).join(ops, F.col("operation_id") == F.col("_oid"))
-            .select(F.col("id").alias("source_id"), "reference_code", "move_type",
+    """Ledger entries of operations with a reference code, identified by that code.
+
+    Codes are resolved per operation, of which there are fewer than entries.  Copies of an entry stay.
+    """
+    ops = (t.operations.select(F.col("id").alias("_oid"), "reference_code")
+           .join(merges.lowest_operations(t.operations), "reference_code"))
+    return (t.stock_ledger.withColumnRenamed("operation_id", "_source").join(ops, F.col("_source") == F.col("_oid"))
+            .select(F.col("id").alias("source_id"), "reference_code", "operation_id", "move_type",
                     "product_id", "from_location_id", "to_location_id", "quantity",
                     "notes", "created_by", "created_at"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demo import operation, request_row, write_demo
 from stockroom.operators.accounts import import_accounts
 from stockroom.operators.keys import number_rows
-from stockroom.operators.merges import import_operations
+from stockroom.operators.merges import backfill_ledger, import_operations
 from stockroom.operators.quality import repeated_keys, tag_violations
 from stockroom.plans import publish
 from stockroom.plans.versioned_jobs import run_request_log
@@ -101,3 +101,12 @@ def test_resumed_log_tries_an_operation_once(spark, tmp_path):
     run_request_log(spark, write_demo(spark, str(tmp_path / "day2"), operation_requests=log, **short), base)
     last = spark.read.parquet(os.path.join(base, "outcomes", "version=2")).collect()
     assert [(row.seq, row.outcome) for row in last] == [(3, "repeated")]
+
+
+def test_copies_of_an_entry_are_backfilled_once(spark, tmp_path):
+    t = Tables(spark, write_demo(spark, str(tmp_path)))
+    ops = t.operations.withColumn("reference_code", F.lit("R-1"))
+    entries = t.stock_ledger.withColumn("source_id", F.col("id")).withColumn("reference_code", F.lit("R-1")).drop("id", "operation_id")
+    found = backfill_ledger(t.stock_ledger, ops, entries.union(entries))
+    assert sorted(map(tuple, found.outcomes.collect())) == [(1, 1, "added"), (2, 1, "added")]
+    assert sorted(row.id for row in found.ledger.collect()) == [3, 4]
