@@ -97,10 +97,17 @@ def posting_audit(ops: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFr
     done, or nothing is posted and it is not.
     """
     one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    # Copies are removed in tasks whose number grows with the tables, so their size does not.
+    tasks = 8 * (lines.rdd.getNumPartitions() + ledger.rdd.getNumPartitions())
     posted = F.when(F.col("move_type") == "delivery", -F.col("quantity")).otherwise(F.col("quantity"))
-    wanted = lines.dropDuplicates(["id"]).select("operation_id", "product_id", "quantity", one.alias("_line"), none.alias("_entry"))
-    found = unique_entries(ledger.where("operation_id is not null")).select(
-        "operation_id", "product_id", posted.cast("decimal(14,2)").alias("quantity"), none.alias("_line"), one.alias("_entry"))
+    # Only numbers go into the removal of copies, so Spark can do it in hash tables instead of sorting.
+    wanted = (lines.where("operation_id is not null").select("id", "operation_id", "product_id", "quantity")
+              .repartition(tasks, "id").dropDuplicates(["id"])
+              .select("operation_id", "product_id", "quantity", one.alias("_line"), none.alias("_entry")))
+    found = (unique_entries(ledger.where("operation_id is not null").select(
+        "id", "operation_id", "product_id", posted.cast("decimal(14,2)").alias("quantity"))
+        .repartition(tasks, "id"))
+        .select("operation_id", "product_id", "quantity", none.alias("_line"), one.alias("_entry")))
     equal = wanted.unionByName(found).groupBy("operation_id", "product_id", "quantity").agg(
         F.sum("_line").alias("_lines"), F.sum("_entry").alias("_entries"))
     partners = F.least("_lines", "_entries")
