@@ -55,7 +55,9 @@ def run_request_log(spark: SparkSession, root: str, base: str) -> int | None:
         store.replace(paths, new, name, table)
     for name, table in (("operation_lines", result.lines), ("stock_ledger", result.ledger)):
         paths[name] = paths[name] + [store.write_table(new, name, table)]
-    paths["report_operation_requests"] = [store.write_table(new, "report_operation_requests", result.outcomes)]
+    outcomes = f"{store.base}/outcomes/version={new}"
+    result.outcomes.write.mode("overwrite").parquet(outcomes)
+    paths["report_operation_requests"] = [outcomes]
     paths[SERVED] = paths.get(SERVED, []) + [store.write_served(new, {LOG: requests})]
     store.commit(new, {LOG: -1}, paths)
     return new
