@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from stockroom.operators.links import components
 from stockroom.llm.text_arrays import LOWER, flat_text, gather, mix, spaced_words, text_slices, word_runs
-from stockroom.session import materialize, with_row_keys
+from stockroom.session import materialize, materialize_alone, with_row_keys
 
 COORDINATES = 64
 MATCHES = 38
@@ -208,9 +208,12 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     and one row only where several share it.
     """
     rows, key = with_row_keys(docs)
-    groups = group_near_copies(rows.select(F.col(key).alias("doc_id"), "text"), shingle_words, percent)
     ids = rows.select(F.col(key).alias("row"), F.col("doc_id").alias("id"))
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
-    kept = (groups.join(ids, groups["doc_id"] == ids["row"]).groupBy("component_id")
-            .agg(F.min(order)["row"].alias(key)).select(key))
-    return rows.join(kept, key, "left_semi").select(*docs.columns)
+
+    def kept() -> DataFrame:
+        groups = group_near_copies(rows.select(F.col(key).alias("doc_id"), "text"), shingle_words, percent)
+        return (groups.join(ids, groups["doc_id"] == ids["row"]).groupBy("component_id")
+                .agg(F.min(order)["row"].alias(key)).select(key))
+
+    return rows.join(materialize_alone(kept, "kept"), key, "left_semi").select(*docs.columns)

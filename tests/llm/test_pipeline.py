@@ -1,10 +1,15 @@
 """The cleaning pipeline from documents to packed sequences."""
 
+import os
+
 import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from stockroom.llm.byte_bpe import default_vocabulary
+from stockroom.llm.exact_dedup import drop_copies
+from stockroom.llm.near_dedup import drop_near_copies
+from stockroom.session import checkpoint_root
 
 
 def test_clean_documents_are_packed_once(docs, tmp_path):
@@ -21,3 +26,12 @@ def test_clean_documents_are_packed_once(docs, tmp_path):
     assert set(found) == {2, 4, 6, 8, 9, 10}  # one of each group of copies and near copies
     text = Tokenizer.from_file(default_vocabulary()).decode(sum((found[9][start] for start in sorted(found[9])), [])[:-1])
     assert text == "[secret]' and [secret]"
+
+
+def test_deduplication_removes_what_it_staged(docs):
+    """Only the numbered rows and the list of those that stay are left."""
+    folder = checkpoint_root(docs.sparkSession).removeprefix("file:")
+    for drop in (drop_copies, drop_near_copies):
+        before = set(os.listdir(folder))
+        assert drop(docs).count() < docs.count()
+        assert sorted(name.split("-")[0] for name in set(os.listdir(folder)) - before) == ["kept", "rows"]
