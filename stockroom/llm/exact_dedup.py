@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.text_arrays import SPACES, text_slices
-from stockroom.session import materialize, materialize_alone, with_row_keys
+from stockroom.session import marked_rows, materialize, materialize_alone, row_marks, with_row_keys
 
 _LOCAL = "row bigint, doc_id bigint, n_points bigint, digest binary, local_id string, content binary"
 
@@ -148,5 +148,5 @@ def drop_copies(docs: DataFrame, budget: int = 64 << 20) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     rows, key = with_row_keys(docs)
     kept = materialize_alone(
-        lambda: _grouped(rows, F.col(key), budget).where("kept").select(F.col("row").alias(key)), "kept")
-    return rows.join(kept, key, "left_semi").select(*docs.columns)
+        lambda: row_marks(_grouped(rows, F.col(key), budget).where("kept").select("row")), "kept")
+    return marked_rows(rows, key, kept).select(*docs.columns)

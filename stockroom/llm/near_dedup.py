@@ -23,7 +23,7 @@ coordinates are confirmed on their full shingle sets.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from stockroom.operators.links import components
 from stockroom.llm.text_arrays import LOWER, flat_text, gather, mix, spaced_words, text_slices, word_runs
-from stockroom.session import materialize, materialize_alone, with_row_keys
+from stockroom.session import marked_rows, materialize, materialize_alone, row_marks, with_row_keys
 
 COORDINATES = 64
 MATCHES = 38
@@ -156,6 +156,12 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     linked with nothing.  An empty table gives an empty result, and other columns
     of ``docs`` are ignored.
     """
+    return _grouped(docs, shingle_words, percent, lambda texts, ids: texts.join(ids, "doc_id", "left_semi"))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, percent: int,
+             only: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """The result of ``group_near_copies``; ``only`` gives the texts whose doc_id is in a table."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = materialize(texts.mapInArrow(
         lambda batches: _sign(batches, shingle_words),
@@ -179,7 +185,7 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     near = materialize(components(ties.select(F.col("id").alias("a"), F.col("first").alias("b"))), "neighbourhoods")
     near = near.withColumnRenamed("component_id", "near_id")
     sets = materialize(
-        texts.join(near.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
+        only(texts, near.select(F.col("id").alias("doc_id"))).mapInArrow(
             lambda batches: _full_sets(batches, shingle_words), "id bigint, shingles array<bigint>")
         .join(near, "id"), "shingles")
 
@@ -212,8 +218,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
 
     def kept() -> DataFrame:
-        groups = group_near_copies(rows.select(F.col(key).alias("doc_id"), "text"), shingle_words, percent)
-        return (groups.join(ids, groups["doc_id"] == ids["row"]).groupBy("component_id")
-                .agg(F.min(order)["row"].alias(key)).select(key))
+        groups = _grouped(rows.select(F.col(key).alias("doc_id"), "text"), shingle_words, percent,
+                          lambda texts, found: marked_rows(texts, "doc_id", materialize(row_marks(found), "candidates")))
+        return row_marks(groups.join(ids, groups["doc_id"] == ids["row"]).groupBy("component_id")
+                         .agg(F.min(order)["row"].alias("row")).select("row"))
 
-    return rows.join(materialize_alone(kept, "kept"), key, "left_semi").select(*docs.columns)
+    return marked_rows(rows, key, materialize_alone(kept, "kept")).select(*docs.columns)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.llm.text_arrays import text_slices
-from stockroom.session import materialize, scratch_path
+from stockroom.session import marked_rows, materialize, row_marks, scratch_path, with_row_keys
 
 RULES_VERSION = 1
 #: Kind, pattern, the group whose length counts, and its least length.
@@ -71,17 +71,20 @@ def _digest(text: Column) -> Column:
     return F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256)
 
 
-def _scan_contents(versions: DataFrame, ledger: str, rules_version: int) -> DataFrame:
-    """Add what the ledger lacks for the texts of ``versions``; its contents with findings: blob, findings.
+def _one_each(versions: DataFrame, known: DataFrame) -> DataFrame:
+    """One copy of each content that is not ``known``: blob, text."""
+    return (versions.select(_digest(F.col("text")).alias("blob"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+            .groupBy("blob").agg(F.first("text").alias("text")).join(known, "blob", "left_anti"))
+
+
+def _scan_contents(spark: SparkSession, unseen: Callable[[DataFrame], DataFrame], ledger: str, rules_version: int) -> DataFrame:
+    """Scan the contents (blob, text) that ``unseen`` gives for those the ledger holds; all with findings: blob, findings.
 
     These are few, and written once so that Spark knows their size: if they are small, they are
     sent to the versions, and copies of one content need not meet in one task.
     """
-    spark = versions.sparkSession
     known = read_ledger(spark, ledger).where(F.col("rules_version") == rules_version).select("blob")
-    unseen = (versions.select(_digest(F.col("text")).alias("blob"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-              .groupBy("blob").agg(F.first("text").alias("text")).join(known, "blob", "left_anti"))
-    scanned = (unseen.select("blob", "text").mapInArrow(_scan, T.StructType([_LEDGER[0], _LEDGER[2]]))
+    scanned = (unseen(known).select("blob", "text").mapInArrow(_scan, T.StructType([_LEDGER[0], _LEDGER[2]]))
                .select("blob", F.lit(rules_version).cast("bigint").alias("rules_version"), "findings"))
     scanned.write.parquet(f"{ledger}/scan-{uuid.uuid4().hex}")
     found = read_ledger(spark, ledger).where((F.col("rules_version") == rules_version) & (F.size("findings") > 0))
@@ -95,7 +98,8 @@ def scan_versions(versions: DataFrame, ledger: str, rules_version: int = RULES_V
     ``text``.  A NULL text is an empty one.  Texts of any length are scanned whole.
     """
     paths = versions.select("path", _digest(F.col("text")).alias("blob"))
-    return paths.join(_scan_contents(versions, ledger, rules_version), "blob", "left").select(
+    found = _scan_contents(versions.sparkSession, lambda known: _one_each(versions, known), ledger, rules_version)
+    return paths.join(found, "blob", "left").select(
         "path", "blob", F.coalesce("findings", F.array().cast(_SPANS)).alias("findings"))
 
 
@@ -114,15 +118,24 @@ def secrets_by_document(docs: DataFrame, ledger: str | None = None) -> DataFrame
 
 
 def mask_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
-    """``docs`` with every finding in ``text`` replaced by ``[secret]``; all rows and columns stay."""
-    found = _scan_contents(docs, ledger or scratch_path(docs.sparkSession, "secret-ledger"), RULES_VERSION)
-    name = "_found"
-    while name.lower() in map(str.lower, docs.columns):
-        name += "_"
-    found = found.select(F.struct("blob", "findings").alias(name))
+    """``docs`` with every finding in ``text`` replaced by ``[secret]``; all rows and columns stay.
+
+    Contents are compared by digest and row number, so only texts with findings are shuffled.
+    """
+    rows, key = with_row_keys(docs)
+    blobs = materialize(rows.select(F.col(key).alias("row"), _digest(F.col("text")).alias("blob")), "blobs")
+
+    def unseen(known: DataFrame) -> DataFrame:
+        first = blobs.groupBy("blob").agg(F.min("row").alias("row")).join(known, "blob", "left_anti").select("row")
+        return marked_rows(rows, key, materialize(row_marks(first), "unseen")).select(
+            _digest(F.col("text")).alias("blob"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+
+    contents = _scan_contents(docs.sparkSession, unseen, ledger or scratch_path(docs.sparkSession, "secret-ledger"), RULES_VERSION)
+    found = materialize(blobs.join(contents, "blob").select("row", "findings"), "found")
+    marks = materialize(row_marks(found.select("row")), "to-mask")
     # Overlapping findings are masked as one: text is copied only from beyond the last masked end.
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("upto"))
-    text = F.col("text")
+    text = rows["text"]
 
     def add(state, one):
         fresh = F.when(one["start"] >= state["upto"], F.concat(
@@ -130,8 +143,8 @@ def mask_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
             F.lit("[secret]"))).otherwise(state["done"])
         return F.struct(fresh.alias("done"), F.greatest(state["upto"], one["end"]).alias("upto"))
 
-    masked = F.aggregate(f"{name}.findings", start, add, lambda state: F.concat(
+    masked = F.aggregate(found["findings"], start, add, lambda state: F.concat(
         state["done"], F.substring(text, (state["upto"] + 1).cast("int"), F.length(text))))
-    return (docs.join(found, _digest(text) == F.col(f"{name}.blob"), "left")
-            .withColumn("text", F.when(F.col(name).isNotNull(), masked).otherwise(text))
-            .select(*[F.col(name) for name in docs.columns]))
+    hits = marked_rows(rows, key, marks).join(found, rows[key] == found["row"]).select(
+        *[masked.alias(name) if name.lower() == "text" else rows[name] for name in docs.columns])
+    return marked_rows(rows, key, marks, marked=False).select(*docs.columns).unionByName(hits)

@@ -9,7 +9,8 @@ import corpus_pipeline
 from stockroom.llm.byte_bpe import default_vocabulary
 from stockroom.llm.exact_dedup import drop_copies
 from stockroom.llm.near_dedup import drop_near_copies
-from stockroom.session import checkpoint_root
+from stockroom.llm.secret_scans import mask_secrets
+from stockroom.session import checkpoint_root, marked_rows, row_marks, with_row_keys
 
 
 def test_clean_documents_are_packed_once(docs, tmp_path):
@@ -35,3 +36,27 @@ def test_deduplication_removes_what_it_staged(docs):
         before = set(os.listdir(folder))
         assert drop(docs).count() < docs.count()
         assert sorted(name.split("-")[0] for name in set(os.listdir(folder)) - before) == ["kept", "rows"]
+
+
+def test_marked_rows_are_those_with_their_number(spark):
+    rows, key = with_row_keys(spark.range(100_000).repartition(3))
+    marks = row_marks(rows.where("id % 7 = 0").select(key))
+    assert marked_rows(rows, key, marks).where("id % 7 = 0").count() == marked_rows(rows, key, marks).count() == 14_286
+    assert marked_rows(rows, key, marks, marked=False).where("id % 7 > 0").count() == 85_714
+
+
+def test_cleaning_shuffles_no_whole_table_of_texts(spark, capsys):
+    """The list of rows that stay is too long to be sent here, but its marks are not."""
+    docs = spark.range(20_000).selectExpr("id as doc_id", "concat('made up text ', sha2(string(id), 256)) as text")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        for clean in (drop_copies, mask_secrets):
+            cleaned = clean(docs)
+            assert cleaned.count() == 20_000
+            capsys.readouterr()
+            cleaned.explain()
+            plan = capsys.readouterr().out
+            assert "BroadcastHashJoin" in plan and not plan.split("Union")[0].count("SortMergeJoin")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
