@@ -64,7 +64,8 @@ def process_operation_requests(requests: DataFrame, ops: DataFrame, lines: DataF
         .when(F.col("_known").isNull()
               | (F.col("_born").isNotNull() & (F.col("_born") > F.col("seq"))), "not_found")
         .otherwise("applied"))
-    status_done = st.select("seq", "operation_id", "status", status_outcome.alias("outcome"))
+    # Decisions that several results need are written once, so none of them repeats the joins.
+    status_done = materialize(st.select("seq", "operation_id", "status", status_outcome.alias("outcome")), "status-changes")
     applied = status_done.where(F.col("outcome") == "applied").select(
         "operation_id", F.col("seq").alias("_sseq"), F.col("status").alias("_sstatus"))
 
@@ -95,19 +96,19 @@ def process_operation_requests(requests: DataFrame, ops: DataFrame, lines: DataF
               .when(F.col("_lop").isNull(), "no_lines")
               .when(~needed_locations_present(F.col("operation_type")), "missing_location")
               .otherwise("passes"))
-    screened = screened.select("seq", "ts", "user_id", "operation_id", "operation_type",
-                               "from_location_id", "to_location_id", screen.alias("outcome"))
+    screened = materialize(screened.select("seq", "ts", "user_id", "operation_id", "operation_type",
+                                           "from_location_id", "to_location_id", screen.alias("outcome")), "screened")
     events = _events(screened, all_lines, balances)
     settled = settle(events, chunk_rows=chunk_rows)
     per_op = settled.groupBy("op").agg(
         F.count_if("applied").cast("int").alias("lines_posted"),
         F.max("failed").alias("_failed"))
-    tried_out = screened.join(per_op, screened["operation_id"] == per_op["op"], "left").select(
+    tried_out = materialize(screened.join(per_op, screened["operation_id"] == per_op["op"], "left").select(
         "seq", "operation_id", "ts", "user_id", "operation_type", "from_location_id",
         "to_location_id",
         F.when(F.col("outcome") != "passes", F.col("outcome"))
         .when(F.col("_failed"), "insufficient_stock").otherwise("validated").alias("outcome"),
-        F.coalesce("lines_posted", F.lit(0)).cast("int").alias("lines_posted"))
+        F.coalesce("lines_posted", F.lit(0)).cast("int").alias("lines_posted")), "tried")
 
     # One outcome per request.
     creates = created.outcomes.select("seq", "operation_id", "outcome",
@@ -148,6 +149,6 @@ def process_operation_requests(requests: DataFrame, ops: DataFrame, lines: DataF
     posted = posted_ids.join(line_values, "line_id").join(
         tried_out.select("operation_id", "seq", "ts", "user_id", "operation_type",
                          "from_location_id", "to_location_id"), "operation_id")
-    new_ledger = ledger_rows(posted, ledger)
+    new_ledger = materialize(ledger_rows(posted, ledger), "new-entries")
     new_balances = updated_balances(balances, ledger_legs(new_ledger))
     return LogResult(outcomes, ops_out, created.lines, new_ledger, new_balances)

@@ -12,6 +12,7 @@ from stockroom.operators.accounts import import_accounts
 from stockroom.operators.keys import number_rows
 from stockroom.operators.merges import backfill_ledger, import_operations
 from stockroom.operators.quality import repeated_keys, tag_violations
+from stockroom.operators.request_log import process_operation_requests
 from stockroom.plans import publish
 from stockroom.plans.versioned_jobs import run_request_log
 from stockroom.sources.snapshots import SnapshotStore
@@ -103,6 +104,18 @@ def test_resumed_log_tries_an_operation_once(spark, tmp_path):
     assert [(row.seq, row.outcome) for row in last] == [(3, "repeated")]
 
 
+def test_new_entries_of_a_log_are_worked_out_once(spark, tmp_path, capsys):
+    """The ledger and the balances read the same written entries."""
+    t = Tables(spark, write_demo(spark, str(tmp_path), operation_requests=[request_row(1, action="validate", operation_id=2)],
+                                 operations=[operation(2, "receipt", "ready", target=1)], operation_lines=[(2, 2, 1, D("7"))]))
+    result = process_operation_requests(t.operation_requests, t.operations, t.operation_lines, t.stock_balances, t.stock_ledger)
+    assert [row.quantity for row in result.ledger.collect()] == [D("7.00")]
+    capsys.readouterr()
+    result.ledger.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Join" not in plan
+
+
 def test_copies_of_an_entry_are_backfilled_once(spark, tmp_path):
     t = Tables(spark, write_demo(spark, str(tmp_path)))
     ops = t.operations.withColumn("reference_code", F.lit("R-1"))
